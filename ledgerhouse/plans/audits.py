@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.keys import label, squashed_key, text_key
 from ledgerhouse.functions.parsing import is_blank_line, parse_amount, parse_payment_date
 from ledgerhouse.operators import cleaning
-from ledgerhouse.plans.ledger import denylist_inputs
+from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, denylist_inputs
 from ledgerhouse.schemas import NINE_COLUMNS, PAYMENT_ROW_COLUMNS, STAGING_COLUMNS, STAGING_WIDTHS
 from ledgerhouse.sources import tables
 from ledgerhouse.sources.csv_files import SHORT_LAYOUT_COLUMNS
@@ -271,3 +271,161 @@ def remaining_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return per.select("supplier", "rows").orderBy("supplier")
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_NOT_BLANK = "NOT (department IS NULL AND entity IS NULL AND expense_type IS NULL AND supplier IS NULL AND amount IS NULL)"
+_DATE_SQL = (
+    "CASE WHEN regexp_full_match(translate(trim(date_of_payment, ' '), '/.', '--'), '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') "
+    "THEN CAST(try_strptime(translate(trim(date_of_payment, ' '), '/.', '--'), '%d-%m-%Y') AS DATE) END"
+)
+_AMOUNT_SQL = (
+    "CASE WHEN regexp_full_match(replace(replace(replace(amount, '£', ''), ',', ''), '\"', ''), ' *[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+) *') "
+    "THEN TRY_CAST(trim(replace(replace(replace(amount, '£', ''), ',', ''), '\"', ''), ' ') AS DECIMAL(18,2)) END"
+)
+
+UNPARSED_DATES_SQL = f"""
+SELECT date_of_payment, count(*) AS rows FROM payment_rows
+WHERE {_NOT_BLANK} AND ({_DATE_SQL}) IS NULL GROUP BY date_of_payment"""
+
+UNPARSED_AMOUNTS_SQL = f"""
+SELECT amount, count(*) AS rows FROM payment_rows
+WHERE {_NOT_BLANK} AND ({_AMOUNT_SQL}) IS NULL GROUP BY amount"""
+
+BLANK_ROW_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE department IS NULL AND entity IS NULL AND date_of_payment IS NULL AND expense_type IS NULL
+        AND expense_area IS NULL AND supplier IS NULL AND transaction_number IS NULL AND amount IS NULL AND description IS NULL) AS all_nine_null,
+    count(*) FILTER (WHERE department IS NULL AND entity IS NULL AND expense_type IS NULL AND supplier IS NULL AND amount IS NULL) AS dropped_blank,
+    CAST(0 AS BIGINT) AS remaining_all_nine_null
+FROM payment_rows"""
+
+EXCLUDED_ROW_COUNTS_SQL = CLEAN_LEDGER_CTES + """
+SELECT (SELECT count(*) FROM staged) AS input_rows,
+    (SELECT count(*) FROM staged) - (SELECT count(*) FROM after_xml) AS removed_trimmed,
+    (SELECT count(*) FROM after_xml) - (SELECT count(*) FROM after_inline) AS removed_squashed,
+    (SELECT count(*) FROM after_inline) AS kept_rows"""
+
+DENYLISTED_SPEND_BY_SUPPLIER_SQL = CLEAN_LEDGER_CTES + f""",
+removed AS (
+    SELECT supplier, amount, 'xml' AS pass FROM staged WHERE lower(trim(supplier, ' ')) IN (SELECT k FROM xml_keys)
+    UNION ALL
+    SELECT supplier, amount, 'inline' FROM after_xml
+    WHERE replace(replace(replace(lower(supplier), ' ', ''), chr(9), ''), chr(160), '') IN (SELECT k FROM inline_keys)
+)
+SELECT lower(rtrim(supplier, ' ')) AS text_key, count(*) AS removed_rows,
+    CAST(sum({_AMOUNT_SQL}) AS DECIMAL(38,2)) AS removed_spend,
+    CASE WHEN count(*) FILTER (WHERE pass = 'inline') = 0 THEN 'xml'
+         WHEN count(*) FILTER (WHERE pass = 'xml') = 0 THEN 'inline' ELSE 'both' END AS removed_by
+FROM removed GROUP BY 1"""
+
+STAGING_WIDTH_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {w} AS width, count(*) FILTER (WHERE length({c}) > {w}) AS over_width, "
+    f"CAST(max(length({c})) AS INTEGER) AS max_length FROM payment_rows"
+    for c, w in STAGING_WIDTHS
+)
+
+LATE_FILES_SQL = """
+SELECT file_name, entity, period_start, received_at,
+    CAST(floor((epoch_us(received_at) - epoch_us(CAST(period_start + INTERVAL 1 MONTH AS DATE))) / 86400000000) AS INTEGER) AS days_late
+FROM feed_files
+WHERE epoch_us(received_at) - epoch_us(CAST(period_start + INTERVAL 1 MONTH AS DATE)) > 60 * 86400000000"""
+
+LATE_PAYMENT_ROWS_SQL = f"""
+WITH dated AS (
+    SELECT p.source_file, {_DATE_SQL} AS d, f.period_start
+    FROM payment_rows p JOIN feed_files f ON p.source_file = f.file_name
+)
+SELECT source_file,
+    count(*) FILTER (WHERE d < period_start) AS earlier_rows,
+    count(*) FILTER (WHERE d >= period_start + INTERVAL 1 MONTH) AS later_rows,
+    CAST(max(CASE WHEN d < period_start THEN (year(period_start) * 12 + month(period_start)) - (year(d) * 12 + month(d)) END) AS INTEGER) AS max_months_early
+FROM dated WHERE d IS NOT NULL GROUP BY source_file
+HAVING count(*) FILTER (WHERE d < period_start) > 0 OR count(*) FILTER (WHERE d >= period_start + INTERVAL 1 MONTH) > 0"""
+
+FILE_ROW_COUNT_RECONCILIATION_SQL = """
+SELECT f.file_name, f.declared_rows, coalesce(l.n, 0) AS landed_rows, coalesce(l.n, 0) - f.declared_rows AS difference
+FROM feed_files f LEFT JOIN (SELECT source_file, count(*) AS n FROM payment_rows GROUP BY 1) l ON l.source_file = f.file_name"""
+
+HEADER_LAYOUT_CHECK_SQL = """
+WITH names AS (
+    SELECT file_name, column_count,
+        list_transform(string_split(header_line, ','), lambda n: replace(lower(trim(n, ' ')), ' ', '_')) AS n
+    FROM feed_files
+)
+SELECT file_name,
+    CASE WHEN n = ['department', 'entity', 'date_of_payment', 'expense_type', 'expense_area', 'supplier', 'transaction_number', 'amount', 'description', 'supplier_post_code', 'supplier_type', 'contract_number', 'project_code', 'expenditure_type'] THEN 'full'
+         WHEN n = ['department', 'entity', 'date_of_payment', 'expense_type', 'expense_area', 'supplier', 'transaction_number', 'amount', 'description', 'supplier_post_code', 'supplier_type', 'contract_number'] THEN 'short'
+         WHEN len(n) = 14 AND list_sort(n) = list_sort(['department', 'entity', 'date_of_payment', 'expense_type', 'expense_area', 'supplier', 'transaction_number', 'amount', 'description', 'supplier_post_code', 'supplier_type', 'contract_number', 'project_code', 'expenditure_type']) THEN 'reordered'
+         ELSE 'unknown' END AS layout,
+    len(n) = column_count AS matches_count
+FROM names"""
+
+DUPLICATE_PAYMENT_ROWS_SQL = """
+SELECT source_file, transaction_number, supplier, amount, count(*) AS copies
+FROM payment_rows
+GROUP BY department, entity, date_of_payment, expense_type, expense_area, supplier, transaction_number, amount,
+    description, supplier_post_code, supplier_type, contract_number, project_code, expenditure_type, source_file, landed_at
+HAVING count(*) > 1"""
+
+DUPLICATE_PAYMENT_CANDIDATES_SQL = CLEAN_LEDGER_CTES + """,
+labels AS (SELECT lower(rtrim(clean_supplier, ' ')) AS tk, min(rtrim(clean_supplier, ' ')) AS supplier_name
+           FROM clean_ledger WHERE clean_supplier IS NOT NULL GROUP BY 1)
+SELECT l.supplier_name, c.clean_date, c.clean_amount,
+    count(DISTINCT c.transaction_number) AS transactions, count(DISTINCT c.source_file) AS files
+FROM clean_ledger c JOIN labels l ON lower(rtrim(c.clean_supplier, ' ')) = l.tk
+WHERE c.clean_date IS NOT NULL AND c.transaction_number IS NOT NULL AND c.clean_amount > 0
+GROUP BY l.supplier_name, c.clean_date, c.clean_amount
+HAVING count(DISTINCT c.transaction_number) >= 2"""
+
+SUPPLIER_NAME_VARIANTS_SQL = """
+WITH s AS (
+    SELECT replace(replace(replace(lower(supplier), ' ', ''), chr(9), ''), chr(160), '') AS squashed_key, supplier, count(*) AS r
+    FROM payment_rows WHERE supplier IS NOT NULL GROUP BY 1, 2
+)
+SELECT squashed_key, count(*) AS spellings, sum(r) AS rows, min(supplier) AS example
+FROM s GROUP BY squashed_key HAVING count(*) >= 2"""
+
+SUPPLIER_SQUASHED_KEYS_SQL = """
+SELECT DISTINCT supplier, replace(replace(replace(lower(supplier), ' ', ''), chr(9), ''), chr(160), '') AS squashed_key
+FROM payment_rows WHERE supplier IS NOT NULL"""
+
+REMAINING_SUPPLIERS_SQL = CLEAN_LEDGER_CTES + """
+SELECT min(rtrim(supplier, ' ')) AS supplier, count(*) AS rows
+FROM clean_ledger WHERE supplier IS NOT NULL GROUP BY lower(rtrim(supplier, ' ')) ORDER BY supplier"""
+
+RESENT_FILE_CHANGES_SQL = f"""
+WITH pairs AS (
+    SELECT n.file_name, o.file_name AS previous_file FROM feed_files n
+    LEFT JOIN feed_files o ON o.entity = n.entity AND o.period_start = n.period_start AND o.version = 1
+    WHERE n.version = 2
+),
+lines AS (
+    SELECT source_file, department, entity, date_of_payment, expense_type, expense_area, supplier, transaction_number,
+        amount, description, supplier_post_code, supplier_type, contract_number, project_code, expenditure_type, count(*) AS c
+    FROM payment_rows GROUP BY ALL
+),
+new_l AS (SELECT p.file_name, l.* EXCLUDE (source_file, c), l.c AS c_new FROM pairs p JOIN lines l ON l.source_file = p.file_name),
+old_l AS (SELECT p.file_name, l.* EXCLUDE (source_file, c), l.c AS c_old FROM pairs p JOIN lines l ON l.source_file = p.previous_file),
+both_l AS (
+    SELECT coalesce(n.file_name, o.file_name) AS file_name, coalesce(n.amount, o.amount) AS amount,
+        coalesce(c_new, 0) AS c_new, coalesce(c_old, 0) AS c_old
+    FROM new_l n FULL OUTER JOIN old_l o ON n.file_name = o.file_name
+        AND n.department IS NOT DISTINCT FROM o.department AND n.entity IS NOT DISTINCT FROM o.entity
+        AND n.date_of_payment IS NOT DISTINCT FROM o.date_of_payment AND n.expense_type IS NOT DISTINCT FROM o.expense_type
+        AND n.expense_area IS NOT DISTINCT FROM o.expense_area AND n.supplier IS NOT DISTINCT FROM o.supplier
+        AND n.transaction_number IS NOT DISTINCT FROM o.transaction_number AND n.amount IS NOT DISTINCT FROM o.amount
+        AND n.description IS NOT DISTINCT FROM o.description AND n.supplier_post_code IS NOT DISTINCT FROM o.supplier_post_code
+        AND n.supplier_type IS NOT DISTINCT FROM o.supplier_type AND n.contract_number IS NOT DISTINCT FROM o.contract_number
+        AND n.project_code IS NOT DISTINCT FROM o.project_code AND n.expenditure_type IS NOT DISTINCT FROM o.expenditure_type
+),
+per AS (
+    SELECT file_name, sum(least(c_new, c_old)) AS common_lines, sum(greatest(c_old - c_new, 0)) AS removed_lines,
+        sum(greatest(c_new - c_old, 0)) AS added_lines,
+        sum(coalesce({_AMOUNT_SQL}, 0) * (c_new - c_old)) AS amount_delta
+    FROM both_l GROUP BY file_name
+)
+SELECT p.file_name, p.previous_file, CAST(coalesce(common_lines, 0) AS BIGINT) AS common_lines,
+    CAST(coalesce(removed_lines, 0) AS BIGINT) AS removed_lines, CAST(coalesce(added_lines, 0) AS BIGINT) AS added_lines,
+    CAST(coalesce(amount_delta, 0) AS DECIMAL(38,2)) AS amount_delta
+FROM pairs p LEFT JOIN per USING (file_name)"""

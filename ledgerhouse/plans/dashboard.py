@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.keys import label, text_key
 from ledgerhouse.functions.parsing import WITHHELD_TOKEN
-from ledgerhouse.plans.ledger import ledger_frame
+from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, ledger_frame
 
 MONEY_SUM = "decimal(38,2)"
 
@@ -167,3 +167,88 @@ def spend_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolled.where(F.col("_g") < 7).select(
         grain.alias("grain"), "year", "quarter", "month", "spend", "payments"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LEDGER = CLEAN_LEDGER_CTES
+
+SPEND_OVERVIEW_SQL = _LEDGER + r"""
+SELECT CAST(sum(clean_amount) AS DECIMAL(38,2)) AS total_spend, count(*) AS payments,
+    count(DISTINCT lower(rtrim(clean_supplier, ' '))) AS suppliers
+FROM clean_ledger"""
+
+MONTHLY_SPEND_TREND_SQL = _LEDGER + r"""
+SELECT year(clean_date) AS year, month(clean_date) AS month,
+    CAST(sum(clean_amount) AS DECIMAL(38,2)) AS spend, count(*) AS payments
+FROM clean_ledger WHERE clean_date IS NOT NULL GROUP BY 1, 2"""
+
+_BREAKDOWN = r"""
+, keyed AS (
+    SELECT lower(rtrim({col}, ' ')) AS tk, rtrim({col}, ' ') AS lb, clean_amount
+    FROM clean_ledger WHERE {col} IS NOT NULL
+),
+total AS (SELECT CAST(sum(clean_amount) AS DECIMAL(38,2)) AS t FROM keyed)
+SELECT min(lb) AS {label}, CAST(sum(clean_amount) AS DECIMAL(38,2)) AS spend, count(*) AS payments,
+    CASE WHEN (SELECT t FROM total) <> 0 AND sum(clean_amount) IS NOT NULL
+         THEN CAST(sum(clean_amount) AS DOUBLE) / CAST((SELECT t FROM total) AS DOUBLE) END AS share
+FROM keyed GROUP BY tk"""
+
+EXPENSE_TYPE_BREAKDOWN_SQL = _LEDGER + _BREAKDOWN.format(col="clean_expense_type", label="expense_type")
+EXPENSE_AREA_BREAKDOWN_SQL = _LEDGER + _BREAKDOWN.format(col="clean_expense_area", label="expense_area")
+
+ENTITY_MONTHLY_SPEND_SQL = _LEDGER + r"""
+SELECT trim(entity, ' ') AS entity, year(clean_date) AS year, month(clean_date) AS month,
+    CAST(sum(clean_amount) AS DECIMAL(38,2)) AS spend, count(*) AS payments
+FROM clean_ledger WHERE entity IS NOT NULL AND clean_date IS NOT NULL GROUP BY 1, 2, 3"""
+
+_SUPPLIER_KEYED = r""",
+keyed AS (
+    SELECT *, lower(rtrim(clean_supplier, ' ')) AS tk FROM clean_ledger WHERE clean_supplier IS NOT NULL
+),
+labels AS (SELECT tk, min(rtrim(clean_supplier, ' ')) AS supplier_name FROM keyed GROUP BY tk)"""
+
+MONTHLY_SPEND_BY_SUPPLIER_SQL = _LEDGER + _SUPPLIER_KEYED + r"""
+SELECT year(clean_date) AS year, month(clean_date) AS month, l.supplier_name,
+    CAST(sum(clean_amount) AS DECIMAL(38,2)) AS monthly_spend, count(*) AS payments
+FROM keyed k JOIN labels l USING (tk) WHERE clean_date IS NOT NULL GROUP BY 1, 2, 3"""
+
+SUPPLIER_CONCENTRATION_SQL = _LEDGER + _SUPPLIER_KEYED + r""",
+per AS (
+    SELECT year(clean_date) AS year, month(clean_date) AS month, tk, sum(clean_amount) AS s
+    FROM keyed WHERE clean_date IS NOT NULL GROUP BY 1, 2, 3
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY s DESC) AS rn FROM per WHERE s IS NOT NULL),
+top AS (SELECT year, month, sum(s) AS top_s FROM ranked WHERE rn <= 10 GROUP BY 1, 2),
+tot AS (SELECT year, month, sum(s) AS total_s FROM per GROUP BY 1, 2)
+SELECT tot.year, tot.month, CAST(total_s AS DECIMAL(38,2)) AS total_spend, CAST(top_s AS DECIMAL(38,2)) AS ten_largest_spend,
+    CASE WHEN total_s IS NOT NULL AND total_s <> 0 THEN CAST(coalesce(top_s, 0) AS DOUBLE) / CAST(total_s AS DOUBLE) END AS ten_largest_share
+FROM tot LEFT JOIN top USING (year, month)"""
+
+CREDIT_NOTES_BY_SUPPLIER_SQL = _LEDGER + _SUPPLIER_KEYED + r"""
+SELECT l.supplier_name, count(*) FILTER (WHERE clean_amount < 0) AS credit_notes,
+    CAST(sum(clean_amount) FILTER (WHERE clean_amount < 0) AS DECIMAL(38,2)) AS credit_total,
+    CAST(sum(clean_amount) AS DECIMAL(38,2)) AS net_spend
+FROM keyed k JOIN labels l USING (tk) GROUP BY l.supplier_name
+HAVING count(*) FILTER (WHERE clean_amount < 0) > 0"""
+
+SUPPLIER_ACTIVITY_SQL = _LEDGER + _SUPPLIER_KEYED + r"""
+SELECT l.supplier_name, min(clean_date) AS first_payment, max(clean_date) AS last_payment,
+    count(DISTINCT year(clean_date) * 100 + month(clean_date)) AS active_months,
+    count(*) AS payments, CAST(sum(clean_amount) AS DECIMAL(38,2)) AS total_spend
+FROM keyed k JOIN labels l USING (tk) GROUP BY l.supplier_name"""
+
+WITHHELD_SPEND_BY_MONTH_SQL = _LEDGER + r"""
+SELECT year(clean_date) AS year, month(clean_date) AS month, count(*) AS payments,
+    CAST(sum(clean_amount) AS DECIMAL(38,2)) AS spend
+FROM clean_ledger WHERE clean_date IS NOT NULL AND clean_supplier = 'WITHHELD' GROUP BY 1, 2"""
+
+SPEND_TIME_ROLLUP_SQL = _LEDGER + r""",
+dated AS (SELECT year(clean_date) AS y, quarter(clean_date) AS q, month(clean_date) AS m, clean_amount
+          FROM clean_ledger WHERE clean_date IS NOT NULL)
+SELECT 'year' AS grain, y AS year, CAST(NULL AS INTEGER) AS quarter, CAST(NULL AS INTEGER) AS month,
+    CAST(sum(clean_amount) AS DECIMAL(38,2)) AS spend, count(*) AS payments FROM dated GROUP BY y
+UNION ALL
+SELECT 'quarter', y, q, NULL, CAST(sum(clean_amount) AS DECIMAL(38,2)), count(*) FROM dated GROUP BY y, q
+UNION ALL
+SELECT 'month', y, q, m, CAST(sum(clean_amount) AS DECIMAL(38,2)), count(*) FROM dated GROUP BY y, q, m"""

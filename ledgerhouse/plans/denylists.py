@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.config import new_run_id, output_root
 from ledgerhouse.functions.parsing import WITHHELD_TOKEN, mask_withheld, mask_withheld_trimmed
 from ledgerhouse.operators import cleaning, denylist
-from ledgerhouse.plans.ledger import denylist_inputs
+from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, denylist_inputs
 from ledgerhouse.schemas import PAYMENT_ROW_COLUMNS
 from ledgerhouse.sources import sinks, tables
 
@@ -100,3 +100,50 @@ def mask_withheld_suppliers_trimmed(spark: SparkSession, data_dir: str, token: s
     return _distinct_suppliers(spark, data_dir).select(
         "supplier", mask_withheld_trimmed("supplier", token).alias("clean_supplier")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PAYMENT_COLUMNS = ", ".join(PAYMENT_ROW_COLUMNS)
+_SQUASH_SUPPLIER = "replace(replace(replace(lower(supplier), ' ', ''), chr(9), ''), chr(160), '')"
+
+REPAIR_DENYLIST_XML_SQL = CLEAN_LEDGER_CTES + "\nSELECT doc_id, repaired_text FROM repaired"
+
+INVALID_DENYLIST_DOCS_SQL = CLEAN_LEDGER_CTES + "\nSELECT doc_id, list_name, reason FROM doc_status WHERE reason IS NOT NULL"
+
+DENYLIST_NAMES_SQL = CLEAN_LEDGER_CTES + "\nSELECT doc_id, supplier_name, entity, expense_area FROM denylist_entries"
+
+DENYLIST_COUNT_SQL = CLEAN_LEDGER_CTES + """
+SELECT count(*) AS names, count(DISTINCT lower(trim(supplier_name, ' '))) AS distinct_names FROM denylist_entries"""
+
+DENYLIST_PREVIEW_SQL = CLEAN_LEDGER_CTES + """
+SELECT supplier_name FROM denylist_entries ORDER BY supplier_name NULLS FIRST LIMIT 50"""
+
+BLOCKED_NAME_KEYS_SQL = """
+SELECT replace(replace(replace(lower(supplier_name), ' ', ''), chr(9), ''), chr(160), '') AS squashed_key, count(*) AS entries
+FROM blocked_names WHERE supplier_name IS NOT NULL GROUP BY 1"""
+
+EXCLUDE_DENIED_TRIMMED_SQL = CLEAN_LEDGER_CTES + f"\nSELECT {_PAYMENT_COLUMNS} FROM after_xml"
+
+EXCLUDE_DENIED_SQUASHED_SQL = CLEAN_LEDGER_CTES + f"\nSELECT {_PAYMENT_COLUMNS} FROM after_inline"
+
+DENYLIST_MATCHES_SQL = CLEAN_LEDGER_CTES + f"""
+SELECT a.supplier, b.supplier_name AS blocked_name
+FROM after_xml a JOIN blocked_names b
+  ON {_SQUASH_SUPPLIER.replace('supplier', 'a.supplier')} = replace(replace(replace(lower(b.supplier_name), ' ', ''), chr(9), ''), chr(160), '')"""
+
+SUPPLIERS_IN_LIST_SQL = """
+SELECT lower(rtrim(supplier, ' ')) AS text_key, count(*) AS rows FROM payment_rows
+WHERE supplier IS NOT NULL
+  AND lower(rtrim(supplier, ' ')) IN (SELECT lower(rtrim(supplier_name, ' ')) FROM blocked_names WHERE supplier_name IS NOT NULL)
+GROUP BY 1"""
+
+MASK_WITHHELD_SUPPLIERS_SQL = """
+SELECT DISTINCT supplier,
+    CASE WHEN lower(rtrim(supplier, ' ')) = 'personal expense, name withheld' THEN 'WITHHELD' ELSE supplier END AS clean_supplier
+FROM payment_rows WHERE supplier IS NOT NULL"""
+
+MASK_WITHHELD_SUPPLIERS_TRIMMED_SQL = """
+SELECT DISTINCT supplier,
+    CASE WHEN lower(trim(supplier, ' ')) = 'personal expense, name withheld' THEN 'WITHHELD' ELSE supplier END AS clean_supplier
+FROM payment_rows WHERE supplier IS NOT NULL"""

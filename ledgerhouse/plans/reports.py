@@ -22,7 +22,7 @@ from ledgerhouse.operators.ranking import (
     top_n_per_group,
 )
 from ledgerhouse.operators.star import Star, month_name
-from ledgerhouse.plans.ledger import star_frame
+from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, star_frame
 from ledgerhouse.sources import sinks
 
 MONEY_SUM = "decimal(38,2)"
@@ -300,3 +300,133 @@ def export_time_hierarchy_csv(spark: SparkSession, data_dir: str, path: str = No
     path = path or f"{output_root(spark)}/exports/supplier_time_hierarchy/run={new_run_id()}"
     sinks.export_csv(report, path, TIME_HIERARCHY_ORDER)
     return spark.read.options(**sinks.CSV_READ_OPTIONS).schema(TIME_HIERARCHY_SCHEMA).csv(path)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LABELLED_CTES = CLEAN_LEDGER_CTES + r""",
+supplier_labels AS (
+    SELECT lower(rtrim(clean_supplier, ' ')) AS tk, min(rtrim(clean_supplier, ' ')) AS supplier_name
+    FROM clean_ledger WHERE clean_supplier IS NOT NULL GROUP BY 1
+),
+type_labels AS (
+    SELECT lower(rtrim(clean_expense_type, ' ')) AS tk, min(rtrim(clean_expense_type, ' ')) AS expense_type
+    FROM clean_ledger WHERE clean_expense_type IS NOT NULL GROUP BY 1
+),
+area_labels AS (
+    SELECT lower(rtrim(clean_expense_area, ' ')) AS tk, min(rtrim(clean_expense_area, ' ')) AS expense_area
+    FROM clean_ledger WHERE clean_expense_area IS NOT NULL GROUP BY 1
+),
+supplier_months AS (
+    SELECT year(clean_date) AS year, month(clean_date) AS month, l.supplier_name,
+        CAST(sum(clean_amount) AS DECIMAL(38,2)) AS monthly_spend
+    FROM clean_ledger c JOIN supplier_labels l ON lower(rtrim(c.clean_supplier, ' ')) = l.tk
+    WHERE clean_date IS NOT NULL
+    GROUP BY 1, 2, 3
+),
+type_totals AS (
+    SELECT l.expense_type, CAST(sum(clean_amount) AS DECIMAL(38,2)) AS two_month_spend
+    FROM clean_ledger c JOIN type_labels l ON lower(rtrim(c.clean_expense_type, ' ')) = l.tk
+    WHERE clean_date IS NOT NULL
+    GROUP BY 1
+)"""
+
+TOP_SUPPLIERS_OVERALL_SQL = _LABELLED_CTES + r"""
+SELECT l.supplier_name, CAST(sum(clean_amount) AS DECIMAL(38,2)) AS total_spend
+FROM clean_ledger c JOIN supplier_labels l ON lower(rtrim(c.clean_supplier, ' ')) = l.tk
+GROUP BY l.tk, l.supplier_name
+ORDER BY total_spend DESC NULLS LAST, l.tk
+LIMIT 3"""
+
+TOP_SUPPLIERS_MONTHLY_SQL = _LABELLED_CTES + r"""
+SELECT year, monthname(make_date(year, month, 1)) AS month_name, supplier_name, monthly_spend, rank_position
+FROM (
+    SELECT *, CAST(rank() OVER (PARTITION BY year, month ORDER BY monthly_spend DESC NULLS LAST) AS BIGINT) AS rank_position
+    FROM supplier_months
+)
+WHERE rank_position <= 3
+ORDER BY year, month_name, rank_position, supplier_name"""
+
+EXPENSE_TYPES_ABOVE_AVERAGE_SQL = _LABELLED_CTES + r"""
+SELECT expense_type, two_month_spend FROM type_totals
+WHERE two_month_spend * (SELECT count(two_month_spend) FROM type_totals) > (SELECT sum(two_month_spend) FROM type_totals)
+ORDER BY two_month_spend DESC, expense_type"""
+
+EXPENSE_TYPES_ABOVE_AVERAGE_PERIOD_SQL = _LABELLED_CTES + r""",
+period_totals AS (
+    SELECT l.expense_type, CAST(sum(clean_amount) AS DECIMAL(38,2)) AS two_month_spend
+    FROM clean_ledger c JOIN type_labels l ON lower(rtrim(c.clean_expense_type, ' ')) = l.tk
+    WHERE clean_date BETWEEN DATE '2016-02-01' AND DATE '2016-03-31'
+    GROUP BY 1
+)
+SELECT expense_type, two_month_spend FROM period_totals
+WHERE two_month_spend * (SELECT count(two_month_spend) FROM period_totals) > (SELECT sum(two_month_spend) FROM period_totals)
+ORDER BY two_month_spend DESC, expense_type"""
+
+EXPENSE_TYPE_MEAN_TOTAL_SQL = _LABELLED_CTES + r"""
+SELECT count(two_month_spend) AS type_count,
+    CAST(sum(two_month_spend) AS DECIMAL(38,2)) AS grand_total,
+    CASE WHEN count(two_month_spend) > 0 THEN
+        CAST(round(CAST(sum(two_month_spend) AS DECIMAL(38,8)) / count(two_month_spend), 6) AS DECIMAL(38,6)) END AS mean_total
+FROM type_totals"""
+
+_AREA_RANKED_CTES = _LABELLED_CTES + r""",
+area_months AS (
+    SELECT year(clean_date) AS year, month(clean_date) AS month, l.expense_area,
+        CAST(sum(clean_amount) AS DECIMAL(38,2)) AS monthly_spend
+    FROM clean_ledger c JOIN area_labels l ON lower(rtrim(c.clean_expense_area, ' ')) = l.tk
+    WHERE clean_date IS NOT NULL
+    GROUP BY 1, 2, 3
+),
+area_top AS (
+    SELECT * FROM (
+        SELECT *, CAST(rank() OVER (PARTITION BY year, month ORDER BY monthly_spend DESC NULLS LAST) AS BIGINT) AS rank_position
+        FROM area_months
+    ) WHERE rank_position <= 10
+),
+area_prev AS (
+    SELECT *,
+        lag(rank_position) OVER (PARTITION BY expense_area ORDER BY year, month) AS lag_rank,
+        lag(year * 12 + month) OVER (PARTITION BY expense_area ORDER BY year, month) AS lag_index
+    FROM area_top
+)"""
+
+_MOVEMENT_SELECT = r"""
+SELECT year, monthname(make_date(year, month, 1)) AS month_name, expense_area, monthly_spend, rank_position,
+    previous_rank,
+    CASE WHEN previous_rank IS NULL THEN 'New' WHEN rank_position < previous_rank THEN 'Up'
+         WHEN rank_position > previous_rank THEN 'Down' ELSE 'No Change' END AS movement,
+    CAST(abs(rank_position - previous_rank) AS BIGINT) AS positions_moved
+FROM moved
+ORDER BY year, month, rank_position, expense_area"""
+
+EXPENSE_AREA_RANK_MOVEMENT_SQL = _AREA_RANKED_CTES + r""",
+moved AS (SELECT *, CAST(lag_rank AS BIGINT) AS previous_rank FROM area_prev)""" + _MOVEMENT_SELECT
+
+EXPENSE_AREA_RANK_MOVEMENT_CALENDAR_SQL = _AREA_RANKED_CTES + r""",
+moved AS (
+    SELECT *, CAST(CASE WHEN lag_index = year * 12 + month - 1 THEN lag_rank END AS BIGINT) AS previous_rank
+    FROM area_prev
+)""" + _MOVEMENT_SELECT
+
+_TIME_HIERARCHY_SELECT = r"""
+SELECT year, monthname(make_date(year, month, 1)) AS month_name, supplier_name, monthly_spend, cumulative_spend,
+    CAST(rank() OVER (PARTITION BY year ORDER BY cumulative_spend DESC NULLS LAST) AS BIGINT) AS supplier_rank
+FROM cumulative
+ORDER BY year, supplier_rank, supplier_name"""
+
+SUPPLIER_TIME_HIERARCHY_SQL = _LABELLED_CTES + r""",
+cumulative AS (
+    SELECT *, CAST(sum(monthly_spend) OVER (PARTITION BY supplier_name ORDER BY year, month
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS cumulative_spend
+    FROM supplier_months
+)""" + _TIME_HIERARCHY_SELECT
+
+SUPPLIER_TIME_HIERARCHY_YEARLY_RESET_SQL = _LABELLED_CTES + r""",
+cumulative AS (
+    SELECT *, CAST(sum(monthly_spend) OVER (PARTITION BY supplier_name, year ORDER BY month
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS cumulative_spend
+    FROM supplier_months
+)""" + _TIME_HIERARCHY_SELECT
+
+EXPORT_TIME_HIERARCHY_CSV_SQL = SUPPLIER_TIME_HIERARCHY_SQL

@@ -109,3 +109,27 @@ def supersede_resent_files(spark: SparkSession, data_dir: str, target: str = Non
     for year in landing_years:
         merge_files(spark, target, rows, files.where(F.col("_b") == year).drop("_b"))
     return read_current(spark, target)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DROP_BLANK_ROWS_SQL = """
+SELECT * FROM payment_rows
+WHERE NOT (department IS NULL AND entity IS NULL AND expense_type IS NULL AND supplier IS NULL AND amount IS NULL)"""
+
+PARSE_PAYMENT_DATES_SQL = """
+SELECT DISTINCT date_of_payment,
+    CASE WHEN regexp_full_match(translate(trim(date_of_payment, ' '), '/.', '--'), '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+         THEN CAST(try_strptime(translate(trim(date_of_payment, ' '), '/.', '--'), '%d-%m-%Y') AS DATE) END AS clean_date
+FROM payment_rows WHERE date_of_payment IS NOT NULL"""
+
+PARSE_AMOUNTS_SQL = """
+SELECT DISTINCT amount,
+    CASE WHEN regexp_full_match(replace(replace(replace(amount, '£', ''), ',', ''), '"', ''), ' *[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+) *')
+         THEN TRY_CAST(trim(replace(replace(replace(amount, '£', ''), ',', ''), '"', ''), ' ') AS DECIMAL(18,2)) END AS clean_amount
+FROM payment_rows WHERE amount IS NOT NULL"""
+
+SUPERSEDE_RESENT_FILES_SQL = """
+SELECT p.* FROM payment_rows p
+JOIN feed_files f ON p.source_file = f.file_name
+WHERE f.version = (SELECT max(version) FROM feed_files g WHERE g.entity = f.entity AND g.period_start = f.period_start)"""

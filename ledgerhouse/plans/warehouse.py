@@ -7,7 +7,7 @@ from ledgerhouse.config import new_run_id, output_root
 from ledgerhouse.operators import denylist, star
 from ledgerhouse.operators.star import Star
 from ledgerhouse.plans import reports
-from ledgerhouse.plans.ledger import ledger_frame, star_frame
+from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, ledger_frame, star_frame
 from ledgerhouse.sources import sinks, tables
 
 FACT_SCHEMA = (
@@ -167,3 +167,40 @@ def run_monthly_reports(spark: SparkSession, data_dir: str, root: str = None) ->
 
 def star_from_tables(spark: SparkSession, data_dir: str) -> Star:
     return star_frame(spark, data_dir)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+BUILD_WAREHOUSE_SQL = reports._LABELLED_CTES + r"""
+SELECT c.source_file, c.transaction_number, c.clean_date AS full_date, s.supplier_name, t.expense_type, a.expense_area,
+    c.clean_amount AS amount
+FROM clean_ledger c
+LEFT JOIN supplier_labels s ON lower(rtrim(c.clean_supplier, ' ')) = s.tk
+LEFT JOIN type_labels t ON lower(rtrim(c.clean_expense_type, ' ')) = t.tk
+LEFT JOIN area_labels a ON lower(rtrim(c.clean_expense_area, ' ')) = a.tk"""
+
+DIM_DATE_SQL = CLEAN_LEDGER_CTES + r"""
+SELECT DISTINCT CAST(year(clean_date) * 10000 + month(clean_date) * 100 + day(clean_date) AS INTEGER) AS date_key,
+    clean_date AS full_date, CAST(day(clean_date) AS INTEGER) AS day, CAST(month(clean_date) AS INTEGER) AS month,
+    monthname(clean_date) AS month_name, CAST(quarter(clean_date) AS INTEGER) AS quarter, CAST(year(clean_date) AS INTEGER) AS year
+FROM clean_ledger WHERE clean_date IS NOT NULL"""
+
+# The surrogate keys are open values, so this states the checks on the
+# members' text keys, which a correct build maps one-to-one onto keys.
+WAREHOUSE_CONSTRAINT_CHECK_SQL = CLEAN_LEDGER_CTES + r""",
+members AS (
+    SELECT 'dim_supplier' AS t, lower(rtrim(clean_supplier, ' ')) AS k FROM clean_ledger WHERE clean_supplier IS NOT NULL
+    UNION SELECT 'dim_expense_type', lower(rtrim(clean_expense_type, ' ')) FROM clean_ledger WHERE clean_expense_type IS NOT NULL
+    UNION SELECT 'dim_expense_area', lower(rtrim(clean_expense_area, ' ')) FROM clean_ledger WHERE clean_expense_area IS NOT NULL
+    UNION SELECT 'dim_date', CAST(clean_date AS VARCHAR) FROM clean_ledger WHERE clean_date IS NOT NULL
+),
+cols AS (
+    SELECT * FROM (VALUES ('dim_date', 'date_key', 1), ('dim_supplier', 'supplier_key', 2), ('dim_supplier', 'supplier_name', 3),
+        ('dim_expense_type', 'expense_type_key', 4), ('dim_expense_type', 'expense_type', 5),
+        ('dim_expense_area', 'expense_area_key', 6), ('dim_expense_area', 'expense_area', 7)) AS v(table_name, column_name, o)
+),
+checks AS (SELECT * FROM (VALUES ('null_key'), ('duplicate_key')) AS c(check_name))
+SELECT c.table_name, c.column_name, k.check_name,
+    CAST((SELECT count(*) - count(DISTINCT m.k) FROM members m WHERE m.t = c.table_name AND k.check_name = 'duplicate_key')
+         + (SELECT count(*) FROM members m WHERE m.t = c.table_name AND m.k IS NULL AND k.check_name = 'null_key') AS BIGINT) AS violations
+FROM cols c, checks k"""
