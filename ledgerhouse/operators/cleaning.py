@@ -2,7 +2,8 @@
 
 The steps are a blank-line filter, two denylist anti-joins and one
 projection that types dates and amounts and masks withheld names.  None
-shuffles the payment lines: the denylist keys are broadcast when small.
+shuffles the payment lines while the denylist keys are small enough to
+broadcast (see ``operators.sizing``).
 """
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,6 @@ from ledgerhouse.functions.parsing import (
     parse_payment_date,
 )
 from ledgerhouse.operators.denylist import squashed_keys, trimmed_keys
-from ledgerhouse.operators.sizing import broadcast_if_small
 from ledgerhouse.schemas import CLEAN_LEDGER_COLUMNS
 
 
@@ -31,21 +31,21 @@ def exclude_trimmed(rows: DataFrame, names: DataFrame, name_col: str = "supplier
 
     NULL suppliers never match and stay; a name listed twice changes nothing.
     """
-    keys = broadcast_if_small(trimmed_keys(names, name_col))
+    keys = trimmed_keys(names, name_col)
     return rows.join(keys, trimmed_key(rows["supplier"]) == keys["_k"], "left_anti")
 
 
 def exclude_squashed(rows: DataFrame, blocked: DataFrame, name_col: str = "supplier_name") -> DataFrame:
     """Remove lines whose supplier equals a blocked name on the squashed key."""
-    keys = broadcast_if_small(squashed_keys(blocked, name_col))
+    keys = squashed_keys(blocked, name_col)
     return rows.join(keys, squashed_key(rows["supplier"]) == keys["_k"], "left_anti")
 
 
 def flag_exclusions(rows: DataFrame, names: DataFrame, blocked: DataFrame) -> DataFrame:
     """Add ``removed_by``: 'xml' when the trimmed pass removes the line, else
     'inline' when the squashed pass does, else NULL.  Keeps every line."""
-    xml = broadcast_if_small(trimmed_keys(names).withColumn("_xml", F.lit(True)))
-    inline = broadcast_if_small(squashed_keys(blocked).withColumnRenamed("_k", "_s").withColumn("_inline", F.lit(True)))
+    xml = trimmed_keys(names).withColumn("_xml", F.lit(True))
+    inline = squashed_keys(blocked).withColumnRenamed("_k", "_s").withColumn("_inline", F.lit(True))
     flagged = rows.join(xml, trimmed_key(rows["supplier"]) == xml["_k"], "left").join(
         inline, squashed_key(rows["supplier"]) == inline["_s"], "left"
     )
@@ -85,15 +85,12 @@ def denylist_matches(rows: DataFrame, blocked: DataFrame) -> DataFrame:
     names = blocked.where(F.col("supplier_name").isNotNull()).select(
         F.col("supplier_name").alias("blocked_name"), squashed_key("supplier_name").alias("_k")
     )
-    names = broadcast_if_small(names)
     pairs = rows.where(F.col("supplier").isNotNull()).join(names, squashed_key(rows["supplier"]) == names["_k"])
     return pairs.select("supplier", "blocked_name")
 
 
 def suppliers_in_list(rows: DataFrame, blocked: DataFrame) -> DataFrame:
     """Text keys of payment suppliers that a blocked name shares, with line counts."""
-    keys = broadcast_if_small(
-        blocked.select(text_key("supplier_name").alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    )
+    keys = blocked.select(text_key("supplier_name").alias("_k")).where(F.col("_k").isNotNull()).distinct()
     listed = rows.join(keys, text_key(rows["supplier"]) == keys["_k"], "left_semi")
     return listed.groupBy(text_key("supplier").alias("text_key")).agg(F.count(F.lit(1)).alias("rows"))

@@ -59,12 +59,24 @@ def dim_date(clean: DataFrame) -> DataFrame:
     )
 
 
-def _dimension(clean: DataFrame, source_col: str, key_col: str, name_col: str) -> DataFrame:
-    members = (
-        clean.where(F.col(source_col).isNotNull())
-        .groupBy(text_key(source_col).alias("_tk"))
-        .agg(F.min(label(source_col)).alias(name_col))
+def member_labels(df: DataFrame, source_col: str, label_col: str) -> DataFrame:
+    """(``_tk``, label) for every member: the smallest trailing-trimmed spelling
+    of each text key.
+
+    Spellings are de-duplicated with a hash aggregate first, so the string
+    minimum (which Spark computes by sorting) only sees distinct spellings,
+    never the payment lines themselves.
+    """
+    spellings = (
+        df.where(F.col(source_col).isNotNull())
+        .select(text_key(source_col).alias("_tk"), label(source_col).alias(label_col))
+        .distinct()
     )
+    return spellings.groupBy("_tk").agg(F.min(label_col).alias(label_col))
+
+
+def _dimension(clean: DataFrame, source_col: str, key_col: str, name_col: str) -> DataFrame:
+    members = member_labels(clean, source_col, name_col)
     return members.select(surrogate_key(F.col("_tk")).alias(key_col), name_col)
 
 

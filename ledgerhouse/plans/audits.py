@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.keys import label, squashed_key, text_key
+from ledgerhouse.functions.keys import squashed_key, text_key
 from ledgerhouse.functions.parsing import is_blank_line, parse_amount, parse_payment_date
 from ledgerhouse.operators import cleaning
-from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, denylist_inputs
+from ledgerhouse.operators.star import member_labels
+from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, denylist_inputs, ledger_frame
 from ledgerhouse.schemas import NINE_COLUMNS, PAYMENT_ROW_COLUMNS, STAGING_COLUMNS, STAGING_WIDTHS
 from ledgerhouse.sources import tables
 from ledgerhouse.sources.csv_files import SHORT_LAYOUT_COLUMNS
@@ -175,8 +176,6 @@ def duplicate_payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_payment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same supplier, day and positive amount under at least two transaction numbers."""
-    from ledgerhouse.plans.ledger import ledger_frame
-
     ledger = ledger_frame(spark, data_dir).where(
         F.col("clean_supplier").isNotNull()
         & F.col("clean_date").isNotNull()
@@ -190,13 +189,8 @@ def duplicate_payment_candidates(spark: SparkSession, data_dir: str) -> DataFram
     )
     flagged = per.where(F.col("transactions") >= 2)
     # Labels come from every ledger line of the supplier, as in the supplier dimension.
-    all_labels = (
-        ledger_frame(spark, data_dir)
-        .where(F.col("clean_supplier").isNotNull())
-        .groupBy(text_key("clean_supplier").alias("_tk"))
-        .agg(F.min(label("clean_supplier")).alias("supplier_name"))
-    )
-    return flagged.join(all_labels, "_tk").select("supplier_name", "clean_date", "clean_amount", "transactions", "files")
+    labels = member_labels(ledger_frame(spark, data_dir), "clean_supplier", "supplier_name")
+    return flagged.join(labels, "_tk").select("supplier_name", "clean_date", "clean_amount", "transactions", "files")
 
 
 def resent_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,14 +257,10 @@ def supplier_squashed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remaining_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw suppliers left after both denylist passes, with line counts, in name order."""
-    from ledgerhouse.plans.ledger import ledger_frame
-
     ledger = ledger_frame(spark, data_dir).where(F.col("supplier").isNotNull())
-    per = ledger.groupBy(text_key("supplier").alias("_tk")).agg(
-        F.min(label("supplier")).alias("supplier"), _rows().alias("rows")
-    )
-    return per.select("supplier", "rows").orderBy("supplier")
-
+    per = ledger.groupBy(text_key("supplier").alias("_tk")).agg(_rows().alias("rows"))
+    named = per.join(member_labels(ledger, "supplier", "supplier"), "_tk")
+    return named.select("supplier", "rows").orderBy("supplier")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -8,8 +8,9 @@ supplier costs one partial row per task, not a skewed partition.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.keys import label, text_key
+from ledgerhouse.functions.keys import text_key
 from ledgerhouse.functions.parsing import WITHHELD_TOKEN
+from ledgerhouse.operators.star import member_labels
 from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, ledger_frame
 
 MONEY_SUM = "decimal(38,2)"
@@ -29,19 +30,14 @@ def _year_month(df: DataFrame) -> DataFrame:
     )
 
 
-def with_labels(df: DataFrame, source_col: str, label_col: str) -> DataFrame:
-    """Group-ready text key (``_tk``) of ``source_col``; the dimension label is
-    resolved after aggregation with ``attach_labels``."""
-    return df.where(F.col(source_col).isNotNull()).withColumn("_tk", text_key(source_col)).withColumn("_lb", label(source_col))
+def _keyed(df: DataFrame, source_col: str) -> DataFrame:
+    """Rows with a non-NULL ``source_col`` and its text key as ``_tk``."""
+    return df.where(F.col(source_col).isNotNull()).withColumn("_tk", text_key(source_col))
 
 
-def attach_labels(agg: DataFrame, labels: DataFrame, label_col: str) -> DataFrame:
-    """Join the dimension label (smallest trailing-trimmed spelling per text key)."""
-    return agg.join(labels.withColumnRenamed("_lb", label_col), "_tk").drop("_tk")
-
-
-def label_table(df: DataFrame) -> DataFrame:
-    return df.groupBy("_tk").agg(F.min("_lb").alias("_lb"))
+def _named(agg: DataFrame, ledger: DataFrame, source_col: str, label_col: str) -> DataFrame:
+    """Attach dimension labels to an aggregate keyed by ``_tk``."""
+    return agg.join(member_labels(ledger, source_col, label_col), "_tk").drop("_tk")
 
 
 def overview(ledger: DataFrame) -> DataFrame:
@@ -68,11 +64,12 @@ def monthly_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breakdown(ledger: DataFrame, source_col: str, label_col: str) -> DataFrame:
     """Spend, payments and share of the column's total spend per dimension member."""
-    keyed = with_labels(ledger, source_col, label_col)
-    per = keyed.groupBy("_tk").agg(_spend().alias("spend"), _rows().alias("payments"), F.min("_lb").alias("_lb"))
+    keyed = _keyed(ledger, source_col)
+    per = keyed.groupBy("_tk").agg(_spend().alias("spend"), _rows().alias("payments"))
     total = keyed.agg(F.sum("clean_amount").cast(MONEY_SUM).alias("t")).select("t").scalar()
     share = F.when((total != 0) & F.col("spend").isNotNull(), F.col("spend").cast("double") / total.cast("double"))
-    return per.select(F.col("_lb").alias(label_col), "spend", "payments", share.alias("share"))
+    named = _named(per, ledger, source_col, label_col)
+    return named.select(label_col, "spend", "payments", share.alias("share"))
 
 
 def expense_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +92,11 @@ def entity_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_months(ledger: DataFrame) -> DataFrame:
     """Spend and payments per (year, month, supplier label) over dated lines."""
-    keyed = with_labels(_year_month(ledger), "clean_supplier", "supplier_name")
-    labels = label_table(with_labels(ledger, "clean_supplier", "supplier_name"))
-    per = keyed.groupBy("year", "month", "_tk").agg(_spend().alias("monthly_spend"), _rows().alias("payments"))
-    return attach_labels(per, labels, "supplier_name").select("year", "month", "supplier_name", "monthly_spend", "payments")
+    per = _keyed(_year_month(ledger), "clean_supplier").groupBy("year", "month", "_tk").agg(
+        _spend().alias("monthly_spend"), _rows().alias("payments")
+    )
+    named = _named(per, ledger, "clean_supplier", "supplier_name")
+    return named.select("year", "month", "supplier_name", "monthly_spend", "payments")
 
 
 def monthly_spend_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,30 +123,30 @@ def supplier_concentration(spark: SparkSession, data_dir: str, n: int = 10) -> D
 
 def credit_notes_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers with refunds or credit notes: their count and total, and net spend."""
-    keyed = with_labels(ledger_frame(spark, data_dir), "clean_supplier", "supplier_name")
+    ledger = ledger_frame(spark, data_dir)
     neg = F.col("clean_amount") < 0
-    per = keyed.groupBy("_tk").agg(
+    per = _keyed(ledger, "clean_supplier").groupBy("_tk").agg(
         F.count_if(neg).alias("credit_notes"),
         F.sum(F.when(neg, F.col("clean_amount"))).cast(MONEY_SUM).alias("credit_total"),
         _spend().alias("net_spend"),
-        F.min("_lb").alias("supplier_name"),
     )
-    return per.where(F.col("credit_notes") > 0).select("supplier_name", "credit_notes", "credit_total", "net_spend")
+    named = _named(per.where(F.col("credit_notes") > 0), ledger, "clean_supplier", "supplier_name")
+    return named.select("supplier_name", "credit_notes", "credit_total", "net_spend")
 
 
 def supplier_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per supplier: first and last payment date, active months, payments and total spend."""
-    keyed = with_labels(ledger_frame(spark, data_dir), "clean_supplier", "supplier_name")
+    ledger = ledger_frame(spark, data_dir)
     d = F.col("clean_date")
-    per = keyed.groupBy("_tk").agg(
-        F.min("_lb").alias("supplier_name"),
+    per = _keyed(ledger, "clean_supplier").groupBy("_tk").agg(
         F.min(d).alias("first_payment"),
         F.max(d).alias("last_payment"),
         F.count_distinct(F.when(d.isNotNull(), F.year(d) * 100 + F.month(d))).alias("active_months"),
         _rows().alias("payments"),
         _spend().alias("total_spend"),
     )
-    return per.drop("_tk")
+    named = _named(per, ledger, "clean_supplier", "supplier_name")
+    return named.select("supplier_name", "first_payment", "last_payment", "active_months", "payments", "total_spend")
 
 
 def withheld_spend_by_month(spark: SparkSession, data_dir: str, token: str = WITHHELD_TOKEN) -> DataFrame:
