@@ -45,15 +45,17 @@ def commits(spark: SparkSession, table_path: str) -> DataFrame:
         return spark.createDataFrame([], _COMMIT_SCHEMA)
 
 
-def read_committed(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
+def read_committed(spark: SparkSession, table_path: str, schema=None, log_path: str = None) -> DataFrame:
     """Rows of committed appends only.
 
-    The commit log holds one small row per append; it is broadcast so the
-    filter costs no shuffle of the table.
+    ``log_path`` names the commit log when several tables share one (so a
+    set of tables becomes visible together); by default a table has its own.
+    The log holds one small row per append; it is broadcast so the filter
+    costs no shuffle of the table.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
     data = reader.parquet(f"{table_path}/data")
-    done = commits(spark, table_path).select("commit_id").distinct()
+    done = commits(spark, log_path or table_path).select("commit_id").distinct()
     return data.join(F.broadcast(done), "commit_id", "left_semi")
 
 
