@@ -53,8 +53,8 @@ def flag_exclusions(rows: DataFrame, names: DataFrame, blocked: DataFrame) -> Da
     return flagged.withColumn("removed_by", removed_by).drop("_k", "_xml", "_s", "_inline")
 
 
-def clean_columns(rows: DataFrame, token: str = WITHHELD_TOKEN) -> DataFrame:
-    """Project staged lines onto the clean ledger columns."""
+def clean_columns(rows: DataFrame, token: str = WITHHELD_TOKEN, extra=()) -> DataFrame:
+    """Project staged lines onto the clean ledger columns (plus ``extra`` raw columns)."""
     return rows.select(
         "source_file",
         "transaction_number",
@@ -68,13 +68,14 @@ def clean_columns(rows: DataFrame, token: str = WITHHELD_TOKEN) -> DataFrame:
         mask_withheld("supplier", token).alias("clean_supplier"),
         F.col("expense_type").alias("clean_expense_type"),
         F.col("expense_area").alias("clean_expense_area"),
-    ).select(*CLEAN_LEDGER_COLUMNS)
+        *extra,
+    ).select(*CLEAN_LEDGER_COLUMNS, *extra)
 
 
-def clean_ledger(rows: DataFrame, names: DataFrame, blocked: DataFrame, token: str = WITHHELD_TOKEN) -> DataFrame:
+def clean_ledger(rows: DataFrame, names: DataFrame, blocked: DataFrame, token: str = WITHHELD_TOKEN, extra=()) -> DataFrame:
     """Blank lines out, both denylist passes, then typing and masking."""
     kept = exclude_squashed(exclude_trimmed(drop_blank_rows(rows), names), blocked)
-    return clean_columns(kept, token)
+    return clean_columns(kept, token, extra)
 
 
 def denylist_matches(rows: DataFrame, blocked: DataFrame) -> DataFrame:
