@@ -299,7 +299,7 @@ def export_time_hierarchy_csv(spark: SparkSession, data_dir: str, path: str = No
     report = time_hierarchy(star_frame(spark, data_dir))
     path = path or f"{output_root(spark)}/exports/supplier_time_hierarchy/run={new_run_id()}"
     sinks.export_csv(report, path, TIME_HIERARCHY_ORDER)
-    return spark.read.options(**sinks.CSV_READ_OPTIONS).schema(TIME_HIERARCHY_SCHEMA).csv(path)
+    return sinks.read_csv(spark, path, TIME_HIERARCHY_SCHEMA)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -57,7 +57,7 @@ def current_files(files: DataFrame) -> DataFrame:
 def current_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of current files only; the file list is one row per file."""
     keep = current_files(files).select(F.col("file_name").alias("source_file"))
-    return rows.join(keep, "source_file", "left_semi")
+    return rows.join(keep, "source_file", "left_semi").select(*rows.columns)
 
 
 def merge_files(spark: SparkSession, target: str, rows: DataFrame, files: DataFrame) -> None:

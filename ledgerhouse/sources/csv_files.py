@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.schemas import SHORT_LAYOUT_COLUMNS, STAGING_COLUMNS
-from ledgerhouse.sources.sinks import CSV_READ_OPTIONS
+from ledgerhouse.sources.sinks import read_csv
 
 
 def normalise_header_name(name: str) -> str:
@@ -33,16 +33,6 @@ def header_layout(names) -> str:
     return "unknown"
 
 
-# A quoted empty field ("") is empty text and an unquoted one is NULL.  Spark
-# maps both to NULL when they equal ``nullValue``, so quoted empties are read
-# as this private-use character first and turned back into empty text.
-_EMPTY_TEXT = "\ue000"
-
-
-def _text(c: str):
-    return F.when(F.col(c) == _EMPTY_TEXT, F.lit("")).otherwise(F.col(c).cast("string"))
-
-
 def conform_to_staging(df: DataFrame) -> DataFrame:
     """Rename columns to staging names and project onto the 14 staging columns.
 
@@ -51,7 +41,7 @@ def conform_to_staging(df: DataFrame) -> DataFrame:
     renamed = df.toDF(*[normalise_header_name(c) for c in df.columns])
     present = set(renamed.columns)
     return renamed.select(
-        *[_text(c).alias(c) if c in present else F.lit(None).cast("string").alias(c) for c in STAGING_COLUMNS],
+        *[F.col(c).cast("string").alias(c) if c in present else F.lit(None).cast("string").alias(c) for c in STAGING_COLUMNS],
         *([F.col("source_file")] if "source_file" in present else []),
     )
 
@@ -63,15 +53,7 @@ def read_layout_group(spark: SparkSession, paths, encoding: str = "UTF-8") -> Da
     partition folder when the files are laid out that way, else the file's
     own name.
     """
-    raw = (
-        spark.read.options(**CSV_READ_OPTIONS)
-        .option("encoding", encoding)
-        .option("emptyValue", _EMPTY_TEXT)
-        .csv(list(paths))
-    )
-    if "source_file" not in raw.columns:
-        raw = raw.withColumn("source_file", F.col("_metadata.file_name"))
-    return conform_to_staging(raw)
+    return conform_to_staging(read_csv(spark, list(paths), encoding=encoding, file_name_col="source_file"))
 
 
 def read_monthly_files(spark: SparkSession, groups) -> DataFrame:

@@ -79,6 +79,39 @@ CSV_READ_OPTIONS = {
 }
 
 
+# A quoted empty field ("") is empty text and an unquoted one is NULL.  Spark
+# maps both to NULL when they equal ``nullValue``, so quoted empties are read
+# as this private-use character first and turned back into empty text.
+EMPTY_TEXT = "\ue000"
+
+
+def restore_empty_text(df: DataFrame) -> DataFrame:
+    """Turn the empty-text marker back into empty text in every string column."""
+    return df.select(
+        *[
+            F.when(F.col(f.name) == EMPTY_TEXT, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
+def read_csv(spark: SparkSession, paths, schema=None, encoding: str = "UTF-8", file_name_col: str = None) -> DataFrame:
+    """Read CSV written with a header, keeping spaces, quotes, line breaks, empty text and NULL apart.
+
+    ``file_name_col`` adds the name of the file each line came from, unless
+    a column of that name already comes from the folder layout.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("encoding", encoding).option("emptyValue", EMPTY_TEXT)
+    if schema is not None:
+        reader = reader.schema(schema)
+    raw = reader.csv(paths)
+    if file_name_col and file_name_col not in raw.columns:
+        raw = raw.withColumn(file_name_col, F.col("_metadata.file_name"))
+    return restore_empty_text(raw)
+
+
 def export_csv(df: DataFrame, path: str, order_by) -> None:
     """Write ``df`` sorted by ``order_by`` as CSV with a header.
 
