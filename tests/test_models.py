@@ -1,4 +1,4 @@
-"""The model jobs judged by their purpose: held-out accuracy, planted outliers, backtests."""
+"""The model jobs checked against their purpose: held-out accuracy, planted outliers, backtests."""
 
 from decimal import Decimal
 
