@@ -8,6 +8,8 @@ one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators.sizing import with_one_row
+
 # Relative standard deviation of the distinct-count sketch: 1%, so a 5%
 # error bound is five standard deviations.
 DISTINCT_RSD = 0.01
@@ -37,5 +39,5 @@ def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     and a key holding a third of all rows costs no more than any other.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = df.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
-    return counts.where(F.col("approx_rows") >= total * F.lit(share))
+    total = counts.agg(F.sum("approx_rows").alias("_n"))
+    return with_one_row(counts, total).where(F.col("approx_rows") >= F.col("_n") * F.lit(share)).drop("_n")

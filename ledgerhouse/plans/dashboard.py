@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.keys import text_key
 from ledgerhouse.functions.parsing import WITHHELD_TOKEN
+from ledgerhouse.operators.sizing import with_one_row
 from ledgerhouse.operators.star import member_labels
 from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, ledger_frame
 
@@ -66,9 +67,11 @@ def breakdown(ledger: DataFrame, source_col: str, label_col: str) -> DataFrame:
     """Spend, payments and share of the column's total spend per dimension member."""
     keyed = _keyed(ledger, source_col)
     per = keyed.groupBy("_tk").agg(_spend().alias("spend"), _rows().alias("payments"))
-    total = keyed.agg(F.sum("clean_amount").cast(MONEY_SUM).alias("t")).select("t").scalar()
-    share = F.when((total != 0) & F.col("spend").isNotNull(), F.col("spend").cast("double") / total.cast("double"))
-    named = _named(per, ledger, source_col, label_col)
+    # The total over all members is the sum of the members' spends.
+    total = per.agg(F.sum("spend").cast(MONEY_SUM).alias("_total"))
+    t = F.col("_total")
+    share = F.when((t != 0) & F.col("spend").isNotNull(), F.col("spend").cast("double") / t.cast("double"))
+    named = _named(with_one_row(per, total), ledger, source_col, label_col)
     return named.select(label_col, "spend", "payments", share.alias("share"))
 
 

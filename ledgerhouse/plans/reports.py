@@ -21,6 +21,7 @@ from ledgerhouse.operators.ranking import (
     running_total,
     top_n_per_group,
 )
+from ledgerhouse.operators.sizing import with_one_row
 from ledgerhouse.operators.star import Star, month_name
 from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, star_frame
 from ledgerhouse.sources import sinks
@@ -131,15 +132,13 @@ def mean_of_totals(star: Star, start=None, end=None) -> DataFrame:
 def types_above_average(star: Star, start=None, end=None) -> DataFrame:
     """Expense types whose total is strictly above the mean type total.
 
-    Compared exactly as ``total * count > grand total``; the two statistics
-    are scalar subqueries, so no row is funnelled through a single task.
-    Despite the report's historical name the default period is all months.
+    Compared exactly as ``total * count > grand total``.  Despite the
+    report's historical name the default period is all months.
     """
     totals = expense_type_totals(star, start, end)
-    stats = _type_stats(totals)
-    n = stats.select("type_count").scalar()
-    g = stats.select("grand_total").scalar()
-    above = totals.where(F.col("two_month_spend") * n > g)
+    above = with_one_row(totals, _type_stats(totals)).where(
+        F.col("two_month_spend") * F.col("type_count") > F.col("grand_total")
+    )
     return (
         above.join(star.dim_expense_type, "expense_type_key")
         .select("expense_type", "two_month_spend")

@@ -90,9 +90,10 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
     lines = commit_log.read_committed(spark, f"{target}/lines")
     files = commit_log.read_committed(spark, f"{target}/files")
     line_commit = lines.select(*PAYMENT_ROW_COLUMNS, "commit_id")
-    # A line belongs to the commit that merged its file.
+    # A line belongs to the commit that merged its file.  The file list is one
+    # row per file; the planner broadcasts it while it is small.
     keep = current_files(files).select(F.col("file_name").alias("source_file"), "commit_id")
-    return line_commit.join(F.broadcast(keep), ["source_file", "commit_id"], "left_semi").select(*PAYMENT_ROW_COLUMNS)
+    return line_commit.join(keep, ["source_file", "commit_id"], "left_semi").select(*PAYMENT_ROW_COLUMNS)
 
 
 def supersede_resent_files(spark: SparkSession, data_dir: str, target: str = None) -> DataFrame:

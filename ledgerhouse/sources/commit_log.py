@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerhouse.operators.sizing import broadcast_bounded
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("commit_id", T.StringType()),
@@ -50,13 +52,13 @@ def read_committed(spark: SparkSession, table_path: str, schema=None, log_path:
 
     ``log_path`` names the commit log when several tables share one (so a
     set of tables becomes visible together); by default a table has its own.
-    The log holds one small row per append; it is broadcast so the filter
+    The log holds one small row per load run; it is broadcast so the filter
     costs no shuffle of the table.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
     data = reader.parquet(f"{table_path}/data")
     done = commits(spark, log_path or table_path).select("commit_id").distinct()
-    return data.join(F.broadcast(done), "commit_id", "left_semi")
+    return data.join(broadcast_bounded(done), "commit_id", "left_semi")
 
 
 def exists(spark: SparkSession, table_path: str) -> bool:

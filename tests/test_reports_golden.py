@@ -182,5 +182,5 @@ def test_bucketed_rank_equals_window(spark):
     rows = [(rnd.choice([2015, 2016, 2017]), rnd.choice([None] + [Decimal(rnd.randint(-50, 300)) for _ in range(40)])) for _ in range(3000)]
     df = spark.createDataFrame(rows, "year int, v decimal(38,2)").withColumn("id", F.monotonically_increasing_id())
     plain = {r.id: r.r for r in df.withColumn("r", rank_desc(["year"], "v")).collect()}
-    bucketed = {r.id: r.r for r in rank_desc_bucketed(df, "year", "v", "r", buckets=7).collect()}
+    bucketed = {r.id: r.r for r in rank_desc_bucketed(df, "year", "v", "r", buckets=7, window_rows=10).collect()}
     assert plain == bucketed
