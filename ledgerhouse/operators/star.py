@@ -30,13 +30,13 @@ def surrogate_key(key: Column) -> Column:
 
 
 def date_key(d: Column) -> Column:
-    """yyyyMMdd as an int."""
-    return F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)
+    """yyyyMMdd as an int.
 
-
-def month_key(d: Column) -> Column:
-    """yyyyMM as an int."""
-    return F.year(d) * 100 + F.month(d)
+    Written with a single reference to ``d``: when ``d`` is a parsing
+    expression, Catalyst copies it into every reference (and into filters it
+    pushes down), so each extra reference would parse the text again.
+    """
+    return F.date_format(d, "yyyyMMdd").cast("int")
 
 
 def month_name(month: Column) -> Column:
@@ -102,8 +102,7 @@ def fact_invoice(clean: DataFrame) -> DataFrame:
         surrogate_key(text_key("clean_expense_type")).alias("expense_type_key"),
         surrogate_key(text_key("clean_expense_area")).alias("expense_area_key"),
         F.col("clean_amount").alias("amount"),
-        month_key(F.col("clean_date")).cast("int").alias("month_key"),
-    )
+    ).withColumn("month_key", (F.col("date_key") / 100).cast("int"))
 
 
 def build_star(clean: DataFrame) -> Star:

@@ -26,9 +26,12 @@ def _rows():
 
 
 def _year_month(df: DataFrame) -> DataFrame:
-    return df.where(F.col("clean_date").isNotNull()).withColumns(
-        {"year": F.year("clean_date"), "month": F.month("clean_date")}
-    )
+    """Dated lines with their year and month.
+
+    Both come from one reference to the parsed date (see ``star.date_key``).
+    """
+    ym = df.withColumn("_ym", F.date_format("clean_date", "yyyyMM").cast("int")).where(F.col("_ym").isNotNull())
+    return ym.withColumns({"year": (F.col("_ym") / 100).cast("int"), "month": (F.col("_ym") % 100).cast("int")}).drop("_ym")
 
 
 def _keyed(df: DataFrame, source_col: str) -> DataFrame:
