@@ -168,9 +168,19 @@ def header_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of identical payment lines (all 16 columns) holding more than one line."""
+    """Groups of identical payment lines (all 16 columns) holding more than one line.
+
+    Two passes keep the shuffle small: first only (file, 64-bit hash of the
+    line) pairs are counted, with map-side combining; then only lines whose
+    hash repeats within their file are shuffled with all their columns and
+    grouped exactly, so a hash collision can never merge different lines.
+    """
     rows = tables.payment_rows(spark, data_dir, PAYMENT_ROW_COLUMNS)
-    groups = rows.groupBy(*PAYMENT_ROW_COLUMNS).agg(_rows().alias("copies")).where(F.col("copies") > 1)
+    line_hash = F.xxhash64(*[F.col(c) for c in PAYMENT_ROW_COLUMNS], *[F.col(c).isNull() for c in PAYMENT_ROW_COLUMNS])
+    hashed = rows.withColumn("_h", line_hash)
+    repeated = hashed.groupBy("source_file", "_h").agg(_rows().alias("_n")).where(F.col("_n") > 1).drop("_n")
+    candidates = hashed.join(repeated, ["source_file", "_h"], "left_semi").drop("_h")
+    groups = candidates.groupBy(*PAYMENT_ROW_COLUMNS).agg(_rows().alias("copies")).where(F.col("copies") > 1)
     return groups.select("source_file", "transaction_number", "supplier", "amount", "copies")
 
 
@@ -201,7 +211,12 @@ def resent_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = v2.join(v1, (F.col("n.entity") == F.col("o.entity")) & (F.col("n.period_start") == F.col("o.period_start")), "left").select(
         F.col("n.file_name").alias("file_name"), F.col("o.file_name").alias("previous_file")
     )
-    rows = tables.payment_rows(spark, data_dir, STAGING_COLUMNS + ["source_file"])
+    # Only the lines of re-sent months are compared: the files of the pairs
+    # (a manifest, one row per file) filter the lines before any shuffle.
+    involved = pairs.select(F.col("file_name").alias("source_file")).unionByName(
+        pairs.where(F.col("previous_file").isNotNull()).select(F.col("previous_file").alias("source_file"))
+    )
+    rows = tables.payment_rows(spark, data_dir, STAGING_COLUMNS + ["source_file"]).join(involved, "source_file", "left_semi")
     # Lines of each file as a multiset: one row per distinct line with its count.
     lines = rows.groupBy("source_file", *STAGING_COLUMNS).agg(_rows().alias("_c"))
     new_lines = pairs.join(lines, pairs["file_name"] == lines["source_file"]).select(
