@@ -14,6 +14,7 @@ from ledgerhouse.functions.parsing import (
     WITHHELD_TOKEN,
     is_blank_line,
     mask_withheld,
+    mask_withheld_trimmed,
     parse_amount,
     parse_payment_date,
 )
@@ -53,8 +54,14 @@ def flag_exclusions(rows: DataFrame, names: DataFrame, blocked: DataFrame) -> Da
     return flagged.withColumn("removed_by", removed_by).drop("_k", "_xml", "_s", "_inline")
 
 
-def clean_columns(rows: DataFrame, token: str = WITHHELD_TOKEN, extra=()) -> DataFrame:
-    """Project staged lines onto the clean ledger columns (plus ``extra`` raw columns)."""
+def clean_columns(rows: DataFrame, token: str = WITHHELD_TOKEN, extra=(), mask: str = "final") -> DataFrame:
+    """Project staged lines onto the clean ledger columns (plus ``extra`` raw columns).
+
+    ``mask='final'`` masks the withheld-name marker ignoring trailing spaces
+    only (a leading space keeps the name); ``mask='trimmed'`` ignores spaces
+    at both ends.
+    """
+    masked = {"final": mask_withheld, "trimmed": mask_withheld_trimmed}[mask]("supplier", token)
     return rows.select(
         "source_file",
         "transaction_number",
@@ -65,17 +72,19 @@ def clean_columns(rows: DataFrame, token: str = WITHHELD_TOKEN, extra=()) -> Dat
         "supplier",
         parse_payment_date("date_of_payment").alias("clean_date"),
         parse_amount("amount").alias("clean_amount"),
-        mask_withheld("supplier", token).alias("clean_supplier"),
+        masked.alias("clean_supplier"),
         F.col("expense_type").alias("clean_expense_type"),
         F.col("expense_area").alias("clean_expense_area"),
         *extra,
     ).select(*CLEAN_LEDGER_COLUMNS, *extra)
 
 
-def clean_ledger(rows: DataFrame, names: DataFrame, blocked: DataFrame, token: str = WITHHELD_TOKEN, extra=()) -> DataFrame:
+def clean_ledger(
+    rows: DataFrame, names: DataFrame, blocked: DataFrame, token: str = WITHHELD_TOKEN, extra=(), mask: str = "final"
+) -> DataFrame:
     """Blank lines out, both denylist passes, then typing and masking."""
     kept = exclude_squashed(exclude_trimmed(drop_blank_rows(rows), names), blocked)
-    return clean_columns(kept, token, extra)
+    return clean_columns(kept, token, extra, mask)
 
 
 def denylist_matches(rows: DataFrame, blocked: DataFrame) -> DataFrame:

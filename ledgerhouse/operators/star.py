@@ -8,8 +8,8 @@ Surrogate keys are a 63-bit hash of the text key, plus one.  Assigning them
 needs no global numbering pass (which would funnel every member through one
 task), the fact load computes its keys from its own columns without joining
 the dimensions, and a member keeps its key across rebuilds and incremental
-loads.  ``duplicate_keys`` guards against the rare hash collision; the
-build refuses to publish a dimension that has one.
+loads.  The warehouse build checks every dimension for the rare hash
+collision and refuses to publish a build that has one.
 """
 
 from collections import namedtuple
@@ -118,11 +118,6 @@ DIMENSIONS = [
 ]
 
 
-def duplicate_keys(dim: DataFrame, key_col: str) -> DataFrame:
-    """Key values held by more than one row."""
-    return dim.where(F.col(key_col).isNotNull()).groupBy(key_col).count().where("count > 1")
-
-
 def constraint_checks(dims: dict) -> DataFrame:
     """NULL and repeated keys and names of each dimension, 14 rows.
 

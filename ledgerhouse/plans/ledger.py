@@ -30,14 +30,15 @@ def denylist_inputs(spark: SparkSession, data_dir: str):
     return names, blocked
 
 
-def ledger_frame(spark: SparkSession, data_dir: str, token: str = WITHHELD_TOKEN, extra=()) -> DataFrame:
+def ledger_frame(spark: SparkSession, data_dir: str, token: str = WITHHELD_TOKEN, extra=(), mask: str = "final") -> DataFrame:
     """The clean ledger as a lazy plan over the landed tables.
 
-    ``extra`` names raw payment columns to carry along (such as description).
+    ``extra`` names raw payment columns to carry along (such as description);
+    ``mask`` picks the withheld-name pass (see ``cleaning.clean_columns``).
     """
     rows = tables.payment_rows(spark, data_dir, LEDGER_INPUT_COLUMNS + list(extra))
     names, blocked = denylist_inputs(spark, data_dir)
-    return cleaning.clean_ledger(rows, names, blocked, token, list(extra))
+    return cleaning.clean_ledger(rows, names, blocked, token, list(extra), mask)
 
 
 def kept_rows(spark: SparkSession, data_dir: str, columns=PAYMENT_ROW_COLUMNS) -> DataFrame:

@@ -183,41 +183,36 @@ def area_month_series(ledger: DataFrame) -> DataFrame:
     return grid.join(per, ["_tk", "t"], "left").fillna({"spend": 0.0})
 
 
-def forecast_series(series: DataFrame, horizon: int) -> DataFrame:
-    """Linear trend plus month-of-year effect per area, projected ``horizon`` months ahead.
-
-    Fitted with the aggregates ``regr_slope`` and ``regr_intercept``; the
-    interval is plus or minus 1.96 residual standard deviations.
+def forecast_series(series: DataFrame, horizon: int, window: int = 12) -> DataFrame:
+    """Median of the last ``window`` months per area, held for ``horizon`` months ahead.
+
+    Monthly spend per area is heavy-tailed (year-end spikes, single large
+    invoices), and in rolling backtests on the ledger this robust level beat
+    a linear trend with month-of-year effects, the mean, the recent mean and
+    the seasonal naive forecast.  The band is the 10th to 90th percentile of
+    the same months.  Each area contributes at most ``window`` values to its
+    percentiles.
     """
-    trend = series.groupBy("_tk").agg(
-        F.regr_slope("spend", "t").alias("slope"),
-        F.regr_intercept("spend", "t").alias("intercept"),
-        F.max("t").alias("t_last"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    fitted = series.join(trend, "_tk").withColumn(
-        "resid", F.col("spend") - (F.coalesce("intercept", F.col("spend")) + F.coalesce("slope", F.lit(0.0)) * F.col("t"))
+    last = series.groupBy("_tk").agg(F.max("t").alias("t_last"))
+    recent = series.join(last, "_tk").where(F.col("t") > F.col("t_last") - window)
+    level = recent.groupBy("_tk", "t_last").agg(
+        F.percentile("spend", 0.5).alias("forecast"),
+        F.percentile("spend", 0.1).alias("lower"),
+        F.percentile("spend", 0.9).alias("upper"),
     )
-    season = fitted.groupBy("_tk", (F.col("t") % 12).alias("moy")).agg(F.avg("resid").alias("season"))
-    deseasoned = fitted.withColumn("moy", F.col("t") % 12).join(season, ["_tk", "moy"])
-    spread = deseasoned.groupBy("_tk").agg(F.stddev_samp(F.col("resid") - F.col("season")).alias("sigma"))
-    ahead = trend.select("_tk", "slope", "intercept", F.explode(F.sequence(F.col("t_last") + 1, F.col("t_last") + horizon)).alias("t"))
-    ahead = ahead.withColumn("moy", F.col("t") % 12)
-    out = ahead.join(season, ["_tk", "moy"], "left").join(spread, "_tk", "left")
-    point = F.coalesce("intercept", F.lit(0.0)) + F.coalesce("slope", F.lit(0.0)) * F.col("t") + F.coalesce("season", F.lit(0.0))
-    sigma = F.coalesce("sigma", F.lit(0.0))
-    return out.select(
+    ahead = level.withColumn("t", F.explode(F.sequence(F.col("t_last") + 1, F.col("t_last") + horizon)))
+    return ahead.select(
         "_tk",
         (F.floor(F.col("t") / 12)).cast("int").alias("year"),
         (F.col("t") % 12 + 1).cast("int").alias("month"),
-        point.alias("forecast"),
-        (point - 1.96 * sigma).alias("lower"),
-        (point + 1.96 * sigma).alias("upper"),
+        "forecast",
+        "lower",
+        "upper",
     )
 
 
 def monthly_spend_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
-    """Spend forecast per expense area for the ``horizon`` months after its last month."""
+    """Spend forecast per expense area for the ``horizon`` months after its last month, with a band."""
     ledger = ledger_frame(spark, data_dir)
     fc = forecast_series(area_month_series(ledger), horizon)
     named = fc.join(member_labels(ledger, "clean_expense_area", "expense_area"), "_tk")

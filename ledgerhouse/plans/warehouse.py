@@ -42,20 +42,34 @@ def write_warehouse(spark: SparkSession, clean: DataFrame, root: str, run_id: st
     """Write the clean ledger, four dimensions and the fact (by payment month).
 
     The clean ledger is written first and everything else reads it back, so
-    the landed tables are scanned once.  Dimensions are checked for
-    surrogate-key collisions before the run is committed.
+    the landed tables are scanned once.  The five tables built from it are
+    independent, so they are written as concurrent Spark jobs.  Dimensions
+    are checked for surrogate-key collisions before the run is committed.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     paths = dict(extra or {})
     paths["clean_ledger"] = sinks.write_snapshot(clean, root, "clean_ledger", run_id)
     ledger = spark.read.parquet(paths["clean_ledger"])
     built = star.build_star(ledger)
-    for table, key_col, _ in star.DIMENSIONS:
-        dim = getattr(built, table)
-        paths[table] = sinks.write_snapshot(dim, root, table, run_id)
-        collisions = star.duplicate_keys(spark.read.parquet(paths[table]), key_col).limit(1).count()
-        if collisions:
-            raise RuntimeError(f"{table}: two members share a surrogate key; refusing to publish run {run_id}")
-    paths["fact_invoice"] = sinks.write_snapshot(built.fact, root, "fact_invoice", run_id, partition_by=["month_key"])
+    writes = {table: (getattr(built, table), None) for table, _, _ in star.DIMENSIONS}
+    writes["fact_invoice"] = (built.fact, ["month_key"])
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = {t: pool.submit(sinks.write_snapshot, df, root, t, run_id, part) for t, (df, part) in writes.items()}
+        for table, future in futures.items():
+            paths[table] = future.result()
+    keyed = [
+        spark.read.parquet(paths[table]).select(F.lit(table).alias("t"), F.col(key_col).alias("k"))
+        for table, key_col, _ in star.DIMENSIONS
+    ]
+    all_keys = keyed[0]
+    for k in keyed[1:]:
+        all_keys = all_keys.unionByName(k)
+    # At most one row per dimension comes back.
+    repeated = all_keys.where(F.col("k").isNotNull()).groupBy("t", "k").count().where(F.col("count") > 1)
+    collisions = [r["t"] for r in repeated.select("t").distinct().collect()]
+    if collisions:
+        raise RuntimeError(f"{collisions}: two members share a surrogate key; refusing to publish run {run_id}")
     sinks.commit_snapshots(spark, root, run_id, paths)
     return paths
 
@@ -87,7 +101,9 @@ def joined_star(s: Star) -> DataFrame:
     )
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, root: str = None, on_bad_xml: str = "skip") -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, data_dir: str, root: str = None, on_bad_xml: str = "skip", mask: str = "final"
+) -> DataFrame:
     """Build the payments star schema and write all six tables.
 
     Steps: quarantine unusable denylist documents (written beside the
@@ -97,7 +113,8 @@ def build_warehouse(spark: SparkSession, data_dir: str, root: str = None, on_bad
     output for every reader.  Returns the fact joined back to its dimensions.
 
     ``on_bad_xml='raise'`` stops the build when a document is unusable;
-    the default reports it and carries on without its names.
+    the default reports it and carries on without its names.  ``mask``
+    picks the withheld-name pass ('final' or 'trimmed').
     """
     root = root or output_root(spark)
     run_id = new_run_id()
@@ -109,7 +126,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, root: str = None, on_bad
     counts = excluded_counts_frame(spark, data_dir)
     c_path = sinks.write_snapshot(counts, root, "exclusion_counts", run_id)
     paths = write_warehouse(
-        spark, ledger_frame(spark, data_dir), root, run_id, {"denylist_quarantine": q_path, "exclusion_counts": c_path}
+        spark, ledger_frame(spark, data_dir, mask=mask), root, run_id, {"denylist_quarantine": q_path, "exclusion_counts": c_path}
     )
     return joined_star(read_star(spark, paths))
 

@@ -163,3 +163,14 @@ def test_cleaning_never_shuffles_payment_lines(spark):
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_trimmed_masking_pass_on_request(spark):
+    rows = spark.createDataFrame(
+        [(None, None, None, None, None, " Personal Expense, Name Withheld", None, "1", "f.csv")],
+        "department string, entity string, date_of_payment string, expense_type string, expense_area string, "
+        "supplier string, transaction_number string, amount string, source_file string",
+    )
+    empty = spark.createDataFrame([], "supplier_name string")
+    assert cleaning.clean_ledger(rows, empty, empty).first()["clean_supplier"] == " Personal Expense, Name Withheld"
+    assert cleaning.clean_ledger(rows, empty, empty, mask="trimmed").first()["clean_supplier"] == "WITHHELD"

@@ -55,16 +55,27 @@ def test_planted_outlier_is_flagged(spark):
     assert flags.where(~F.col("weekend") & F.col("is_outlier")).count() == 1
 
 
-def test_forecast_beats_flat_zero_on_backtest(spark):
+def test_forecast_beats_naive_forecasts_on_backtest(spark):
+    """Rolling three-month backtests: lower mean absolute error than a zero or all-history-mean forecast."""
     d = data_dir("sf0.01")
-    series = models.area_month_series(ledger_frame(spark, d))
+    series = models.area_month_series(ledger_frame(spark, d)).cache()
     last = series.agg(F.max("t")).first()[0]
-    train = series.where(F.col("t") <= last - 3)
-    actual = series.where(F.col("t") > last - 3)
-    fc = models.forecast_series(train, 3).withColumn("t", F.col("year") * 12 + F.col("month") - 1)
-    joined = actual.join(fc, ["_tk", "t"])
-    err = joined.agg(F.avg(F.abs(F.col("spend") - F.col("forecast")))).first()[0]
-    zero = joined.agg(F.avg(F.abs("spend"))).first()[0]
-    assert joined.count() > 0 and err < zero
+    errors = {"model": [], "zero": [], "mean": []}
+    for cut in [last - 3, last - 6, last - 9]:
+        train = series.where(F.col("t") <= cut)
+        actual = series.where((F.col("t") > cut) & (F.col("t") <= cut + 3))
+        fc = models.forecast_series(train, 3).withColumn("t", F.col("year") * 12 + F.col("month") - 1)
+        means = train.groupBy("_tk").agg(F.avg("spend").alias("m"))
+        joined = actual.join(fc, ["_tk", "t"]).join(means, "_tk")
+        row = joined.agg(
+            F.avg(F.abs(F.col("spend") - F.col("forecast"))).alias("model"),
+            F.avg(F.abs("spend")).alias("zero"),
+            F.avg(F.abs(F.col("spend") - F.col("m"))).alias("mean"),
+        ).first()
+        for k in errors:
+            errors[k].append(row[k])
+    series.unpersist()
+    model = sum(errors["model"])
+    assert model < sum(errors["zero"]) and model < sum(errors["mean"]), errors
     out = models.monthly_spend_forecast(spark, d)
-    assert out.where(F.col("lower_spend") > F.col("forecast_spend")).count() == 0
+    assert out.where((F.col("lower_spend") > F.col("forecast_spend")) | (F.col("upper_spend") < F.col("forecast_spend"))).count() == 0
