@@ -43,8 +43,11 @@ def approx_top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_sample_by_area(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 20150701) -> DataFrame:
-    """About one ledger line in a hundred per expense area (NULL area is a stratum), at least one each."""
-    ledger = ledger_frame(spark, data_dir)
+    """About one ledger line in a hundred per expense area (NULL area is a stratum), at least one each.
+
+    The draw is repeatable for a seed: lines are read in file order.
+    """
+    ledger = ledger_frame(spark, data_dir, rebalance=False)
     labels = member_labels(ledger, "clean_expense_area", "stratum")
     keyed = ledger.withColumn("_tk", text_key("clean_expense_area"))
     with_stratum = keyed.join(labels, "_tk", "left").drop("_tk")

@@ -1,6 +1,7 @@
 """The clean ledger and the star schema built from the landed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerhouse.config import new_run_id, output_root
 from ledgerhouse.functions.parsing import WITHHELD_TOKEN
@@ -23,6 +24,27 @@ LEDGER_INPUT_COLUMNS = [
 ]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that has too few splits to use the cluster.
+
+    A landing of thousands of files already has more splits than cores, and
+    is returned unchanged.  A handful of large row groups would leave most
+    cores idle through the cleaning (regular expressions and date parsing
+    per line), so such a scan is hash-partitioned over the session's
+    parallelism first; the hash of file, transaction and amount spreads the
+    lines evenly and keeps the placement deterministic for retries.
+    """
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if splits * 2 > target:
+        return df
+    return df.repartition(target, F.xxhash64("source_file", "transaction_number", "amount"))
+
+
 def denylist_inputs(spark: SparkSession, data_dir: str):
     """(names from the valid XML documents, inline blocked names)."""
     names = denylist.denylist_names(tables.denylist_docs(spark, data_dir))
@@ -30,13 +52,18 @@ def denylist_inputs(spark: SparkSession, data_dir: str):
     return names, blocked
 
 
-def ledger_frame(spark: SparkSession, data_dir: str, token: str = WITHHELD_TOKEN, extra=(), mask: str = "final") -> DataFrame:
+def ledger_frame(
+    spark: SparkSession, data_dir: str, token: str = WITHHELD_TOKEN, extra=(), mask: str = "final", rebalance: bool = True
+) -> DataFrame:
     """The clean ledger as a lazy plan over the landed tables.
 
     ``extra`` names raw payment columns to carry along (such as description);
     ``mask`` picks the withheld-name pass (see ``cleaning.clean_columns``).
+    ``rebalance=False`` keeps the lines in file order (see ``spread``), for
+    jobs whose result depends on that order, such as a seeded sample.
     """
     rows = tables.payment_rows(spark, data_dir, LEDGER_INPUT_COLUMNS + list(extra))
+    rows = spread(rows) if rebalance else rows
     names, blocked = denylist_inputs(spark, data_dir)
     return cleaning.clean_ledger(rows, names, blocked, token, list(extra), mask)
 

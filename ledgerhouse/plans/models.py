@@ -18,8 +18,10 @@ from ledgerhouse.plans.ledger import ledger_frame
 
 # ---------------------------------------------------------------- expense type imputation
 
-# Feature space of the hashed bag of supplier, area, amount band and description words.
-FEATURE_BUCKETS = 1 << 18
+# Feature space of the hashed bag of supplier, area, amount band and description
+# words.  Naive Bayes keeps one dense row of this width per expense type in
+# every partial aggregate, so the width sets the training memory per task.
+FEATURE_BUCKETS = 1 << 16
 
 
 def _type_features(ledger: DataFrame) -> DataFrame:
