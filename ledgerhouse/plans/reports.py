@@ -24,7 +24,7 @@ from ledgerhouse.operators.ranking import (
 from ledgerhouse.operators.sizing import with_one_row
 from ledgerhouse.operators.star import Star, month_name
 from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, star_frame
-from ledgerhouse.sources import sinks
+from ledgerhouse.sources import sinks, tables
 
 MONEY_SUM = "decimal(38,2)"
 
@@ -203,19 +203,20 @@ def area_rank_movement(star: Star, n: int = 10, previous: str = "last_appearance
 # ---------------------------------------------------------------- supplier time hierarchy
 
 
-def time_hierarchy(star: Star, reset_yearly: bool = False) -> DataFrame:
+def time_hierarchy(star: Star, reset_yearly: bool = False, rows_bound: int = None) -> DataFrame:
     """Monthly and cumulative supplier spend, supplier-months ranked within each year.
 
-    The running total spans all years unless ``reset_yearly``.  The yearly
-    rank is computed by range buckets, so a year's rows are not funnelled
-    through one task.
+    The running total spans all years unless ``reset_yearly``.  A large year
+    is ranked by range buckets, so its rows are not funnelled through one
+    task (see ``rank_desc_bucketed``); ``rows_bound`` is an upper bound on
+    the fact's rows, which also bounds the supplier-months.
     """
     monthly = monthly_supplier_spend(star).drop("payments").withColumn("year", _year())
     entity = ["supplier_key", "year"] if reset_yearly else ["supplier_key"]
     cumulative = monthly.withColumn(
         "cumulative_spend", running_total(entity, ["month_key"], "monthly_spend").cast(MONEY_SUM)
     )
-    ranked = rank_desc_bucketed(cumulative, "year", "cumulative_spend", "supplier_rank")
+    ranked = rank_desc_bucketed(cumulative, "year", "cumulative_spend", "supplier_rank", rows_bound=rows_bound)
     named = ranked.join(star.dim_supplier, "supplier_key")
     return named.select(
         "year",
@@ -275,14 +276,19 @@ def expense_area_rank_movement_calendar(spark: SparkSession, data_dir: str, n: i
     return area_rank_movement(star_frame(spark, data_dir), n, previous="calendar_month")
 
 
+def _line_count(spark: SparkSession, data_dir: str) -> int:
+    """Landed payment lines, from the Parquet footers: a bound on any aggregate of them."""
+    return tables.payment_rows(spark, data_dir, ["source_file"]).count()
+
+
 def supplier_time_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplier monthly and cumulative spend, ranked within each year."""
-    return time_hierarchy(star_frame(spark, data_dir))
+    return time_hierarchy(star_frame(spark, data_dir), rows_bound=_line_count(spark, data_dir))
 
 
 def supplier_time_hierarchy_yearly_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplier monthly and year-to-date spend, ranked within each year."""
-    return time_hierarchy(star_frame(spark, data_dir), reset_yearly=True)
+    return time_hierarchy(star_frame(spark, data_dir), reset_yearly=True, rows_bound=_line_count(spark, data_dir))
 
 
 def export_above_average_json(spark: SparkSession, data_dir: str, path: str = None) -> DataFrame:
@@ -295,7 +301,7 @@ def export_above_average_json(spark: SparkSession, data_dir: str, path: str = No
 
 def export_time_hierarchy_csv(spark: SparkSession, data_dir: str, path: str = None) -> DataFrame:
     """Write the supplier time-hierarchy report as CSV in report order; returns the rows read back."""
-    report = time_hierarchy(star_frame(spark, data_dir))
+    report = time_hierarchy(star_frame(spark, data_dir), rows_bound=_line_count(spark, data_dir))
     path = path or f"{output_root(spark)}/exports/supplier_time_hierarchy/run={new_run_id()}"
     sinks.export_csv(report, path, TIME_HIERARCHY_ORDER)
     return sinks.read_csv(spark, path, TIME_HIERARCHY_SCHEMA)

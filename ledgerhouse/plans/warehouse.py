@@ -162,12 +162,14 @@ def run_monthly_reports(spark: SparkSession, data_dir: str, root: str = None) ->
     run_id = new_run_id()
     paths = write_warehouse(spark, ledger_frame(spark, data_dir), root, run_id)
     s = read_star(spark, paths)
+    # The stored fact's row count comes from its Parquet footers.
+    fact_rows = s.fact.count()
     outputs = {
         "top_suppliers_overall": reports.top_suppliers(s),
         "top_suppliers_monthly": reports.top_suppliers_by_month(s),
         "expense_types_above_average": reports.types_above_average(s),
         "expense_area_rank_movement": reports.area_rank_movement(s),
-        "supplier_time_hierarchy": reports.time_hierarchy(s),
+        "supplier_time_hierarchy": reports.time_hierarchy(s, rows_bound=fact_rows),
     }
     written = []
     for name, df in outputs.items():
@@ -177,7 +179,7 @@ def run_monthly_reports(spark: SparkSession, data_dir: str, root: str = None) ->
     sinks.export_json_document(reports.json_document(reports.types_above_average(s)), json_path)
     written.append(("expense_types_above_average_json", json_path, 1))
     csv_path = f"{root}/exports/supplier_time_hierarchy/run={run_id}"
-    sinks.export_csv(reports.time_hierarchy(s), csv_path, reports.TIME_HIERARCHY_ORDER)
+    sinks.export_csv(reports.time_hierarchy(s, rows_bound=fact_rows), csv_path, reports.TIME_HIERARCHY_ORDER)
     written.append(("supplier_time_hierarchy_csv", csv_path, spark.read.options(**sinks.CSV_READ_OPTIONS).csv(csv_path).count()))
     return spark.createDataFrame(written, "output string, path string, rows bigint")
 
