@@ -125,3 +125,24 @@ def test_csv_export_round_trip_keeps_text(spark, scratch):
     text = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
     assert "year,month_name,supplier_name,monthly_spend,cumulative_spend,supplier_rank" in text
     assert '"A, ""quoted"" name"' in text and ",1.50," in text
+
+
+def test_run_monthly_reports_writes_every_output(spark, scratch):
+    d = data_dir("sf0.001")
+    root = _fresh(scratch, "reports")
+    written = {r.output: (r.path, r.rows) for r in warehouse.run_monthly_reports(spark, d, root=root).collect()}
+    assert set(written) == {
+        "top_suppliers_overall",
+        "top_suppliers_monthly",
+        "expense_types_above_average",
+        "expense_area_rank_movement",
+        "supplier_time_hierarchy",
+        "expense_types_above_average_json",
+        "supplier_time_hierarchy_csv",
+    }
+    from ledgerhouse.plans import reports
+
+    assert written["top_suppliers_monthly"][1] == reports.top_suppliers_monthly(spark, d).count()
+    assert written["supplier_time_hierarchy"][1] == written["supplier_time_hierarchy_csv"][1]
+    doc = spark.read.text(written["expense_types_above_average_json"][0]).first()[0]
+    assert doc.startswith('{"ExpenseTypesAboveAverage":[')
