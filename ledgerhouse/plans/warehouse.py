@@ -38,7 +38,9 @@ def dim_expense_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_expense_area(ledger_frame(spark, data_dir))
 
 
-def write_warehouse(spark: SparkSession, clean: DataFrame, root: str, run_id: str, extra: dict = None) -> dict:
+def write_warehouse(
+    spark: SparkSession, clean: DataFrame, root: str, run_id: str, extra: dict = None, commit: bool = True
+) -> dict:
     """Write the clean ledger, four dimensions and the fact (by payment month).
 
     The clean ledger is written first and everything else reads it back, so
@@ -70,7 +72,8 @@ def write_warehouse(spark: SparkSession, clean: DataFrame, root: str, run_id: st
     collisions = [r["t"] for r in repeated.select("t").distinct().collect()]
     if collisions:
         raise RuntimeError(f"{collisions}: two members share a surrogate key; refusing to publish run {run_id}")
-    sinks.commit_snapshots(spark, root, run_id, paths)
+    if commit:
+        sinks.commit_snapshots(spark, root, run_id, paths)
     return paths
 
 
@@ -116,6 +119,8 @@ def build_warehouse(
     the default reports it and carries on without its names.  ``mask``
     picks the withheld-name pass ('final' or 'trimmed').
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     root = root or output_root(spark)
     run_id = new_run_id()
     classified = denylist.classify_docs(tables.denylist_docs(spark, data_dir))
@@ -123,11 +128,14 @@ def build_warehouse(
     q_path = sinks.write_snapshot(quarantine, root, "denylist_quarantine", run_id)
     if on_bad_xml == "raise" and spark.read.parquet(q_path).limit(1).count():
         raise ValueError(f"unusable denylist documents, see {q_path}")
-    counts = excluded_counts_frame(spark, data_dir)
-    c_path = sinks.write_snapshot(counts, root, "exclusion_counts", run_id)
-    paths = write_warehouse(
-        spark, ledger_frame(spark, data_dir, mask=mask), root, run_id, {"denylist_quarantine": q_path, "exclusion_counts": c_path}
-    )
+    # The per-pass removal counts and the warehouse tables are independent
+    # jobs; they run side by side and the run is committed once both are done.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        counts = pool.submit(sinks.write_snapshot, excluded_counts_frame(spark, data_dir), root, "exclusion_counts", run_id)
+        paths = write_warehouse(spark, ledger_frame(spark, data_dir, mask=mask), root, run_id, commit=False)
+        paths["exclusion_counts"] = counts.result()
+    paths["denylist_quarantine"] = q_path
+    sinks.commit_snapshots(spark, root, run_id, paths)
     return joined_star(read_star(spark, paths))
 
 
