@@ -115,3 +115,19 @@ def test_supplier_clusters_match_union_find(spark):
             expected[m] = (min(members), len(members))
     got = {r.supplier: (r.cluster, r.cluster_size) for r in analysis.supplier_name_clusters(spark, d).collect()}
     assert got == expected
+
+
+def test_spend_rollup_children_add_up(spark):
+    from ledgerhouse.plans import dashboard
+
+    rows = dashboard.spend_time_rollup(spark, data_dir("sf0.001")).collect()
+    by = {(r.grain, r.year, r.quarter, r.month): r for r in rows}
+    for (grain, year, quarter, month), r in by.items():
+        if grain == "year":
+            kids = [v for (g, y, q, m), v in by.items() if g == "quarter" and y == year]
+        elif grain == "quarter":
+            kids = [v for (g, y, q, m), v in by.items() if g == "month" and y == year and q == quarter]
+        else:
+            continue
+        assert sum(k.payments for k in kids) == r.payments
+        assert sum((k.spend for k in kids if k.spend is not None), start=0) == (r.spend or 0)
