@@ -1,35 +1,65 @@
-"""Connected components of a bipartite node-group graph.
+"""Connected components by alternating large-star and small-star steps.
 
-Nodes are linked when they share a group.  Components are found by min-label
-propagation: every group takes the smallest label of its nodes, every node
-the smallest label of its groups, until nothing changes.  Each round is two
-hash-partitioned aggregations over the edge list; labels are checkpointed
-every round so the lineage stays short.
+Every step rewires links towards the smallest node that both ends can see,
+so that a chain of n links needs a number of rounds that grows with the
+logarithm of n.  A round is a few hash-partitioned aggregations and joins over the
+link list, which never grows; hot nodes are joined, not collected, and each
+round's links are stored, so lineage stays short.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.config import checkpoint_dir
+from ledgerhouse.sources.scratch import stored
 
 
-def connected_components(edges: DataFrame, node: str = "node", group: str = "group", max_rounds: int = 100) -> DataFrame:
-    """(node, component) where component is the smallest node of its component.
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node among its neighbours and itself."""
+    both = links.union(links.select("b", "a"))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
-    ``edges`` holds distinct (node, group) pairs; every node needs at least
-    one edge (give a node its own group to keep it alone).
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    moved = links.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def _summary(links: DataFrame):
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def components_of_links(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) for every linked node that is not the smallest of its component.
+
+    ``component`` is the smallest node reachable.  Links may repeat, run in
+    either direction or join a node to itself; links with a NULL end are
+    ignored.  Nodes missing from the result are their own component.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    e = edges.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().checkpoint()
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
-        group_min = e.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        new = e.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+    ends = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"), F.col(a).isNotNull() & F.col(b).isNotNull())
+    current = stored(ends.toDF("a", "b", "whole").where("whole AND a <> b").select("a", "b").distinct())
+    before = _summary(current)
+    while before[0]:
+        current = stored(_small_star(_large_star(current)))
+        after = _summary(current)
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+        before = after
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def connected_components(edges: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
+    """(node, component) of nodes that are linked when they share a group.
+
+    ``component`` is the smallest node of the component.  Every node needs at
+    least one edge (give a node its own group to keep it alone).
+    """
+    e = stored(edges.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct())
+    hubs = e.groupBy("g").agg(F.min("n").alias("hub"))
+    found = components_of_links(e.join(hubs, "g"), "n", "hub")
+    nodes = e.select(F.col("n").alias("node")).distinct()
+    return nodes.join(found, "node", "left").select(
+        F.col("node").alias(node), F.coalesce("component", "node").alias("component")
+    )
