@@ -125,7 +125,8 @@ def candidate_groups(signed: DataFrame, block: int = GROUP_BLOCK) -> DataFrame:
 def verified_links(texts: DataFrame, groups: DataFrame) -> DataFrame:
     """(doc_id, root) links between documents whose whole shingle sets reach the threshold."""
     def compared(members):
-        return stored(texts.join(members, "doc_id").groupBy("hub", "block").applyInPandas(_verified, _LINKS))
+        # The members grow with the documents, so they are never broadcast.
+        return stored(texts.join(members.hint("merge"), "doc_id").groupBy("hub", "block").applyInPandas(_verified, _LINKS))
 
     groups = stored(groups.withColumn("visits", F.lit(False)))
     first = compared(groups)
