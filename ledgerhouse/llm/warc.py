@@ -71,7 +71,7 @@ class _Archive:
         self.row = {"shard": shard, "part": part, "temporary": f"{root}/_temporary/{uuid.uuid4().hex}", "name": f"{root}/pages-{shard:012d}-{part:05d}.warc.gz"}
         system, path = _opened(self.row["temporary"])
         system.create_dir(path.rpartition("/")[0], recursive=True)
-        self.out, self.digest, self.records, self.bytes = system.open_output_stream(path), hashlib.sha256(), 0, 0
+        self.out, self.digest, self.records, self.bytes = system.open_output_stream(path, compression=None), hashlib.sha256(), 0, 0
 
     def add(self, member):
         self.out.write(member)
@@ -196,7 +196,7 @@ def _read(with_html):
         for batch in batches:
             for name in batch.column("name").to_pylist():
                 system, path = _opened(name)
-                with system.open_input_stream(path) as stream:
+                with system.open_input_stream(path, compression=None) as stream:
                     rows = []
                     for data in _records(stream):
                         rows.append(row(data))
