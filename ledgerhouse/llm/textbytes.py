@@ -14,8 +14,10 @@ SHINGLE_WORDS = 5
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: What words are made of: anything but white space, or only letters, digits and bytes beyond ASCII.
+NOT_SPACE = np.ones(256, bool)
+NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
+LETTERS = np.array([chr(i).isalnum() if i < 128 else True for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -63,9 +65,9 @@ def text_slices(batches, column="text", limit=BLOCK):
             i = j
 
 
-def words(data, offsets):
+def words(data, offsets, made_of=NOT_SPACE):
     """(lower-cased bytes, word starts, word ends, words before each text)."""
-    ink = ~_SPACE[data]
+    ink = made_of[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     first, last = ink.copy(), ink.copy()
@@ -109,8 +111,3 @@ def shingle_sets(data, offsets, size=SHINGLE_WORDS):
     lower, starts, ends, first = words(data, offsets)
     hashed = span_hashes(lower, starts, ends)
     return [np.unique(shingles(hashed[a:b], size)) for a, b in zip(first[:-1], first[1:])]
-
-
-def record_batch(schema, **columns):
-    """An Arrow batch with the columns of a (name, Arrow type) schema."""
-    return pa.record_batch([pa.array(columns[n], t) for n, t in schema.items()], names=list(schema))
