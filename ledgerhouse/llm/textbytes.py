@@ -93,6 +93,23 @@ def span_hashes(data, starts, ends):
     return out
 
 
+def window_hashes(data, size):
+    """Hashes of every ``size`` neighbouring bytes."""
+    out = np.empty(max(len(data) - size + 1, 0), np.uint64)
+    for i in range(0, len(out), BLOCK):
+        piece = data[i : i + BLOCK + size - 1]
+        out[i : i + BLOCK] = any_span_hashes(piece, slice(0, len(piece) - size + 1), slice(size, len(piece) + 1))
+    return out
+
+
+def any_span_hashes(data, starts, ends):
+    """Hashes of spans that may overlap; takes arrays as long as ``data``."""
+    up, down = powers(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * up[:-1], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
 def shingles(word_hashes, size=SHINGLE_WORDS):
     """Hashes of each run of ``size`` words of one text, in text order; of the whole text if it is shorter."""
     n = len(word_hashes)
