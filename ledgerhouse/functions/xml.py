@@ -3,11 +3,11 @@
 Denylists arrive as XML text written by hand: bare ampersands, typographic
 dashes, curly quotes used as attribute delimiters and apostrophes break a
 strict parser.  ``repair_xml`` fixes those in one JVM-side expression.
-``xml_problem`` then tells which documents are still unusable; it wraps the
-standard library's expat parser (a conforming XML 1.0 parser) in a
-vectorised pandas UDF, because Spark's XML reader accepts some documents
-that are not well-formed (trailing content after the root) and does not
-check the root element's name.
+``read_denylist`` then tells which documents are still unusable and takes the
+entries from the others; it wraps the standard library's expat parser (a conforming XML 1.0
+parser) in a vectorised pandas UDF, because Spark's XML reader accepts some
+documents that are not well-formed (trailing content after the root) and
+element and attribute names in any case.
 """
 
 from pyspark.sql import Column
@@ -25,11 +25,11 @@ _PLAIN = '--""'
 ROOT_ELEMENT = "Suppliers"
 ENTRY_ELEMENT = "Supplier"
 
-# The shape of a denylist document as read by Spark's XML parser: entries are
-# the root's Supplier children; attributes carry a leading underscore.
-DENYLIST_XML_SCHEMA = (
-    "Supplier array<struct<_SupplierName:string,_Entity:string,_ExpenseArea:string>>"
-)
+ENTRY_ATTRIBUTES = ["SupplierName", "Entity", "ExpenseArea"]
+
+# What reading a document gives: why it is unusable (NULL if it is not), and
+# the values of each entry's attributes, in the order above.
+DOCUMENT_TYPE = "reason string, entries array<array<string>>"
 
 
 def repair_xml(c) -> Column:
@@ -39,47 +39,48 @@ def repair_xml(c) -> Column:
     return F.replace(s, F.lit("'"), F.lit("&apos;"))
 
 
-def _problem_udf(root_name: str):
-    """A pandas UDF naming the problem of each document.
+def _reader(root_name: str, entry_name: str, attributes):
+    """A pandas UDF that reads documents.
 
     Built inside a function so that the worker receives it by value and
     needs nothing but the standard library.
     """
 
-    def problems(texts):
+    def read(texts):
+        import pandas as pd
         from xml.parsers import expat
 
-        def problem(text):
+        def document(text):
             if text is None:
-                return "null"
+                return "null", None
             parser = expat.ParserCreate(encoding="UTF-8")
-            roots = []
+            around, roots, entries = [], [], []
 
             def start(name, attrs):
-                if not roots:
+                if not around:
                     roots.append(name)
+                elif len(around) == 1 and name == entry_name:
+                    entries.append([attrs.get(a) for a in attributes])
+                around.append(name)
 
             parser.StartElementHandler = start
+            parser.EndElementHandler = lambda name: around.pop()
             try:
                 parser.Parse(str(text).encode("utf-8"), True)
             except expat.ExpatError:
-                return "malformed"
-            return None if roots and roots[0] == root_name else "wrong_root"
-
-        return texts.map(problem)
+                return "malformed", None
+            return (None, entries) if roots[0] == root_name else ("wrong_root", None)
 
-    return pandas_udf(problems, "string")
+        return pd.DataFrame([document(t) for t in texts], columns=["reason", "entries"], dtype=object)
 
+    return pandas_udf(read, DOCUMENT_TYPE)
 
-def xml_problem(c) -> Column:
-    """'null', 'malformed' or 'wrong_root' for an unusable document, else NULL."""
-    return _problem_udf(ROOT_ELEMENT)(_col(c))
 
+def read_denylist(c) -> Column:
+    """A repaired document as (reason, entries).
 
-def parse_denylist(c) -> Column:
-    """Parse a repaired, valid document into its array of Supplier entries."""
-    return F.from_xml(
-        _col(c),
-        DENYLIST_XML_SCHEMA,
-        {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"},
-    )
+    ``reason`` is 'null', 'malformed' or 'wrong_root' for an unusable
+    document, else NULL.  Entries are the root's ``Supplier`` children;
+    element and attribute names count exactly as written.
+    """
+    return _reader(ROOT_ELEMENT, ENTRY_ELEMENT, ENTRY_ATTRIBUTES)(_col(c))

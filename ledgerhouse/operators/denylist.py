@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.keys import squashed_key, trimmed_key
-from ledgerhouse.functions.xml import parse_denylist, repair_xml, xml_problem
+from ledgerhouse.functions.xml import read_denylist, repair_xml
 
 
 def repair_docs(docs: DataFrame) -> DataFrame:
@@ -13,10 +13,10 @@ def repair_docs(docs: DataFrame) -> DataFrame:
 
 
 def classify_docs(docs: DataFrame) -> DataFrame:
-    """Every document with its repaired text and ``reason``: NULL when usable,
+    """Every document with its repaired text, ``entries`` and ``reason``: NULL when usable,
     else 'null', 'malformed' or 'wrong_root'."""
     repaired = docs.select("doc_id", "list_name", repair_xml("xml_text").alias("repaired_text"))
-    return repaired.withColumn("reason", xml_problem("repaired_text"))
+    return repaired.withColumn("doc", read_denylist("repaired_text")).select("*", "doc.reason", "doc.entries").drop("doc")
 
 
 def invalid_docs(docs: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def invalid_docs(docs: DataFrame) -> DataFrame:
 
 
 def valid_docs(docs: DataFrame) -> DataFrame:
-    return classify_docs(docs).where(F.col("reason").isNull()).select("doc_id", "list_name", "repaired_text")
+    return classify_docs(docs).where(F.col("reason").isNull()).select("doc_id", "list_name", "repaired_text", "entries")
 
 
 def denylist_names(docs: DataFrame) -> DataFrame:
@@ -35,13 +35,12 @@ def denylist_names(docs: DataFrame) -> DataFrame:
     and spaces).  Entity and ExpenseArea are carried along but never limit
     where a name applies.
     """
-    parsed = valid_docs(docs).select("doc_id", parse_denylist("repaired_text").alias("doc"))
-    entries = parsed.select("doc_id", F.explode("doc.Supplier").alias("e"))
+    entries = valid_docs(docs).select("doc_id", F.explode("entries").alias("e"))
     return entries.select(
         "doc_id",
-        F.col("e._SupplierName").alias("supplier_name"),
-        F.col("e._Entity").alias("entity"),
-        F.col("e._ExpenseArea").alias("expense_area"),
+        F.col("e")[0].alias("supplier_name"),
+        F.col("e")[1].alias("entity"),
+        F.col("e")[2].alias("expense_area"),
     )
 
 

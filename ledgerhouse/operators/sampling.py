@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.sources.scratch import stored
+
 
 def stratified_sample(df: DataFrame, stratum_col: str, fraction: float, seed: int) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; a stratum
-    whose draw came out empty keeps its row with the smallest draw.
+    """Each row kept with probability ``fraction``; a stratum whose draw came
+    out empty keeps its row with the smallest draw.
 
-    The draw is ``rand(seed)``, repeatable for the same input files.  The
-    per-stratum summary (rows drawn, smallest draw) is a partial aggregate,
+    A row's draw is a hash of the seed and its own values, so a seed gives the same
+    sample however the rows were joined or dealt over tasks; equal rows share
+    a draw.  The per-stratum summary (rows drawn, smallest draw) is a partial aggregate,
     one row per stratum, so no stratum is gathered into one task however
     large it is.
     """
-    drawn = df.withColumn("_u", F.rand(seed))
-    summary = drawn.groupBy(stratum_col).agg(
-        F.count_if(F.col("_u") < fraction).alias("_kept"), F.min("_u").alias("_min_u")
+    whole = F.xxhash64(F.lit(seed), F.to_json(F.struct(*df.columns)))
+    drawn = stored(df.withColumn("_u", (F.shiftrightunsigned(whole, 11) / F.lit(2.0**53))))
+    summary = drawn.groupBy(F.col(stratum_col).alias("_stratum")).agg(
+        F.count_if(F.col("_u") < fraction).alias("_kept"), F.min("_u").alias("_least")
     )
-    joined = drawn.join(summary, drawn[stratum_col].eqNullSafe(summary[stratum_col]), "inner").drop(summary[stratum_col])
-    keep = (F.col("_u") < fraction) | ((F.col("_kept") == 0) & (F.col("_u") == F.col("_min_u")))
-    return joined.where(keep).drop("_u", "_kept", "_min_u")
+    joined = drawn.join(summary, F.col(stratum_col).eqNullSafe(F.col("_stratum")))
+    keep = (F.col("_u") < fraction) | ((F.col("_kept") == 0) & (F.col("_u") == F.col("_least")))
+    return joined.where(keep).select(*df.columns)

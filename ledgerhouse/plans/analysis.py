@@ -10,6 +10,7 @@ from ledgerhouse.operators.star import member_labels
 from ledgerhouse.plans.ledger import ledger_frame
 from ledgerhouse.schemas import CLEAN_LEDGER_COLUMNS
 from ledgerhouse.sources import tables
+from ledgerhouse.sources.scratch import stored
 
 
 def approx_distinct_suppliers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +46,9 @@ def approx_top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample_by_area(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 20150701) -> DataFrame:
     """About one ledger line in a hundred per expense area (NULL area is a stratum), at least one each.
 
-    The draw is repeatable for a seed: lines are read in file order.
+    The draw is repeatable for a seed.
     """
-    ledger = ledger_frame(spark, data_dir, rebalance=False)
+    ledger = stored(ledger_frame(spark, data_dir))
     labels = member_labels(ledger, "clean_expense_area", "stratum")
     keyed = ledger.withColumn("_tk", text_key("clean_expense_area"))
     with_stratum = keyed.join(labels, "_tk", "left").drop("_tk")

@@ -8,11 +8,11 @@ supplier costs one partial row per task, not a skewed partition.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.keys import text_key
+from ledgerhouse.functions.keys import label, text_key
 from ledgerhouse.functions.parsing import WITHHELD_TOKEN
 from ledgerhouse.operators.sizing import with_one_row
-from ledgerhouse.operators.star import member_labels
 from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, ledger_frame
+from ledgerhouse.sources.scratch import stored
 
 MONEY_SUM = "decimal(38,2)"
 
@@ -34,14 +34,25 @@ def _year_month(df: DataFrame) -> DataFrame:
     return ym.withColumns({"year": (F.col("_ym") / 100).cast("int"), "month": (F.col("_ym") % 100).cast("int")}).drop("_ym")
 
 
-def _keyed(df: DataFrame, source_col: str) -> DataFrame:
-    """Rows with a non-NULL ``source_col`` and its text key as ``_tk``."""
-    return df.where(F.col(source_col).isNotNull()).withColumn("_tk", text_key(source_col))
+def _by_member(ledger: DataFrame, source_col: str, label_col: str, keys=(), **measures) -> DataFrame:
+    """Measures per dimension member (and ``keys``), with the member's label.
+
+    A member is a text key; its label is the smallest spelling over all lines.
+    Lines are added up by spelling first, so one pass over them gives both the
+    measures and the labels.  Each measure is a pair: the aggregate over lines,
+    and how such aggregates combine.
+    """
+    spelled = ledger.where(F.col(source_col).isNotNull()).groupBy(
+        *keys, text_key(source_col).alias("_tk"), label(source_col).alias("_spelling")
+    )
+    totals = spelled.agg(*[lines.alias(name) for name, (lines, _) in measures.items()])
+    labelled = totals.withColumn(label_col, F.min("_spelling").over(Window.partitionBy("_tk")))
+    combined = labelled.groupBy(*keys, "_tk", label_col).agg(*[combine(name).alias(name) for name, (_, combine) in measures.items()])
+    return combined.drop("_tk")
 
 
-def _named(agg: DataFrame, ledger: DataFrame, source_col: str, label_col: str) -> DataFrame:
-    """Attach dimension labels to an aggregate keyed by ``_tk``."""
-    return agg.join(member_labels(ledger, source_col, label_col), "_tk").drop("_tk")
+def _total(name):
+    return F.sum(name).cast(MONEY_SUM)
 
 
 def overview(ledger: DataFrame) -> DataFrame:
@@ -68,14 +79,13 @@ def monthly_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breakdown(ledger: DataFrame, source_col: str, label_col: str) -> DataFrame:
     """Spend, payments and share of the column's total spend per dimension member."""
-    keyed = _keyed(ledger, source_col)
-    per = keyed.groupBy("_tk").agg(_spend().alias("spend"), _rows().alias("payments"))
+    # One row per member, stored because the total is taken from it and joined back.
+    per = stored(_by_member(ledger, source_col, label_col, spend=(_spend(), _total), payments=(_rows(), F.sum)))
     # The total over all members is the sum of the members' spends.
     total = per.agg(F.sum("spend").cast(MONEY_SUM).alias("_total"))
     t = F.col("_total")
     share = F.when((t != 0) & F.col("spend").isNotNull(), F.col("spend").cast("double") / t.cast("double"))
-    named = _named(with_one_row(per, total), ledger, source_col, label_col)
-    return named.select(label_col, "spend", "payments", share.alias("share"))
+    return with_one_row(per, total).select(label_col, "spend", "payments", share.alias("share"))
 
 
 def expense_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +108,12 @@ def entity_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_months(ledger: DataFrame) -> DataFrame:
     """Spend and payments per (year, month, supplier label) over dated lines."""
-    per = _keyed(_year_month(ledger), "clean_supplier").groupBy("year", "month", "_tk").agg(
-        _spend().alias("monthly_spend"), _rows().alias("payments")
+    dated = ledger.withColumn("_ym", F.date_format("clean_date", "yyyyMM").cast("int"))
+    per = _by_member(dated, "clean_supplier", "supplier_name", ["_ym"], monthly_spend=(_spend(), _total), payments=(_rows(), F.sum))
+    year, month = (F.col("_ym") / 100).cast("int"), (F.col("_ym") % 100).cast("int")
+    return per.where("_ym IS NOT NULL").select(
+        year.alias("year"), month.alias("month"), "supplier_name", "monthly_spend", "payments"
     )
-    named = _named(per, ledger, "clean_supplier", "supplier_name")
-    return named.select("year", "month", "supplier_name", "monthly_spend", "payments")
 
 
 def monthly_spend_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,28 +142,38 @@ def credit_notes_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers with refunds or credit notes: their count and total, and net spend."""
     ledger = ledger_frame(spark, data_dir)
     neg = F.col("clean_amount") < 0
-    per = _keyed(ledger, "clean_supplier").groupBy("_tk").agg(
-        F.count_if(neg).alias("credit_notes"),
-        F.sum(F.when(neg, F.col("clean_amount"))).cast(MONEY_SUM).alias("credit_total"),
-        _spend().alias("net_spend"),
+    per = _by_member(
+        ledger,
+        "clean_supplier",
+        "supplier_name",
+        credit_notes=(F.count_if(neg), F.sum),
+        credit_total=(F.sum(F.when(neg, F.col("clean_amount"))).cast(MONEY_SUM), _total),
+        net_spend=(_spend(), _total),
     )
-    named = _named(per.where(F.col("credit_notes") > 0), ledger, "clean_supplier", "supplier_name")
-    return named.select("supplier_name", "credit_notes", "credit_total", "net_spend")
+    return per.where(F.col("credit_notes") > 0).select("supplier_name", "credit_notes", "credit_total", "net_spend")
 
 
 def supplier_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per supplier: first and last payment date, active months, payments and total spend."""
-    ledger = ledger_frame(spark, data_dir)
-    d = F.col("clean_date")
-    per = _keyed(ledger, "clean_supplier").groupBy("_tk").agg(
-        F.min(d).alias("first_payment"),
-        F.max(d).alias("last_payment"),
-        F.count_distinct(F.when(d.isNotNull(), F.year(d) * 100 + F.month(d))).alias("active_months"),
-        _rows().alias("payments"),
-        _spend().alias("total_spend"),
+    ledger = ledger_frame(spark, data_dir).withColumn("_month", F.trunc("clean_date", "month"))
+    months = _by_member(
+        ledger,
+        "clean_supplier",
+        "supplier_name",
+        ["_month"],
+        first_payment=(F.min("clean_date"), F.min),
+        last_payment=(F.max("clean_date"), F.max),
+        payments=(_rows(), F.sum),
+        total_spend=(_spend(), _total),
     )
-    named = _named(per, ledger, "clean_supplier", "supplier_name")
-    return named.select("supplier_name", "first_payment", "last_payment", "active_months", "payments", "total_spend")
+    # Labels are unique, so they stand for their members from here on.
+    return months.groupBy("supplier_name").agg(
+        F.min("first_payment").alias("first_payment"),
+        F.max("last_payment").alias("last_payment"),
+        F.count("_month").alias("active_months"),
+        F.sum("payments").alias("payments"),
+        _total("total_spend").alias("total_spend"),
+    ).select("supplier_name", "first_payment", "last_payment", "active_months", "payments", "total_spend")
 
 
 def withheld_spend_by_month(spark: SparkSession, data_dir: str, token: str = WITHHELD_TOKEN) -> DataFrame:

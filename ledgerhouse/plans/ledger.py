@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.config import new_run_id, output_root
+from ledgerhouse.functions.keys import label
 from ledgerhouse.functions.parsing import WITHHELD_TOKEN
 from ledgerhouse.operators import cleaning, denylist
 from ledgerhouse.operators.star import Star, build_star
-from ledgerhouse.schemas import PAYMENT_ROW_COLUMNS
+from ledgerhouse.schemas import CLEAN_LEDGER_COLUMNS, PAYMENT_ROW_COLUMNS
 from ledgerhouse.sources import sinks, tables
+from ledgerhouse.sources.scratch import stored
 
 # The payment-row columns the clean ledger needs; the scan reads only these.
 LEDGER_INPUT_COLUMNS = [
@@ -24,27 +26,6 @@ LEDGER_INPUT_COLUMNS = [
 ]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Rebalance a scan that has too few splits to use the cluster.
-
-    A landing of thousands of files already has more splits than cores, and
-    is returned unchanged.  A handful of large row groups would leave most
-    cores idle through the cleaning (regular expressions and date parsing
-    per line), so such a scan is hash-partitioned over the session's
-    parallelism first; the hash of file, transaction and amount spreads the
-    lines evenly and keeps the placement deterministic for retries.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if splits * 2 > target:
-        return df
-    return df.repartition(target, F.xxhash64("source_file", "transaction_number", "amount"))
-
-
 def denylist_inputs(spark: SparkSession, data_dir: str):
     """(names from the valid XML documents, inline blocked names)."""
     names = denylist.denylist_names(tables.denylist_docs(spark, data_dir))
@@ -53,17 +34,14 @@ def denylist_inputs(spark: SparkSession, data_dir: str):
 
 
 def ledger_frame(
-    spark: SparkSession, data_dir: str, token: str = WITHHELD_TOKEN, extra=(), mask: str = "final", rebalance: bool = True
+    spark: SparkSession, data_dir: str, token: str = WITHHELD_TOKEN, extra=(), mask: str = "final"
 ) -> DataFrame:
     """The clean ledger as a lazy plan over the landed tables.
 
     ``extra`` names raw payment columns to carry along (such as description);
     ``mask`` picks the withheld-name pass (see ``cleaning.clean_columns``).
-    ``rebalance=False`` keeps the lines in file order (see ``spread``), for
-    jobs whose result depends on that order, such as a seeded sample.
     """
     rows = tables.payment_rows(spark, data_dir, LEDGER_INPUT_COLUMNS + list(extra))
-    rows = spread(rows) if rebalance else rows
     names, blocked = denylist_inputs(spark, data_dir)
     return cleaning.clean_ledger(rows, names, blocked, token, list(extra), mask)
 
@@ -80,6 +58,19 @@ def star_frame(spark: SparkSession, data_dir: str) -> Star:
     return build_star(ledger_frame(spark, data_dir))
 
 
+def spend_star(spark: SparkSession, data_dir: str, source_col: str, by_day: bool = False) -> Star:
+    """The star schema over spend already added up by month (or day) and spelling of ``source_col``.
+
+    Sums of spend come out as from the payment lines, but those are scanned
+    once, and fact and labels are both read from the small stored totals.
+    """
+    date = F.col("clean_date") if by_day else F.trunc("clean_date", "month")
+    lines = ledger_frame(spark, data_dir).select(date.alias("clean_date"), label(source_col).alias(source_col), "clean_amount")
+    totals = stored(lines.groupBy("clean_date", source_col).agg(F.sum("clean_amount").alias("clean_amount")))
+    rest = [c for c in CLEAN_LEDGER_COLUMNS if c not in totals.columns]
+    return build_star(totals.select("*", *[F.lit(None).cast("string").alias(c) for c in rest]))
+
+
 def clean_ledger(spark: SparkSession, data_dir: str, token: str = WITHHELD_TOKEN) -> DataFrame:
     """Build the clean ledger and write it as a table; returns the written rows.
 

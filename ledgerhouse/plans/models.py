@@ -12,9 +12,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.keys import text_key
+from ledgerhouse.functions.keys import label, text_key
+from ledgerhouse.operators.sizing import with_one_row
 from ledgerhouse.operators.star import member_labels
 from ledgerhouse.plans.ledger import ledger_frame
+from ledgerhouse.sources.scratch import stored
 
 # ---------------------------------------------------------------- expense type imputation
 
@@ -36,7 +38,7 @@ def _type_features(ledger: DataFrame) -> DataFrame:
             F.concat(F.lit("a:"), F.coalesce(text_key("clean_expense_area"), F.lit(""))),
             F.concat(F.lit("b:"), band, F.when(F.col("clean_amount") < 0, F.lit("-")).otherwise(F.lit("+"))),
         ),
-        F.transform(F.filter(words, lambda w: F.length(w) > 2), lambda w: F.concat(F.lit("w:"), w)),
+        F.transform(F.filter(words, lambda w: F.length(w) > 0), lambda w: F.concat(F.lit("w:"), w)),
     )
     return ledger.withColumn("tokens", tokens)
 
@@ -66,7 +68,7 @@ def expense_type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     Trained on the lines whose type is known; the prediction is the label of
     a type-dimension member, with the model's posterior probability.
     """
-    ledger = _type_features(ledger_frame(spark, data_dir, extra=["description"]))
+    ledger = stored(_type_features(ledger_frame(spark, data_dir, extra=["description"])))
     labelled = ledger.where(F.col("clean_expense_type").isNotNull()).withColumn("type_key", text_key("clean_expense_type"))
     type_keys, model = expense_type_model(labelled)
     scored = predict_types(type_keys, model, ledger.where(F.col("clean_expense_type").isNull()))
@@ -87,71 +89,86 @@ def expense_type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # A robust z-score beyond this marks an outlier (Iglewicz and Hoaglin).
 OUTLIER_Z = 3.5
-_MAD_SCALE = 0.6745
+# Distance between the quartiles of a normal distribution, in standard deviations.
+_QUARTILES_APART = 1.349
+# The least spread of amounts (as log10: about 7%) and of payments a day that counts
+# as usual, for suppliers who are always paid the same.
+_LEAST_AMOUNT_SPREAD = 0.03
+_LEAST_DAY_SPREAD = 1.0
+# Payments that make a history, and the weekend share below which a weekend payment is unusual.
+_HISTORY = 20
+_RARE_WEEKEND = 0.01
 
 
-def _robust_stats(df: DataFrame, key: str, value: str, prefix: str) -> DataFrame:
-    """Median and median absolute deviation of ``value`` per ``key``, from mergeable sketches."""
-    med = df.groupBy(key).agg(F.percentile_approx(value, 0.5, 1000).alias(f"{prefix}_median"))
-    dev = df.join(med, key).withColumn("_dev", F.abs(F.col(value) - F.col(f"{prefix}_median")))
-    mad = dev.groupBy(key).agg(F.percentile_approx("_dev", 0.5, 1000).alias(f"{prefix}_mad"))
-    return med.join(mad, key)
+def _history(df: DataFrame, key: str, value: str, prefix: str, least: float) -> DataFrame:
+    """Median and spread of ``value`` per ``key`` in one pass, from mergeable sketches."""
+    quartiles = df.groupBy(key).agg(F.percentile_approx(value, [0.25, 0.5, 0.75], 1000).alias("_q"), F.count(value).alias(f"{prefix}_n"))
+    spread = F.greatest((F.col("_q")[2] - F.col("_q")[0]) / _QUARTILES_APART, F.lit(least))
+    return quartiles.select(key, F.col("_q")[1].alias(f"{prefix}_median"), spread.alias(f"{prefix}_spread"), f"{prefix}_n")
 
 
-def _robust_z(value, median, mad):
-    return F.when(mad > 0, F.lit(_MAD_SCALE) * (value - median) / mad).otherwise(F.lit(0.0))
+def _unusual(value, prefix: str):
+    """How many spreads a value lies from its median; 0 without a value or a history."""
+    distance = (F.col(value) - F.col(f"{prefix}_median")) / F.col(f"{prefix}_spread")
+    return F.when(F.col(f"{prefix}_n") >= _HISTORY, F.coalesce(distance, F.lit(0.0))).otherwise(F.lit(0.0))
 
 
 def payment_anomaly_flags(spark: SparkSession, data_dir: str, threshold: float = OUTLIER_Z) -> DataFrame:
-    """Score each dated, priced payment against its supplier's and expense type's history.
-
-    amount_supplier_z and amount_type_z are robust z-scores of the amount
-    within the supplier and within the expense type.  timing_z scores how
-    many payments the supplier received that day against its usual day;
-    weekend payments are flagged too.  Statistics come from approximate
-    quantile sketches merged across tasks; joining them back to the lines
-    is a plain equi-join, where adaptive execution splits a supplier that
-    holds an outsized share of the lines.
+    """Score every priced payment against its supplier's and expense type's history.
+
+    Amounts are compared by size (log10 of pounds, refunds below zero).
+    amount_supplier_z and amount_type_z say how far the amount lies from what is usual for
+    the supplier and for the type; timing_z how far the number of payments the supplier
+    got that day does.  anomaly_score is the amount's distance from the supplier's
+    history, or from the type's where the supplier has none, or the timing's if that is greater.
+    ``weekend`` marks weekend payments of suppliers who are hardly ever paid at weekends.
+    A payment without a date is scored on its amount, one without a supplier on its type.
+
+    The statistics hold one row per supplier, type or day and come from single aggregations of the stored
+    lines; joining them back leaves a supplier with very many lines free to be split over tasks.
     """
-    ledger = ledger_frame(spark, data_dir).where(
-        F.col("clean_amount").isNotNull() & F.col("clean_date").isNotNull() & F.col("clean_supplier").isNotNull()
-    )
-    lines = ledger.select(
-        "source_file",
-        "transaction_number",
-        "clean_date",
-        "clean_amount",
-        text_key("clean_supplier").alias("_sk"),
-        F.coalesce(text_key("clean_expense_type"), F.lit("")).alias("_ek"),
-        F.col("clean_amount").cast("double").alias("_amt"),
-    )
-    by_supplier = _robust_stats(lines, "_sk", "_amt", "s")
-    by_type = _robust_stats(lines, "_ek", "_amt", "t")
-    daily = lines.groupBy("_sk", "clean_date").agg(F.count(F.lit(1)).cast("double").alias("_day_n"))
-    day_stats = _robust_stats(daily, "_sk", "_day_n", "d")
-    daily = daily.join(day_stats, "_sk")
-    scored = (
-        lines.join(by_supplier, "_sk")
-        .join(by_type, "_ek")
-        .join(daily, ["_sk", "clean_date"])
+    amount = F.col("clean_amount").cast("double")
+    spelling = label("clean_supplier")
+    lines = stored(
+        ledger_frame(spark, data_dir)
+        .where(F.col("clean_amount").isNotNull())
         .select(
             "source_file",
             "transaction_number",
-            "_sk",
             "clean_date",
             "clean_amount",
-            _robust_z(F.col("_amt"), F.col("s_median"), F.col("s_mad")).alias("amount_supplier_z"),
-            _robust_z(F.col("_amt"), F.col("t_median"), F.col("t_mad")).alias("amount_type_z"),
-            _robust_z(F.col("_day_n"), F.col("d_median"), F.col("d_mad")).alias("timing_z"),
-            (F.dayofweek("clean_date").isin(1, 7)).alias("weekend"),
+            spelling.alias("_spelling"),
+            text_key("clean_supplier").alias("_sk"),
+            text_key("clean_expense_type").alias("_ek"),
+            (F.signum(amount) * F.log10(1 + F.abs(amount))).alias("_size"),
         )
     )
-    score = F.greatest(F.abs("amount_supplier_z"), F.abs("amount_type_z"), F.abs("timing_z"))
-    flagged = scored.withColumn("anomaly_score", score).withColumn(
-        "is_outlier", (F.col("anomaly_score") > threshold) | F.col("weekend")
+    on_weekend = F.dayofweek("clean_date").isin(1, 7)
+    paid = lines.where(F.col("_sk").isNotNull())
+    habits = paid.groupBy("_sk").agg(
+        F.min("_spelling").alias("supplier_name"), F.count("clean_date").alias("_dated"), F.count_if(on_weekend).alias("_weekends")
     )
-    named = flagged.join(member_labels(ledger_frame(spark, data_dir), "clean_supplier", "supplier_name").withColumnRenamed("_tk", "_sk"), "_sk")
-    return named.select(
+    days = paid.where(F.col("clean_date").isNotNull()).groupBy("_sk", "clean_date").agg(F.count(F.lit(1)).cast("double").alias("_payments"))
+    suppliers = habits.join(_history(paid, "_sk", "_size", "s", _LEAST_AMOUNT_SPREAD), "_sk").join(
+        _history(days, "_sk", "_payments", "d", _LEAST_DAY_SPREAD), "_sk", "left"
+    )
+    types = _history(lines.where(F.col("_ek").isNotNull()), "_ek", "_size", "t", _LEAST_AMOUNT_SPREAD)
+    scored = (
+        lines.join(suppliers, "_sk", "left")
+        .join(types, "_ek", "left")
+        .join(days, ["_sk", "clean_date"], "left")
+        .withColumns(
+            {
+                "amount_supplier_z": _unusual("_size", "s"),
+                "amount_type_z": _unusual("_size", "t"),
+                "timing_z": _unusual("_payments", "d"),
+                "weekend": F.coalesce(on_weekend & (F.col("_dated") >= _HISTORY) & (F.col("_weekends") < _RARE_WEEKEND * F.col("_dated")), F.lit(False)),
+            }
+        )
+    )
+    by_amount = F.abs(F.when(F.col("s_n") >= _HISTORY, F.col("amount_supplier_z")).otherwise(F.col("amount_type_z")))
+    flagged = scored.withColumn("anomaly_score", F.greatest(by_amount, F.col("timing_z")))
+    return flagged.select(
         "source_file",
         "transaction_number",
         "supplier_name",
@@ -162,7 +179,7 @@ def payment_anomaly_flags(spark: SparkSession, data_dir: str, threshold: float =
         "timing_z",
         "weekend",
         "anomaly_score",
-        "is_outlier",
+        ((F.col("anomaly_score") > threshold) | F.col("weekend")).alias("is_outlier"),
     )
 
 
@@ -170,34 +187,27 @@ def payment_anomaly_flags(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def area_month_series(ledger: DataFrame) -> DataFrame:
-    """Monthly spend per expense area (text key), months without lines filled with 0.
-
-    The gap-free month range of each area comes from ``sequence`` over its
-    own first and last month; the series is small (areas times months).
-    """
+    """Monthly spend per expense area (text key), from its first month to the ledger's last, 0 where there are no lines."""
     dated = ledger.where(F.col("clean_date").isNotNull() & F.col("clean_expense_area").isNotNull())
     per = dated.groupBy(
         text_key("clean_expense_area").alias("_tk"),
         (F.year("clean_date") * 12 + F.month("clean_date") - 1).alias("t"),
     ).agg(F.coalesce(F.sum("clean_amount"), F.lit(0)).cast("double").alias("spend"))
-    span = per.groupBy("_tk").agg(F.min("t").alias("t0"), F.max("t").alias("t1"))
+    span = with_one_row(per.groupBy("_tk").agg(F.min("t").alias("t0")), per.agg(F.max("t").alias("t1")))
     grid = span.select("_tk", F.explode(F.sequence("t0", "t1")).alias("t"))
     return grid.join(per, ["_tk", "t"], "left").fillna({"spend": 0.0})
 
 
-def forecast_series(series: DataFrame, horizon: int, window: int = 12) -> DataFrame:
-    """Median of the last ``window`` months per area, held for ``horizon`` months ahead.
+def forecast_series(series: DataFrame, horizon: int) -> DataFrame:
+    """Median of each area's months, held for ``horizon`` months after the last month of all areas.
 
     Monthly spend per area is heavy-tailed (year-end spikes, single large
-    invoices), and in rolling backtests on the ledger this robust level beat
-    a linear trend with month-of-year effects, the mean, the recent mean and
-    the seasonal naive forecast.  The band is the 10th to 90th percentile of
-    the same months.  Each area contributes at most ``window`` values to its
-    percentiles.
+    invoices), and in rolling backtests on the ledger the median of the whole history beat
+    a linear trend with month-of-year effects, the mean, medians that favour recent
+    months and the seasonal naive forecast.  The band is the 10th to 90th percentile.
     """
-    last = series.groupBy("_tk").agg(F.max("t").alias("t_last"))
-    recent = series.join(last, "_tk").where(F.col("t") > F.col("t_last") - window)
-    level = recent.groupBy("_tk", "t_last").agg(
+    dated = with_one_row(series, series.agg(F.max("t").alias("t_last")))
+    level = dated.groupBy("_tk", "t_last").agg(
         F.percentile("spend", 0.5).alias("forecast"),
         F.percentile("spend", 0.1).alias("lower"),
         F.percentile("spend", 0.9).alias("upper"),
@@ -214,8 +224,8 @@ def forecast_series(series: DataFrame, horizon: int, window: int = 12) -> DataFr
 
 
 def monthly_spend_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
-    """Spend forecast per expense area for the ``horizon`` months after its last month, with a band."""
-    ledger = ledger_frame(spark, data_dir)
+    """Spend forecast per expense area for the ``horizon`` months after the ledger's last month, with a band."""
+    ledger = stored(ledger_frame(spark, data_dir).select("clean_date", "clean_expense_area", "clean_amount"))
     fc = forecast_series(area_month_series(ledger), horizon)
     named = fc.join(member_labels(ledger, "clean_expense_area", "expense_area"), "_tk")
     return named.select(

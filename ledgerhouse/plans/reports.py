@@ -17,14 +17,14 @@ from ledgerhouse.functions.keys import text_key
 from ledgerhouse.operators.ranking import (
     movement,
     previous_value,
-    rank_desc_bucketed,
+    rank_desc_in_large_groups,
     running_total,
     top_n_per_group,
 )
 from ledgerhouse.operators.sizing import with_one_row
 from ledgerhouse.operators.star import Star, month_name
-from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, star_frame
-from ledgerhouse.sources import sinks, tables
+from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, spend_star
+from ledgerhouse.sources import sinks
 
 MONEY_SUM = "decimal(38,2)"
 
@@ -38,12 +38,19 @@ def _month(mk="month_key"):
 
 
 def _dated(star: Star, key_col: str, start=None, end=None) -> DataFrame:
-    f = star.fact.where(F.col("date_key").isNotNull() & F.col(key_col).isNotNull())
-    if start is not None:
-        f = f.where(F.col("date_key") >= _date_key_of(start))
-    if end is not None:
-        f = f.where(F.col("date_key") <= _date_key_of(end))
-    return f
+    return in_period(star.fact, start, end).where(F.col("date_key").isNotNull() & F.col(key_col).isNotNull())
+
+
+def in_period(fact: DataFrame, start=None, end=None) -> DataFrame:
+    """Fact rows dated from ``start`` to ``end``, both inclusive; all rows without bounds.
+
+    The bounds are put on the month as well, which prunes a stored fact's partitions.
+    """
+    for bound, test in ((start, F.Column.__ge__), (end, F.Column.__le__)):
+        if bound is not None:
+            key = _date_key_of(bound)
+            fact = fact.where(test(F.col("month_key"), key // 100) & test(F.col("date_key"), key))
+    return fact
 
 
 def _date_key_of(d) -> int:
@@ -55,13 +62,14 @@ def _date_key_of(d) -> int:
 # ---------------------------------------------------------------- top suppliers
 
 
-def top_suppliers(star: Star, n: int = 3) -> DataFrame:
-    """The ``n`` suppliers with the largest total spend, undated lines included.
+def top_suppliers(star: Star, n: int = 3, start=None, end=None) -> DataFrame:
+    """The ``n`` suppliers with the largest total spend; undated lines count unless a period is given.
 
     Ties are broken by the supplier's text key; NULL totals come last.
     """
     totals = (
-        star.fact.where(F.col("supplier_key").isNotNull())
+        in_period(star.fact, start, end)
+        .where(F.col("supplier_key").isNotNull())
         .groupBy("supplier_key")
         .agg(F.sum("amount").cast(MONEY_SUM).alias("total_spend"))
     )
@@ -73,22 +81,22 @@ def top_suppliers(star: Star, n: int = 3) -> DataFrame:
     )
 
 
-def monthly_supplier_spend(star: Star) -> DataFrame:
+def monthly_supplier_spend(star: Star, start=None, end=None) -> DataFrame:
     """Spend per (month_key, supplier_key) over dated lines."""
     return (
-        _dated(star, "supplier_key")
+        _dated(star, "supplier_key", start, end)
         .groupBy("month_key", "supplier_key")
-        .agg(F.sum("amount").cast(MONEY_SUM).alias("monthly_spend"), F.count(F.lit(1)).alias("payments"))
+        .agg(F.sum("amount").cast(MONEY_SUM).alias("monthly_spend"))
     )
 
 
-def top_suppliers_by_month(star: Star, n: int = 3, chronological: bool = False) -> DataFrame:
+def top_suppliers_by_month(star: Star, n: int = 3, chronological: bool = False, start=None, end=None) -> DataFrame:
     """Suppliers ranked ``n`` or better by spend within each month.
 
     Ordered by year, month name alphabetically (so August precedes July) and
     rank; ``chronological=True`` orders by month number instead.
     """
-    top = top_n_per_group(monthly_supplier_spend(star).drop("payments"), ["month_key"], "monthly_spend", n)
+    top = top_n_per_group(monthly_supplier_spend(star, start, end), ["month_key"], "monthly_spend", n)
     named = top.join(star.dim_supplier, "supplier_key").select(
         _year().alias("year"),
         month_name(_month()).alias("month_name"),
@@ -163,7 +171,7 @@ def json_document(above: DataFrame, root: str = "ExpenseTypesAboveAverage") -> D
 # ---------------------------------------------------------------- expense area rank movement
 
 
-def area_rank_movement(star: Star, n: int = 10, previous: str = "last_appearance") -> DataFrame:
+def area_rank_movement(star: Star, n: int = 10, previous: str = "last_appearance", start=None, end=None) -> DataFrame:
     """Top ``n`` expense areas per month with their movement.
 
     ``previous='last_appearance'`` compares with the area's latest earlier
@@ -171,7 +179,7 @@ def area_rank_movement(star: Star, n: int = 10, previous: str = "last_appearance
     immediately before, so an area returning after a gap is 'New'.
     """
     monthly = (
-        _dated(star, "expense_area_key")
+        _dated(star, "expense_area_key", start, end)
         .groupBy("month_key", "expense_area_key")
         .agg(F.sum("amount").cast(MONEY_SUM).alias("monthly_spend"))
     )
@@ -203,20 +211,18 @@ def area_rank_movement(star: Star, n: int = 10, previous: str = "last_appearance
 # ---------------------------------------------------------------- supplier time hierarchy
 
 
-def time_hierarchy(star: Star, reset_yearly: bool = False, rows_bound: int = None) -> DataFrame:
+def time_hierarchy(star: Star, reset_yearly: bool = False, start=None, end=None) -> DataFrame:
     """Monthly and cumulative supplier spend, supplier-months ranked within each year.
 
-    The running total spans all years unless ``reset_yearly``.  A large year
-    is ranked by range buckets, so its rows are not funnelled through one
-    task (see ``rank_desc_bucketed``); ``rows_bound`` is an upper bound on
-    the fact's rows, which also bounds the supplier-months.
+    The running total spans all years unless ``reset_yearly``, and begins
+    with the period if one is given.
     """
-    monthly = monthly_supplier_spend(star).drop("payments").withColumn("year", _year())
+    monthly = monthly_supplier_spend(star, start, end).withColumn("year", _year())
     entity = ["supplier_key", "year"] if reset_yearly else ["supplier_key"]
     cumulative = monthly.withColumn(
         "cumulative_spend", running_total(entity, ["month_key"], "monthly_spend").cast(MONEY_SUM)
     )
-    ranked = rank_desc_bucketed(cumulative, "year", "cumulative_spend", "supplier_rank", rows_bound=rows_bound)
+    ranked = rank_desc_in_large_groups(cumulative, "year", "cumulative_spend", "supplier_rank")
     named = ranked.join(star.dim_supplier, "supplier_key")
     return named.select(
         "year",
@@ -241,59 +247,54 @@ TIME_HIERARCHY_SCHEMA = (
 
 def top_suppliers_overall(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The three suppliers with the largest total spend across the whole ledger."""
-    return top_suppliers(star_frame(spark, data_dir), n)
+    return top_suppliers(spend_star(spark, data_dir, "clean_supplier"), n)
 
 
 def top_suppliers_monthly(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Suppliers ranked by spend within each month, top three kept, ties included."""
-    return top_suppliers_by_month(star_frame(spark, data_dir), n)
+    return top_suppliers_by_month(spend_star(spark, data_dir, "clean_supplier"), n)
 
 
 def expense_types_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expense types whose total spend is strictly above the average type total."""
-    return types_above_average(star_frame(spark, data_dir))
+    return types_above_average(spend_star(spark, data_dir, "clean_expense_type"))
 
 
 def expense_types_above_average_period(
     spark: SparkSession, data_dir: str, start: str = "2016-02-01", end: str = "2016-03-31"
 ) -> DataFrame:
     """As ``expense_types_above_average`` over a chosen period, bounds inclusive."""
-    return types_above_average(star_frame(spark, data_dir), start, end)
+    return types_above_average(spend_star(spark, data_dir, "clean_expense_type", by_day=True), start, end)
 
 
 def expense_type_mean_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean expense type total that the above-average report compares against."""
-    return mean_of_totals(star_frame(spark, data_dir))
+    return mean_of_totals(spend_star(spark, data_dir, "clean_expense_type"))
 
 
 def expense_area_rank_movement(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Top ten expense areas per month, moved against their last top-ten month."""
-    return area_rank_movement(star_frame(spark, data_dir), n)
+    return area_rank_movement(spend_star(spark, data_dir, "clean_expense_area"), n)
 
 
 def expense_area_rank_movement_calendar(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Top ten expense areas per month, moved against the calendar month before only."""
-    return area_rank_movement(star_frame(spark, data_dir), n, previous="calendar_month")
-
-
-def _line_count(spark: SparkSession, data_dir: str) -> int:
-    """Landed payment lines, from the Parquet footers: a bound on any aggregate of them."""
-    return tables.payment_rows(spark, data_dir, ["source_file"]).count()
+    return area_rank_movement(spend_star(spark, data_dir, "clean_expense_area"), n, previous="calendar_month")
 
 
 def supplier_time_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplier monthly and cumulative spend, ranked within each year."""
-    return time_hierarchy(star_frame(spark, data_dir), rows_bound=_line_count(spark, data_dir))
+    return time_hierarchy(spend_star(spark, data_dir, "clean_supplier"))
 
 
 def supplier_time_hierarchy_yearly_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplier monthly and year-to-date spend, ranked within each year."""
-    return time_hierarchy(star_frame(spark, data_dir), reset_yearly=True, rows_bound=_line_count(spark, data_dir))
+    return time_hierarchy(spend_star(spark, data_dir, "clean_supplier"), reset_yearly=True)
 
 
 def export_above_average_json(spark: SparkSession, data_dir: str, path: str = None) -> DataFrame:
     """Write the above-average expense types as one JSON document; returns it as one row."""
-    doc = json_document(types_above_average(star_frame(spark, data_dir)))
+    doc = json_document(types_above_average(spend_star(spark, data_dir, "clean_expense_type")))
     path = path or f"{output_root(spark)}/exports/expense_types_above_average/run={new_run_id()}"
     sinks.export_json_document(doc, path)
     return spark.read.text(path).withColumnRenamed("value", "json_text")
@@ -301,7 +302,7 @@ def export_above_average_json(spark: SparkSession, data_dir: str, path: str = No
 
 def export_time_hierarchy_csv(spark: SparkSession, data_dir: str, path: str = None) -> DataFrame:
     """Write the supplier time-hierarchy report as CSV in report order; returns the rows read back."""
-    report = time_hierarchy(star_frame(spark, data_dir), rows_bound=_line_count(spark, data_dir))
+    report = time_hierarchy(spend_star(spark, data_dir, "clean_supplier"))
     path = path or f"{output_root(spark)}/exports/supplier_time_hierarchy/run={new_run_id()}"
     sinks.export_csv(report, path, TIME_HIERARCHY_ORDER)
     return sinks.read_csv(spark, path, TIME_HIERARCHY_SCHEMA)

@@ -93,6 +93,13 @@ def latest_star(spark: SparkSession, root: str = None) -> Star:
     return read_star(spark, paths)
 
 
+def stored_star(spark: SparkSession, data_dir: str, root: str = None) -> Star:
+    """The latest committed build; the warehouse is built first if there is none yet."""
+    if sinks.latest_snapshot(spark, root or output_root(spark), "fact_invoice") is None:
+        build_warehouse(spark, data_dir, root)
+    return latest_star(spark, root)
+
+
 def joined_star(s: Star) -> DataFrame:
     """Fact rows with dimension labels; a NULL key gives a NULL label."""
     return (
@@ -153,10 +160,8 @@ def fact_invoice(spark: SparkSession, data_dir: str, root: str = None) -> DataFr
 
 
 def warehouse_constraint_check(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:
-    """NULL and repeated keys and names in the dimensions of a fresh build."""
-    root = root or output_root(spark)
-    paths = write_warehouse(spark, ledger_frame(spark, data_dir), root, new_run_id())
-    s = read_star(spark, paths)
+    """NULL and repeated keys and names in the dimensions of the latest build."""
+    s = stored_star(spark, data_dir, root)
     return star.constraint_checks({t: getattr(s, t) for t, _, _ in star.DIMENSIONS})
 
 
@@ -170,14 +175,12 @@ def run_monthly_reports(spark: SparkSession, data_dir: str, root: str = None) ->
     run_id = new_run_id()
     paths = write_warehouse(spark, ledger_frame(spark, data_dir), root, run_id)
     s = read_star(spark, paths)
-    # The stored fact's row count comes from its Parquet footers.
-    fact_rows = s.fact.count()
     outputs = {
         "top_suppliers_overall": reports.top_suppliers(s),
         "top_suppliers_monthly": reports.top_suppliers_by_month(s),
         "expense_types_above_average": reports.types_above_average(s),
         "expense_area_rank_movement": reports.area_rank_movement(s),
-        "supplier_time_hierarchy": reports.time_hierarchy(s, rows_bound=fact_rows),
+        "supplier_time_hierarchy": reports.time_hierarchy(s),
     }
     written = []
     for name, df in outputs.items():
@@ -187,7 +190,7 @@ def run_monthly_reports(spark: SparkSession, data_dir: str, root: str = None) ->
     sinks.export_json_document(reports.json_document(reports.types_above_average(s)), json_path)
     written.append(("expense_types_above_average_json", json_path, 1))
     csv_path = f"{root}/exports/supplier_time_hierarchy/run={run_id}"
-    sinks.export_csv(reports.time_hierarchy(s, rows_bound=fact_rows), csv_path, reports.TIME_HIERARCHY_ORDER)
+    sinks.export_csv(reports.time_hierarchy(s), csv_path, reports.TIME_HIERARCHY_ORDER)
     written.append(("supplier_time_hierarchy_csv", csv_path, spark.read.options(**sinks.CSV_READ_OPTIONS).csv(csv_path).count()))
     return spark.createDataFrame(written, "output string, path string, rows bigint")
 

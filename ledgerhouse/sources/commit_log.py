@@ -7,12 +7,11 @@ rows that no reader sees, so running it again neither loses nor doubles
 anything, and nothing is ever deleted.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerhouse.operators.sizing import broadcast_bounded
-
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("commit_id", T.StringType()),
@@ -39,12 +38,22 @@ def commit(spark: SparkSession, table_path: str, commit_id: str, note: str = "")
     )
 
 
+def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A JSON log, empty if there is none.
+
+    Any other failure is raised: a log that cannot be read must not pass for an empty one.
+    """
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def commits(spark: SparkSession, table_path: str) -> DataFrame:
     """Logged commits of a table; empty when the table does not exist yet."""
-    try:
-        return spark.read.schema(_COMMIT_SCHEMA).json(f"{table_path}/_commits")
-    except Exception:
-        return spark.createDataFrame([], _COMMIT_SCHEMA)
+    return read_log(spark, f"{table_path}/_commits", _COMMIT_SCHEMA)
 
 
 def read_committed(spark: SparkSession, table_path: str, schema=None, log_path: str = None) -> DataFrame:
@@ -52,13 +61,12 @@ def read_committed(spark: SparkSession, table_path: str, schema=None, log_path:
 
     ``log_path`` names the commit log when several tables share one (so a
     set of tables becomes visible together); by default a table has its own.
-    The log holds one small row per load run; it is broadcast so the filter
-    costs no shuffle of the table.
+    The log gains a row per load; Spark broadcasts it while it is small.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
     data = reader.parquet(f"{table_path}/data")
     done = commits(spark, log_path or table_path).select("commit_id").distinct()
-    return data.join(broadcast_bounded(done), "commit_id", "left_semi")
+    return data.join(done, "commit_id", "left_semi")
 
 
 def exists(spark: SparkSession, table_path: str) -> bool:

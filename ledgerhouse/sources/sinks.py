@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerhouse.sources.commit_log import read_log
+
 _RUNS = "_runs"
 _RUN_SCHEMA = T.StructType(
     [
@@ -43,11 +45,7 @@ def commit_snapshots(spark: SparkSession, root: str, run_id: str, paths: dict) -
 
 def latest_snapshot(spark: SparkSession, root: str, table: str):
     """Path of the latest committed snapshot of ``table``, or None."""
-    try:
-        runs = spark.read.schema(_RUN_SCHEMA).json(f"{root}/{_RUNS}")
-    except Exception:
-        return None
-    row = runs.where(F.col("table") == table).agg(F.max_by("path", "run_id").alias("p")).first()
+    row = read_log(spark, f"{root}/{_RUNS}", _RUN_SCHEMA).where(F.col("table") == table).agg(F.max_by("path", "run_id").alias("p")).first()
     return row["p"] if row else None
 
 

@@ -131,3 +131,22 @@ def test_spend_rollup_children_add_up(spark):
             continue
         assert sum(k.payments for k in kids) == r.payments
         assert sum((k.spend for k in kids if k.spend is not None), start=0) == (r.spend or 0)
+
+
+def test_sample_does_not_depend_on_how_rows_are_joined(spark):
+    from ledgerhouse.operators.sampling import stratified_sample
+
+    rows = spark.range(5000).selectExpr("id", "id % 7 AS k", "IF(id = 3, 'rare', 'common') AS stratum")
+    names = spark.range(7).selectExpr("id AS k", "concat('n', id) AS name")
+    draws = []
+    for kind, parts in (("broadcast", 2), ("merge", 5), ("shuffle_hash", 3)):
+        joined = rows.repartition(parts).join(names.hint(kind), "k").select("id", "name", "stratum")
+        draws.append({r.id for r in stratified_sample(joined, "stratum", 0.05, 9).collect()})
+    assert draws[0] == draws[1] == draws[2] and 3 in draws[0] and 150 < len(draws[0]) < 350
+
+
+def test_a_long_chain_is_one_component(spark):
+    from ledgerhouse.operators.graph import connected_components
+
+    edges = spark.range(300).selectExpr("id AS node", "id AS group").union(spark.range(299).selectExpr("id + 1", "id"))
+    assert {r.component for r in connected_components(edges).collect()} == {0}

@@ -93,3 +93,14 @@ def test_blocked_name_keys(spark):
 def test_xml_check_runs_vectorised(spark):
     plan = denylist.classify_docs(_docs(spark)).select(F.col("reason"))._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan
+
+
+def test_names_of_elements_and_attributes_count_exactly(spark):
+    # A denylist made up for the test: near misses of the expected names, and an entry that is not the root's child.
+    xml = (
+        '<Suppliers><supplier SupplierName="LOWER"/><Supplier suppliername="ATTRIBUTE"/><Group><Supplier SupplierName="NESTED"/></Group>'
+        '<Supplier SupplierName="A &amp; B " Entity="E"/></Suppliers>'
+    )
+    docs = spark.createDataFrame([(1, "l", xml)], "doc_id long, list_name string, xml_text string")
+    got = [tuple(r) for r in denylist.denylist_names(docs).collect()]
+    assert sorted(got, key=str) == [(1, "A & B ", "E", None), (1, None, None, None)]

@@ -52,11 +52,11 @@ def test_uncommitted_rows_are_invisible(spark, scratch):
 def test_incremental_load_resumes_and_equals_full_build(spark, scratch):
     d = data_dir("sf0.001")
     root = _fresh(scratch, "incremental")
-    first = incremental.incremental_month_load(spark, d, root=root, files_per_batch=8, max_batches=2)
+    first = incremental.incremental_month_load(spark, d, root=root, max_files=16)
     assert first.count() == 16
     # A stop between writing a batch and committing it: the batch's rows exist but are not visible.
     wh = incremental.warehouse_path(spark, d, root)
-    pending = tables.feed_files(spark, d).join(first.select("file_name"), "file_name", "left_anti").orderBy("received_at").limit(3).collect()
+    pending = tables.feed_files(spark, d).join(first.select("file_name"), "file_name", "left_anti").orderBy("received_at").limit(3)
     original = commit_log.commit
 
     def stop(*args, **kwargs):
@@ -65,14 +65,11 @@ def test_incremental_load_resumes_and_equals_full_build(spark, scratch):
     commit_log.commit = stop
     try:
         with pytest.raises(RuntimeError):
-            from ledgerhouse.plans.ledger import denylist_inputs
-
-            names, blocked = denylist_inputs(spark, d)
-            incremental.load_batch(spark, d, wh, pending, names, blocked)
+            incremental.load_files(spark, d, wh, pending)
     finally:
         commit_log.commit = original
     assert incremental.load_record(spark, wh).count() == 16
-    record = incremental.incremental_month_load(spark, d, root=root, files_per_batch=8)
+    record = incremental.incremental_month_load(spark, d, root=root)
     assert record.count() == tables.feed_files(spark, d).count()
     assert record.select("file_name").distinct().count() == record.count()
     again = incremental.incremental_month_load(spark, d, root=root)
@@ -146,3 +143,62 @@ def test_run_monthly_reports_writes_every_output(spark, scratch):
     assert written["supplier_time_hierarchy"][1] == written["supplier_time_hierarchy_csv"][1]
     doc = spark.read.text(written["expense_types_above_average_json"][0]).first()[0]
     assert doc.startswith('{"ExpenseTypesAboveAverage":[')
+
+
+def _landing(spark, scratch, files, lines):
+    """Landed tables made up for the test: files with so many payment lines each, and no denylists."""
+    folder = _fresh(scratch, "landing")
+    manifest = [(f, f"2017-01-{i + 1:02d} 00:00:00") for i, f in enumerate(files)]
+    spark.createDataFrame(manifest, "file_name string, t string").selectExpr("file_name", "timestamp(t) AS received_at").write.parquet(f"{folder}/feed_files.parquet")
+    rows = [(f, "Body", "01-01-2017", "ACME", str(n)) for f, n in lines]
+    absent = [F.lit(None).cast("string").alias(c) for c in PAYMENT_ROW_COLUMNS if c not in ("source_file", "entity", "date_of_payment", "supplier", "amount")]
+    table = spark.createDataFrame(rows, "source_file string, entity string, date_of_payment string, supplier string, amount string")
+    table.select("*", *absent).write.parquet(f"{folder}/payment_rows.parquet")
+    spark.createDataFrame([], "doc_id long, list_name string, issued_at timestamp, xml_text string").write.parquet(f"{folder}/denylist_docs.parquet")
+    spark.createDataFrame([], "supplier_name string").write.parquet(f"{folder}/blocked_names.parquet")
+    return folder
+
+
+def test_an_empty_file_alone_loads_and_later_files_follow(spark, scratch):
+    d, root = _landing(spark, scratch, ["a", "b"], [("b", 5)]), _fresh(scratch, "incremental")
+    assert [(r.file_name, r.lines, r.kept) for r in incremental.incremental_month_load(spark, d, root, max_files=1).collect()] == [("a", 0, 0)]
+    record = incremental.incremental_month_load(spark, d, root).collect()
+    assert {(r.file_name, r.lines, r.kept) for r in record} == {("a", 0, 0), ("b", 1, 1)}
+
+
+def test_an_unreadable_log_is_an_error_and_no_empty_one(spark, scratch, monkeypatch):
+    from pyspark.errors import AnalysisException
+
+    def broken(*args, **kwargs):
+        raise AnalysisException("storage is down", errorClass="UNABLE_TO_INFER_SCHEMA", messageParameters={"format": "json"})
+
+    monkeypatch.setattr(type(spark.read), "json", broken)
+    with pytest.raises(AnalysisException):
+        commit_log.commits(spark, _fresh(scratch, "broken"))
+
+
+def test_overlapping_runs_load_no_file_twice(spark, scratch, monkeypatch):
+    d, root = _landing(spark, scratch, ["a"], [("a", 5)]), _fresh(scratch, "incremental")
+    whole = incremental.load_files
+
+    def overtaken(*args):
+        monkeypatch.setattr(incremental, "load_files", whole)
+        incremental.incremental_month_load(spark, d, root)
+        whole(*args)
+
+    monkeypatch.setattr(incremental, "load_files", overtaken)
+    with pytest.raises(RuntimeError, match="another run"):
+        incremental.incremental_month_load(spark, d, root)
+    assert incremental.read_table(spark, incremental.warehouse_path(spark, d, root), "fact_invoice").count() == 1
+
+
+def test_constraint_check_reports_planted_keys(spark, scratch):
+    d, root = data_dir("sf0.001"), _fresh(scratch, "constraints")
+    assert warehouse.warehouse_constraint_check(spark, d, root).where("violations <> 0").count() == 0
+    good = sinks.latest_snapshot(spark, root, "dim_supplier")
+    dim = spark.read.parquet(good)
+    bad = dim.union(dim.limit(1)).union(spark.createDataFrame([(None, "NOBODY")], dim.schema))
+    path = sinks.write_snapshot(bad, root, "dim_supplier", "zzz")
+    sinks.commit_snapshots(spark, root, "zzz", {"dim_supplier": path})
+    found = {(r.column_name, r.check_name): r.violations for r in warehouse.warehouse_constraint_check(spark, d, root).where("violations <> 0").collect()}
+    assert found == {("supplier_key", "null_key"): 1, ("supplier_key", "duplicate_key"): 1, ("supplier_name", "duplicate_key"): 1}

@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators.ranking import rank_desc, rank_desc_bucketed
+from ledgerhouse.operators.ranking import rank_desc, rank_desc_in_large_groups
 from ledgerhouse.operators.star import build_star
 from ledgerhouse.plans import reports
 from ledgerhouse.schemas import CLEAN_LEDGER_COLUMNS
@@ -174,13 +174,14 @@ def test_time_hierarchy_yearly_reset(star):
     assert got[(2015, "October", "Birch")] == (_d(370), 1)
 
 
-def test_bucketed_rank_equals_window(spark):
-    """Range-bucketed ranking gives exactly RANK() over the group, ties and NULLs included."""
+def test_rank_over_many_tasks_equals_window(spark):
+    """Exactly RANK() over the group, with many ties and NULLs, and a group of nothing else."""
     import random
 
     rnd = random.Random(3)
     rows = [(rnd.choice([2015, 2016, 2017]), rnd.choice([None] + [Decimal(rnd.randint(-50, 300)) for _ in range(40)])) for _ in range(3000)]
+    rows += [(2018, Decimal(7))] * 500 + [(2019, None)] * 20
     df = spark.createDataFrame(rows, "year int, v decimal(38,2)").withColumn("id", F.monotonically_increasing_id())
     plain = {r.id: r.r for r in df.withColumn("r", rank_desc(["year"], "v")).collect()}
-    bucketed = {r.id: r.r for r in rank_desc_bucketed(df, "year", "v", "r", buckets=7, window_rows=10).collect()}
+    bucketed = {r.id: r.r for r in rank_desc_in_large_groups(df, "year", "v", "r").collect()}
     assert plain == bucketed
