@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.keys import label, text_key
 from ledgerhouse.functions.parsing import WITHHELD_TOKEN
+from ledgerhouse.operators import cleaning
 from ledgerhouse.operators.sizing import with_one_row
-from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, ledger_frame
+from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, LEDGER_INPUT_COLUMNS, denylist_inputs, ledger_frame
+from ledgerhouse.sources import tables
 from ledgerhouse.sources.scratch import stored
 
 MONEY_SUM = "decimal(38,2)"
@@ -106,6 +108,34 @@ def entity_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def supplier_spend_by_entity_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, payments and suppliers per publishing body and expense type, partner bodies included.
+
+    Lines are added up by body, type spelling and supplier in one pass; the rest works on those sums.
+    """
+    rows = tables.payment_rows(spark, data_dir, LEDGER_INPUT_COLUMNS).unionByName(
+        tables.read_table(spark, data_dir, "partner_rows", LEDGER_INPUT_COLUMNS)
+    )
+    ledger = cleaning.clean_ledger(rows, *denylist_inputs(spark, data_dir)).where(F.col("clean_expense_type").isNotNull())
+    sums = stored(
+        ledger.groupBy(
+            F.trim("entity").alias("entity"),
+            text_key("clean_expense_type").alias("_tk"),
+            label("clean_expense_type").alias("_spelling"),
+            text_key("clean_supplier").alias("_supplier"),
+        ).agg(_spend().alias("spend"), _rows().alias("payments"))
+    )
+    labels = sums.groupBy("_tk").agg(F.min("_spelling").alias("expense_type"))
+    per = sums.where(F.col("entity").isNotNull()).groupBy("entity", "_tk").agg(
+        _total("spend").alias("spend"), F.sum("payments").alias("payments"), F.count_distinct("_supplier").alias("suppliers")
+    )
+    whole = F.sum("spend").over(Window.partitionBy("entity"))  # one row per type of the body
+    share = F.when(whole != 0, F.col("spend").cast("double") / whole.cast("double"))
+    return per.withColumn("entity_share", share).join(labels, "_tk").select(
+        "entity", "expense_type", "spend", "payments", "suppliers", "entity_share"
+    )
+
+
 def supplier_months(ledger: DataFrame) -> DataFrame:
     """Spend and payments per (year, month, supplier label) over dated lines."""
     dated = ledger.withColumn("_ym", F.date_format("clean_date", "yyyyMM").cast("int"))
@@ -277,3 +307,18 @@ UNION ALL
 SELECT 'quarter', y, q, NULL, CAST(sum(clean_amount) AS DECIMAL(38,2)), count(*) FROM dated GROUP BY y, q
 UNION ALL
 SELECT 'month', y, q, m, CAST(sum(clean_amount) AS DECIMAL(38,2)), count(*) FROM dated GROUP BY y, q, m"""
+
+
+SUPPLIER_SPEND_BY_ENTITY_AND_TYPE_SQL = _LEDGER.replace(
+    "FROM payment_rows", "FROM (SELECT * FROM payment_rows UNION ALL BY NAME SELECT * FROM partner_rows)"
+) + r""",
+of_type AS (SELECT *, trim(entity, ' ') AS e, lower(rtrim(clean_expense_type, ' ')) AS tk FROM clean_ledger WHERE clean_expense_type IS NOT NULL),
+type_names AS (SELECT tk, min(rtrim(clean_expense_type, ' ')) AS expense_type FROM of_type GROUP BY tk),
+per AS (
+    SELECT e, tk, CAST(sum(clean_amount) AS DECIMAL(38,2)) AS spend, count(*) AS payments, count(DISTINCT lower(rtrim(clean_supplier, ' '))) AS suppliers
+    FROM of_type WHERE e IS NOT NULL GROUP BY 1, 2
+),
+whole AS (SELECT e, sum(spend) AS total FROM per GROUP BY e)
+SELECT e AS entity, expense_type, spend, payments, suppliers,
+    CASE WHEN total <> 0 THEN CAST(spend AS DOUBLE) / CAST(total AS DOUBLE) END AS entity_share
+FROM per JOIN type_names USING (tk) JOIN whole USING (e)"""

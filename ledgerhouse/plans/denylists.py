@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.config import new_run_id, output_root
+from ledgerhouse.functions.keys import squashed_key
 from ledgerhouse.functions.parsing import WITHHELD_TOKEN, mask_withheld, mask_withheld_trimmed
 from ledgerhouse.operators import cleaning, denylist
-from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, denylist_inputs
+from ledgerhouse.operators.similar import within_two_edits
+from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, denylist_inputs, ledger_frame
 from ledgerhouse.schemas import PAYMENT_ROW_COLUMNS
 from ledgerhouse.sources import sinks, tables
+from ledgerhouse.sources.scratch import stored
 
 
 def repair_denylist_xml(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +105,19 @@ def mask_withheld_suppliers_trimmed(spark: SparkSession, data_dir: str, token: s
     )
 
 
+def denylist_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers still in the ledger whose squashed keys are within two edits of a denylisted name's."""
+    names, blocked = denylist_inputs(spark, data_dir)
+    listed = names.select("supplier_name").union(blocked.select("supplier_name")).select(squashed_key("supplier_name").alias("listed_key"))
+    suppliers = stored(
+        ledger_frame(spark, data_dir)
+        .groupBy(squashed_key("supplier").alias("supplier_key"))
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("clean_amount").cast("decimal(38,2)").alias("spend"))
+    )
+    near = within_two_edits(suppliers, listed, "supplier_key", "listed_key")
+    return near.join(suppliers, "supplier_key").select("supplier_key", "listed_key", "distance", "payments", "spend")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _PAYMENT_COLUMNS = ", ".join(PAYMENT_ROW_COLUMNS)

@@ -1,5 +1,7 @@
 """Building the star schema warehouse, checking it and reporting from it."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,9 +85,13 @@ def read_star(spark: SparkSession, paths: dict) -> Star:
     return Star(fact, *dims)
 
 
-def latest_star(spark: SparkSession, root: str = None) -> Star:
+def build_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the builds from one landing source go."""
+    return f"{output_root(spark)}/warehouse/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def latest_star(spark: SparkSession, root: str) -> Star:
     """The star schema of the latest committed build under ``root``."""
-    root = root or output_root(spark)
     paths = {t: sinks.latest_snapshot(spark, root, t) for t in WAREHOUSE_TABLES}
     missing = [t for t, p in paths.items() if p is None]
     if missing:
@@ -95,7 +101,8 @@ def latest_star(spark: SparkSession, root: str = None) -> Star:
 
 def stored_star(spark: SparkSession, data_dir: str, root: str = None) -> Star:
     """The latest committed build; the warehouse is built first if there is none yet."""
-    if sinks.latest_snapshot(spark, root or output_root(spark), "fact_invoice") is None:
+    root = root or build_root(spark, data_dir)
+    if sinks.latest_snapshot(spark, root, "fact_invoice") is None:
         build_warehouse(spark, data_dir, root)
     return latest_star(spark, root)
 
@@ -128,7 +135,7 @@ def build_warehouse(
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    root = root or output_root(spark)
+    root = root or build_root(spark, data_dir)
     run_id = new_run_id()
     classified = denylist.classify_docs(tables.denylist_docs(spark, data_dir))
     quarantine = classified.where(F.col("reason").isNotNull()).select("doc_id", "list_name", "reason")
@@ -154,7 +161,7 @@ def excluded_counts_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_invoice(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:
     """Load the payment fact together with its dimensions; returns the written fact."""
-    root = root or output_root(spark)
+    root = root or build_root(spark, data_dir)
     paths = write_warehouse(spark, ledger_frame(spark, data_dir), root, new_run_id())
     return read_star(spark, paths).fact
 
@@ -171,7 +178,7 @@ def run_monthly_reports(spark: SparkSession, data_dir: str, root: str = None) ->
 
     Returns one row per written output: its name, path and row count.
     """
-    root = root or output_root(spark)
+    root = root or build_root(spark, data_dir)
     run_id = new_run_id()
     paths = write_warehouse(spark, ledger_frame(spark, data_dir), root, run_id)
     s = read_star(spark, paths)
@@ -195,6 +202,44 @@ def run_monthly_reports(spark: SparkSession, data_dir: str, root: str = None) ->
     return spark.createDataFrame(written, "output string, path string, rows bigint")
 
 
+def reports_for_period(spark: SparkSession, data_dir: str, start: str = "2015-07-01", end: str = "2015-10-31", root: str = None) -> DataFrame:
+    """The five spend reports over payments dated from ``start`` to ``end``, in one table.
+
+    Reads the warehouse that exists and writes each report's result set beside
+    it.  Earlier months play no part: previous ranks and cumulative spend begin with the period.
+    """
+    root = root or build_root(spark, data_dir)
+    s, period, run_id = stored_star(spark, data_dir, root), {"start": start, "end": end}, new_run_id()
+    results = {
+        "top_suppliers_overall": reports.top_suppliers(s, **period).withColumnsRenamed({"supplier_name": "name", "total_spend": "spend"}),
+        "top_suppliers_monthly": reports.top_suppliers_by_month(s, **period).withColumnsRenamed({"supplier_name": "name", "monthly_spend": "spend"}),
+        "expense_types_above_average": reports.types_above_average(s, **period).withColumnsRenamed({"expense_type": "name", "two_month_spend": "spend"}),
+        "expense_area_rank_movement": reports.area_rank_movement(s, **period).withColumnsRenamed({"expense_area": "name", "monthly_spend": "spend"}),
+        "supplier_time_hierarchy": reports.time_hierarchy(s, **period).withColumnsRenamed(
+            {"supplier_name": "name", "monthly_spend": "spend", "supplier_rank": "rank_position"}
+        ),
+    }
+    paths = {name: sinks.write_snapshot(df, f"{root}/period_reports", name, run_id) for name, df in results.items()}
+    sinks.commit_snapshots(spark, f"{root}/period_reports", run_id, paths)
+    whole = None
+    for name, path in paths.items():
+        part = spark.read.schema(results[name].schema).parquet(path)
+        part = part.select(F.lit(name).alias("report"), *[F.col(c) if c in part.columns else F.lit(None).cast(t).alias(c) for c, t in _PERIOD_COLUMNS.items()])
+        whole = part if whole is None else whole.unionByName(part)
+    return whole
+
+
+_PERIOD_COLUMNS = {
+    "year": "int",
+    "month_name": "string",
+    "name": "string",
+    "spend": "decimal(38,2)",
+    "rank_position": "bigint",
+    "movement": "string",
+    "cumulative_spend": "decimal(38,2)",
+}
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 BUILD_WAREHOUSE_SQL = reports._LABELLED_CTES + r"""

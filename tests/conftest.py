@@ -13,7 +13,7 @@ ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-LANDED_TABLES = ["payment_rows", "feed_files", "denylist_docs", "blocked_names"]
+LANDED_TABLES = ["payment_rows", "feed_files", "denylist_docs", "blocked_names", "partner_rows"]
 
 
 def data_dir(name: str) -> str:

@@ -3,7 +3,7 @@ on the copy with odd rows (NULLs, repeated rows, repeated keys)."""
 
 import pytest
 
-from ledgerhouse.plans import audits, dashboard, denylists, ledger, reports, staging, warehouse
+from ledgerhouse.plans import audits, dashboard, denylists, history, ledger, reports, staging, warehouse
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -37,6 +37,9 @@ CASES = [
     (reports.supplier_time_hierarchy, reports.SUPPLIER_TIME_HIERARCHY_SQL),
     (reports.supplier_time_hierarchy_yearly_reset, reports.SUPPLIER_TIME_HIERARCHY_YEARLY_RESET_SQL),
     (reports.export_time_hierarchy_csv, reports.EXPORT_TIME_HIERARCHY_CSV_SQL),
+    (dashboard.supplier_spend_by_entity_and_type, dashboard.SUPPLIER_SPEND_BY_ENTITY_AND_TYPE_SQL),
+    (history.supplier_label_changes, history.SUPPLIER_LABEL_CHANGES_SQL),
+    (history.spend_as_known, history.SPEND_AS_KNOWN_SQL),
     (dashboard.spend_overview, dashboard.SPEND_OVERVIEW_SQL),
     (dashboard.monthly_spend_trend, dashboard.MONTHLY_SPEND_TREND_SQL),
     (dashboard.expense_type_breakdown, dashboard.EXPENSE_TYPE_BREAKDOWN_SQL),

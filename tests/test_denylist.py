@@ -104,3 +104,21 @@ def test_names_of_elements_and_attributes_count_exactly(spark):
     docs = spark.createDataFrame([(1, "l", xml)], "doc_id long, list_name string, xml_text string")
     got = [tuple(r) for r in denylist.denylist_names(docs).collect()]
     assert sorted(got, key=str) == [(1, "A & B ", "E", None), (1, None, None, None)]
+
+
+def test_names_within_two_edits_equal_comparing_every_pair(spark):
+    from ledgerhouse.operators.similar import within_two_edits
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    names = ["a", "ab", "ba", "abc", "abcd", "acbd", "xabcd", "abécd", "abcdef", "fedcba", "aabbccdd", "", None]
+    left, right = (spark.createDataFrame([(n,) for n in some], f"{c} string") for some, c in ((names, "a"), (names[::2] + ["zzzz"], "b")))
+    want = {(a, b, distance(a, b)) for a in names for b in names[::2] + ["zzzz"] if a and b and distance(a, b) <= 2}
+    got = [tuple(r) for r in within_two_edits(left, right, "a", "b").collect()]
+    assert set(got) == want and len(got) == len(want)

@@ -202,3 +202,74 @@ def test_constraint_check_reports_planted_keys(spark, scratch):
     sinks.commit_snapshots(spark, root, "zzz", {"dim_supplier": path})
     found = {(r.column_name, r.check_name): r.violations for r in warehouse.warehouse_constraint_check(spark, d, root).where("violations <> 0").collect()}
     assert found == {("supplier_key", "null_key"): 1, ("supplier_key", "duplicate_key"): 1, ("supplier_name", "duplicate_key"): 1}
+
+
+def _published(spark, scratch):
+    """Published files made up for the test: all four encodings and layouts, and files and records that cannot be used."""
+    folder = _fresh(scratch, "published")
+    standard = ["Department", "Entity", "Date of Payment", "Expense Type", "Expense Area", "Supplier", "Transaction Number", "Amount", "Description",
+                "Supplier Post Code", "Supplier Type", "Contract Number", "Project Code", "Expenditure Type"]
+    layouts = [standard, standard[:12], standard[::-1], [h.lower().replace(" ", "_") for h in standard]]
+    row = {"Entity": "Body", "Date of Payment": "01-02-2017", "Expense Type": "Café", "Expense Area": "North", "Supplier": 'Ann "A", Ltd', "Transaction Number": "TX1", "Amount": "£1,234.50"}
+    low = {k.lower().replace(" ", "_"): v for k, v in row.items()}
+
+    def text(header, *more):
+        quoted = lambda v: '"' + v.replace('"', '""') + '"' if any(c in v for c in ',"\n') else v
+        return "\r\n".join([",".join(header), ",".join(quoted(low.get(h.lower().replace(" ", "_"), "")) for h in header), *more]) + "\r\n"
+
+    encodings = ["utf-8", "windows-1252", "iso-8859-1", "utf-8-sig"]
+    files = [(f"{e}.csv", e, bytearray(text(h).encode(e))) for e, h in zip(encodings, layouts)]
+    files += [("none.csv", "utf-8", None), ("wrong.csv", "utf-8", bytearray(text(standard).encode("windows-1252"))), ("cut.csv", "utf-8", bytearray(text(standard, "a,b").encode()))]
+    spark.createDataFrame(files, "file_name string, encoding string, content binary").write.parquet(f"{folder}/published_files.parquet")
+    spark.createDataFrame([], "doc_id long, list_name string, issued_at timestamp, xml_text string").write.parquet(f"{folder}/denylist_docs.parquet")
+    spark.createDataFrame([], "supplier_name string").write.parquet(f"{folder}/blocked_names.parquet")
+    return folder
+
+
+def test_published_files_of_every_layout_and_encoding_load(spark, scratch):
+    import datetime
+
+    from ledgerhouse.plans import published
+
+    root = _fresh(scratch, "published-warehouse")
+    got = {r.source_file: tuple(r)[1:] for r in published.load_published_files(spark, _published(spark, scratch), root).collect()}
+    want = ("TX1", "Body", datetime.date(2017, 2, 1), 'Ann "A", Ltd', "Café", "North", Decimal("1234.50"))
+    assert got == dict.fromkeys(["utf-8.csv", "windows-1252.csv", "iso-8859-1.csv", "utf-8-sig.csv", "cut.csv"], want)
+    bad = spark.read.parquet(sinks.latest_snapshot(spark, root, "quarantine")).collect()
+    assert {tuple(r) for r in bad} == {("none.csv", "no content"), ("wrong.csv", "cannot be decoded"), ("cut.csv", "record does not fit the header")}
+
+
+def test_period_reports_equal_reports_over_those_lines_alone(spark, scratch):
+    from ledgerhouse.operators.star import build_star
+    from ledgerhouse.plans import reports
+
+    d, root = data_dir("sf0.001"), _fresh(scratch, "period")
+    got = warehouse.reports_for_period(spark, d, root=root)
+    inside = ledger_frame(spark, d).where("clean_date BETWEEN DATE'2015-07-01' AND DATE'2015-10-31'")
+    alone = build_star(inside)._replace(**{t: getattr(warehouse.latest_star(spark, root), t) for t in ("dim_supplier", "dim_expense_type", "dim_expense_area")})
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    pick = lambda name, *cols: got.where(F.col("report") == name).select(*cols)
+    assert rows(pick("top_suppliers_overall", "name", "spend")) == rows(reports.top_suppliers(alone))
+    assert rows(pick("expense_types_above_average", "name", "spend")) == rows(reports.types_above_average(alone))
+    hierarchy = ["year", "month_name", "name", "spend", "cumulative_spend", "rank_position"]
+    assert rows(pick("supplier_time_hierarchy", *hierarchy)) == rows(reports.time_hierarchy(alone))
+    moved = reports.area_rank_movement(alone).select("year", "month_name", "expense_area", "monthly_spend", "rank_position", "movement")
+    assert rows(pick("expense_area_rank_movement", "year", "month_name", "name", "spend", "rank_position", "movement")) == rows(moved)
+    assert len(sinks.latest_snapshot(spark, f"{root}/period_reports", "top_suppliers_monthly")) > 0
+
+
+def test_denylist_history_takes_the_earliest_valid_listing(spark, scratch):
+    import datetime
+
+    from ledgerhouse.plans import history
+
+    # Listings made up for the test.
+    folder, at = _landing(spark, scratch, ["a"], [("a", 1), ("a", 2)]), lambda n: datetime.datetime(2020, 1, n)
+    xml = '<Suppliers><Supplier SupplierName="{}"/></Suppliers>'
+    docs = lambda rows: spark.createDataFrame(rows, "doc_id long, list_name string, issued_at timestamp, xml_text string").write.mode("overwrite")
+    docs([(1, "late", at(9), xml.format("acme")), (2, "bad", at(1), "<Suppliers>")]).parquet(f"{folder}/denylist_docs.parquet")
+    docs([(4, "tie", at(3), xml.format(" ACME")), (3, "first", at(3), xml.format("Acme "))]).parquet(f"{folder}/denylist_reissues.parquet")
+    blocked = spark.createDataFrame([(7, "A C M E", at(1))], "entry_id long, supplier_name string, listed_at timestamp")
+    blocked.write.mode("overwrite").parquet(f"{folder}/blocked_names.parquet")
+    row = history.denylist_history(spark, folder).collect()
+    assert [(r.text_key, r.denylist, r.listing_id, r.list_name, r.removed_rows) for r in row] == [("acme", "xml", 3, "first", 2)]
