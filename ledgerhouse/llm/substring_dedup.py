@@ -7,7 +7,8 @@ travel, and of many equal ones just two.  A task indexes the stretches it is dea
 Burrows-Wheeler transform and finds common prefixes by breadth-first backward
 extension: borders between suffixes with a common prefix of length n lead to those of
 length n + 1, and the search stops at the minimum length.  Suffixes that no
-border has parted by then begin with the same 400 bytes.
+border has parted by then begin with the same 400 bytes.  Should one key hold more
+text than a task can index, its windows are dealt out by their whole content instead.
 
 The symbols of the transform are strings of 50 bytes, by their hashes, that follow one another at
 a distance of 50, so eight steps reach 400 bytes from every position.
@@ -17,7 +18,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.textbytes import BLOCK, any_span_hashes, text_buffer, text_slices, window_hashes
@@ -27,7 +28,7 @@ from ledgerhouse.sources.tables import read_table
 MIN_BYTES = 400
 KEY_BYTES = 32
 SYMBOLS = 8
-#: Bytes of text that one task call indexes.
+#: Bytes of text that one task call indexes, and the most that one key may bring to it.
 CALL_BYTES = 8 << 20
 
 _U = np.uint64
@@ -180,6 +181,39 @@ def _repeats(min_bytes):
     return run
 
 
+def _windows(min_bytes):
+    """Every window of a stretch with the hash of its bytes."""
+
+    def run(batches):
+        for batch in batches:
+            for i in range(0, batch.num_rows, 1024):
+                some = batch.slice(i, 1024)
+                data, offsets = text_buffer(some.column("stretch").cast(pa.large_binary()).cast(pa.large_string(), safe=False))
+                count = np.diff(offsets) - min_bytes + 1
+                row = np.repeat(np.arange(len(count)), count)
+                place = np.arange(len(row)) - np.repeat(count.cumsum() - count, count)
+                start = offsets[row] + place
+                hashes = any_span_hashes(data, start, start + min_bytes).view(np.int64)
+                columns = {c: some.column(c).take(pa.array(row)) for c in ("key", "windows", "content", "copies")}
+                yield pa.record_batch(columns | {"place": pa.array(place, pa.int32()), "window": pa.array(hashes)})
+
+    return run
+
+
+def _crowded(stretches_: DataFrame, min_bytes: int) -> DataFrame:
+    """Repeated ranges of stretches whose keys hold too much text for one task.
+
+    Their windows are dealt over all tasks by what they hold, and runs of repeated ones are joined up.
+    """
+    schema = "key long, windows int, content long, copies long, place int, window long"
+    each = stored(stretches_.mapInArrow(_windows(min_bytes), schema))
+    often = each.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
+    same = ["key", "windows", "content"]
+    run = F.col("place") - F.row_number().over(Window.partitionBy(*same).orderBy("place"))
+    runs = each.join(often, "window").withColumn("run", run).groupBy(*same, "run")
+    return runs.agg(F.min("place").alias("begin"), (F.max("place") + min_bytes).cast("int").alias("end")).drop("run")
+
+
 def _cut(batches):
     """Texts without their repeated ranges, and these as disjoint spans."""
     for batch in batches:
@@ -212,12 +246,20 @@ def repeated_ranges(texts: DataFrame, min_bytes: int = MIN_BYTES, key_bytes: int
     heads = members.groupBy(*same).agg(F.min(F.struct("doc_id", "first")).alias("head"), F.least(F.count("*"), F.lit(2)).alias("copies"))
     heads = stored(heads.select(*same, "copies", "head.*"))
 
-    size = heads.agg(F.sum(F.col("copies") * (F.col("windows") + (min_bytes - 1))).alias("bytes")).first()["bytes"] or 0
+    by_key = heads.groupBy("key").agg(F.sum(F.col("copies") * (F.col("windows") + (min_bytes - 1))).alias("bytes"))
+    by_key = stored(by_key.withColumn("crowded", F.col("bytes") > CALL_BYTES))
+    size = by_key.where("NOT crowded").agg(F.sum("bytes").alias("bytes")).first()["bytes"] or 0
     call = F.pmod(F.xxhash64("key"), F.lit(int(size // CALL_BYTES) + 1)).alias("call")
     stretch = F.substring(F.encode("text", "UTF-8"), F.col("first") + 1, F.col("windows") + F.lit(min_bytes - 1))
     # The stretches grow with the documents, so they are never broadcast.
-    dealt = texts.join(heads.hint("merge"), "doc_id").select(*same, "copies", stretch.alias("stretch"), call)
-    found = stored(dealt.groupBy("call").applyInArrow(_repeats(min_bytes), "key long, windows int, content long, begin int, end int"))
+    def dealt(some):
+        return texts.join(some.hint("merge"), "doc_id").select(*same, "copies", stretch.alias("stretch"), call)
+
+    crowded = by_key.where("crowded").select("key")
+    few = dealt(heads.join(crowded, "key", "left_anti"))
+    found = stored(few.groupBy("call").applyInArrow(_repeats(min_bytes), "key long, windows int, content long, begin int, end int"))
+    if not crowded.isEmpty():
+        found = found.union(stored(_crowded(dealt(heads.join(crowded, "key")).drop("call"), min_bytes)))
     ranges = members.join(found, same).select("doc_id", (F.col("first") + F.col("begin")).alias("begin"), (F.col("first") + F.col("end")).alias("end"))
     return ranges.union(equals.select("doc_id", F.lit(0), "end"))
 

@@ -45,10 +45,11 @@ def test_windows_under_one_key_cover_every_window():
         assert keys.setdefault(data[s : s + 24].tobytes(), k) == k
 
 
-@pytest.mark.parametrize("size, key", [(16, 8), (24, 5), (64, 32)])
-def test_removes_what_counting_every_string_finds(spark, monkeypatch, size, key):
+@pytest.mark.parametrize("size, key, call", [(16, 8, 5000), (24, 5, 150), (64, 32, 5000), (64, 32, 600)])
+def test_removes_what_counting_every_string_finds(spark, monkeypatch, size, key, call):
+    """Also when most keys hold more text than a task call may take."""
     rows = _rows(size)
-    monkeypatch.setattr(substring_dedup, "CALL_BYTES", 5000)
+    monkeypatch.setattr(substring_dedup, "CALL_BYTES", call)
     monkeypatch.setattr(substring_dedup, "BLOCK", 3000)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, key string")
     got = substring_dedup.without_repeated_bytes(docs, size, key).collect()
