@@ -197,7 +197,8 @@ def extracted(pages: DataFrame) -> DataFrame:
     site = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)([^?#]*)", 1)
     path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)([^?#]*)", 2)
     placed = pages.select("page_id", F.lower(site).alias("host"), path.alias("path"), "html")
-    lines = placed.mapInArrow(_hashed, "page_id long, host string, path string, lines array<long>").where("host <> ''")
+    # Stored, because dealing rows out by range reads them twice.
+    lines = stored(placed.mapInArrow(_hashed, "page_id long, host string, path string, lines array<long>").where("host <> ''"))
     beside = neighbours(lines, ["host", "path", "page_id"], ["host", "path", "lines"])
     shared = stored(beside.mapInArrow(_compared, "page_id long, shared array<int>").where(F.size("shared") > 0))
     joined = pages.select("page_id", "url", "html").join(shared.hint("merge"), "page_id", "left")
