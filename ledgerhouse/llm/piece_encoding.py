@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhouse.llm.textbytes import mix, span_hashes, text_buffer, text_slices
+from ledgerhouse.llm.textbytes import mix, span_hashes, text_slices
 from ledgerhouse.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"

@@ -14,8 +14,6 @@ The symbols of the transform are strings of 50 bytes, by their hashes, that foll
 a distance of 50, so eight steps reach 400 bytes from every position.
 """
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
