@@ -5,6 +5,11 @@ with: the first that holds it.  Each such pair is aligned with a patience
 diff over line hashes, and blocks of aligned lines go from the later document.
 A line shared by very many documents gives each of them one partner, never
 all pairs, so no line has to be left out for being frequent.
+
+One alignment misses passages that moved or that a document holds twice, and
+blocks of short lines that only another document holds together.  So the shortest
+runs of lines that are long enough to go are also looked up among those of all
+earlier documents, wherever they stand there.
 """
 
 from bisect import bisect_left
@@ -15,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhouse.llm.textbytes import mix, powers
 from ledgerhouse.sources.scratch import stored
 from ledgerhouse.sources.tables import read_table
 
@@ -79,6 +85,52 @@ def _aligned(min_chars):
     return run
 
 
+def shortest_runs(texts, sizes, min_chars=MIN_BLOCK_CHARS):
+    """(starts, ends) of the runs of lines within one text that reach ``min_chars`` and would not without their first or last line.
+
+    ``texts`` numbers the text of each line.  Every line of a longer run is in one of the shortest runs inside it.
+    """
+    total, n = np.r_[0, np.cumsum(sizes, dtype=np.int64)], len(sizes)
+    least = max(min_chars, 1)
+    ends = np.searchsorted(total, total[:-1] + least)
+    starts = np.searchsorted(total, total[1:] - least, "right") - 1
+    runs = np.concatenate([np.stack([np.arange(n), ends]), np.stack([starts, np.arange(n) + 1])], axis=1)
+    runs = runs[:, (runs[0] >= 0) & (runs[1] <= n)]
+    runs = runs[:, texts[runs[0]] == texts[runs[1] - 1]]
+    return np.divmod(np.unique(runs[0] * (n + 1) + runs[1]), n + 1)
+
+
+def _runs(min_chars):
+    def run(batches):
+        for batch in batches:
+            lists = batch.column("lines")
+            texts = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            place, line, size = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
+            starts, ends = shortest_runs(texts, size, min_chars)
+            up, down = powers(len(line) + 1)
+            total = np.zeros(len(line) + 1, np.uint64)
+            np.cumsum(mix(line.view(np.uint64)) * up[:-1], out=total[1:])
+            count = ends - starts
+            keys = mix((total[ends] - total[starts]) * down[starts] + count.astype(np.uint64))
+            cuts = np.r_[0, count.cumsum()]
+            places = place[np.arange(cuts[-1]) + np.repeat(starts - cuts[:-1], count)]
+            yield pa.record_batch(
+                {
+                    "doc_id": batch.column("doc_id").take(pa.array(texts[starts])),
+                    "run": pa.array(keys.view(np.int64)),
+                    "gone": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(places, pa.int32())),
+                }
+            )
+
+    return run
+
+
+def _held_earlier(each: DataFrame, key: str) -> DataFrame:
+    """The rows whose key an earlier document has too, with the ``first`` that has it."""
+    first = each.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return each.join(first.drop("last"), key).where("doc_id > first")
+
+
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """(doc_id, gone): the line numbers, from 0, that repeat blocks of earlier documents; documents without any are left out."""
     lines = F.transform(F.split("text", "\n"), lambda x: F.trim(F.regexp_replace(x, r"^\s+|\s+$", "")))
@@ -86,14 +138,15 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS) -> DataFra
     hashed = stored(docs.select("doc_id", F.filter(numbered, lambda x: x["size"] > 0).alias("lines")))
 
     each = hashed.select("doc_id", F.explode("lines.line").alias("line"))
-    first = each.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    pairs = stored(each.join(first.drop("last"), "line").where("doc_id > first").select("doc_id", "first").distinct())
+    pairs = stored(_held_earlier(each, "line").select("doc_id", "first").distinct())
 
     later = pairs.join(hashed, "doc_id").select(
         "doc_id", "first", F.col("lines.line").alias("later"), F.col("lines.size").alias("sizes"), F.col("lines.place").alias("places")
     )
     both = later.join(hashed.select(F.col("doc_id").alias("first"), F.col("lines.line").alias("earlier")), "first").drop("first")
-    found = both.mapInArrow(_aligned(min_chars), "doc_id long, gone array<int>")
+    aligned = both.mapInArrow(_aligned(min_chars), "doc_id long, gone array<int>")
+    runs = hashed.mapInArrow(_runs(min_chars), "doc_id long, run long, gone array<int>")
+    found = aligned.union(_held_earlier(runs, "run").select("doc_id", "gone"))
     return found.where(F.size("gone") > 0).groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
 
 

@@ -47,6 +47,21 @@ def test_removes_what_an_earlier_document_holds(spark):
     assert kept[5].text == "new start\nnew end" and kept[5].n_chars == 17 and kept[1].n_chars == 4
 
 
+def test_removes_what_one_alignment_misses(spark):
+    """Passages that moved, that a document holds twice, or whose short lines stand together only in a later holder."""
+    docs = [
+        (1, [LONG[0], LONG[1], "x", LONG[0], "first short line of two", "y", LONG[2]]),
+        (2, ["second short line of two", "z", "first short line of two", "second short line of two"]),
+        (3, ["p", LONG[0], "q", LONG[0], "r"]),
+        (4, [LONG[2], "s", LONG[1], "t", LONG[0]]),
+        (5, ["second short line of two", "u", "first short line of two", "", "second short line of two", "Yes."]),
+        (6, ["first short line of two", "v", "second short line of two"]),
+    ]
+    table = spark.createDataFrame([(i, "\n".join(t)) for i, t in docs], "doc_id long, text string")
+    got = {r.doc_id: r.text.split("\n") for r in line_dedup.without_repeated_lines(table).collect()}
+    assert got == dict(docs) | {3: ["p", "q", "r"], 4: ["s", "t"], 5: ["second short line of two", "u", "", "Yes."]}
+
+
 def test_very_common_line(spark):
     """One line in every document leaves only in the first."""
     table = spark.range(3000).selectExpr("id AS doc_id", f"concat('{LONG[5]}', '\n', id) AS text")
