@@ -98,14 +98,16 @@ def _verified(group: pd.DataFrame) -> pd.DataFrame:
     """Links to the smallest document of each component; ``apart`` marks those not linked to the group's hub."""
     group = group.sort_values("doc_id", ignore_index=True)
     sets = shingle_sets(*text_buffer(pa.array(group["text"], pa.large_string())))
-    component = linked_sets(sets, None if not group["visits"].any() else group["visits"].to_numpy())
+    centres = group["centre"].to_numpy()
+    component = linked_sets(sets, None if centres.all() else centres)
     ids = group["doc_id"].to_numpy()
     root = pd.Series(ids).groupby(component).transform("min").to_numpy()
     hub = component[np.flatnonzero(ids == group["hub"].iloc[0])]
-    return pd.DataFrame({"doc_id": ids, "root": root, "hub": group["hub"], "blocks": group["blocks"], "apart": ~np.isin(component, hub)})
+    size, apart = [len(s) for s in sets], ~np.isin(component, hub)
+    return pd.DataFrame({"doc_id": ids, "root": root, "hub": group["hub"], "blocks": group["blocks"], "size": size, "apart": apart})
 
 
-_LINKS = "doc_id long, root long, hub long, blocks int, apart boolean"
+_LINKS = "doc_id long, root long, hub long, blocks int, size long, apart boolean"
 
 
 def candidate_groups(signed: DataFrame, block: int = GROUP_BLOCK) -> DataFrame:
@@ -122,22 +124,33 @@ def candidate_groups(signed: DataFrame, block: int = GROUP_BLOCK) -> DataFrame:
     return dealt.withColumn("block", F.explode(F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)))
 
 
+def paired_blocks(found: DataFrame) -> DataFrame:
+    """(doc_id, hub, blocks, lo, hi, centre): members of large groups, dealt so that each one ``apart`` meets all others.
+
+    Those apart and those linked to the hub get blocks of their own, no larger than before.  Two blocks
+    (lo, hi) meet at a time, of which ``lo`` holds members apart, the ``centre``.
+    """
+    rest = found.where("blocks > 1 AND doc_id <> hub")
+    share = lambda some: F.ceil(F.sum(F.when(some, F.col("size")).otherwise(0)) * F.first("blocks") / F.sum("size")).cast("int")
+    shares = rest.groupBy("hub").agg(share(F.col("apart")).alias("n_apart"), share(~F.col("apart")).alias("n_linked")).where("n_apart > 0")
+    own = F.expr("pmod(xxhash64(doc_id), IF(apart, n_apart, n_linked)) + IF(apart, 0, n_apart)").cast("int")
+    others = F.expr("sequence(0, n_apart + IF(apart, n_linked, 0) - 1)")
+    dealt = rest.join(shares, "hub").withColumn("own", own).withColumn("other", F.explode(others))
+    lo, hi = F.least("own", "other"), F.greatest("own", "other")
+    return dealt.select("doc_id", "hub", "blocks", lo.alias("lo"), hi.alias("hi"), (F.col("own") == lo).alias("centre"))
+
+
 def verified_links(texts: DataFrame, groups: DataFrame) -> DataFrame:
     """(doc_id, root) links between documents whose whole shingle sets reach the threshold."""
-    def compared(members):
+    def compared(members, *block):
         # The members grow with the documents, so they are never broadcast.
-        return stored(texts.join(members.hint("merge"), "doc_id").groupBy("hub", "block").applyInPandas(_verified, _LINKS))
+        return stored(texts.join(members.hint("merge"), "doc_id").groupBy("hub", *block).applyInPandas(_verified, _LINKS))
 
-    groups = stored(groups.withColumn("visits", F.lit(False)))
-    first = compared(groups)
+    first = compared(groups.withColumn("centre", F.lit(True)), "block")
     # Whoever is not linked to the hub may still be linked to members of the group's other blocks.
-    apart = first.where("apart AND blocks > 1").select("doc_id", "hub", "blocks").distinct()
-    if apart.isEmpty():
+    if first.where("apart AND blocks > 1").isEmpty():
         return first.select("doc_id", "root")
-    visitors = apart.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("visits", F.lit(True))
-    visited = groups.join(apart.select("hub").distinct(), "hub", "left_semi")
-    hosts = visited.join(visitors, ["doc_id", "hub", "block"], "left_anti").select(*visitors.columns)
-    return first.select("doc_id", "root").union(compared(hosts.union(visitors)).select("doc_id", "root"))
+    return first.select("doc_id", "root").union(compared(paired_blocks(first), "lo", "hi").select("doc_id", "root"))
 
 
 def near_duplicates(docs: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:

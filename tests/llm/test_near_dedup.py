@@ -1,4 +1,5 @@
 import random
+import tempfile
 from collections import Counter
 
 import pytest
@@ -59,6 +60,31 @@ def test_components_equal_comparing_every_pair(spark, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected(rows)
 
 
+def test_tasks_stay_small_when_few_are_linked_to_the_hub(spark, monkeypatch, tmp_path):
+    """A family of made-up edited copies, each too far from the first to be linked with it."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 121):
+        words = list(base)
+        for at in rng.sample(range(200), 9):
+            words[at] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    verified, folder = near_dedup._verified, str(tmp_path)
+
+    def watched(group):
+        with tempfile.NamedTemporaryFile("w", dir=folder, delete=False) as f:
+            f.write(str(len(group)))
+        return verified(group)
+
+    monkeypatch.setattr(near_dedup, "_verified", watched)
+    monkeypatch.setattr(near_dedup.candidate_groups, "__defaults__", (2000,))
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected(rows)
+    # A block holds some ten texts, and two blocks meet.
+    assert max(int(p.read_text()) for p in tmp_path.iterdir()) < 50
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_dedup.near_duplicates(docs).collect() == []
