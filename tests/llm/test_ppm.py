@@ -40,9 +40,10 @@ def _texts():
     return [None, "", " ", "\x00"] + [" ".join(rng.choices(words, k=rng.randint(1, 30))) for _ in range(60)] + ["zebra Quartz 漢字", "cat"]
 
 
-@pytest.mark.parametrize("word_share", [0, 0.02, 2])
-def test_scores_equal_those_from_plain_dictionaries(spark, word_share):
-    """Also when all or most words are looked up in the table instead of the shared model."""
+@pytest.mark.parametrize("context_share, word_share", [(0, 0), (0, 0.02), (0, 2), (0.01, 0), (2, 0)])
+def test_scores_equal_those_from_plain_dictionaries(spark, monkeypatch, context_share, word_share):
+    """Also when all or most words or contexts are looked up in the tables instead of the shared model."""
+    monkeypatch.setattr(ppm, "ROWS_PER_CALL", 100)
     rows = list(enumerate(_texts()))
     table = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, rare int")
     train = [t for i, t in rows if i % 3]
@@ -53,7 +54,7 @@ def test_scores_equal_those_from_plain_dictionaries(spark, word_share):
             for k in range(DEPTH + 1):
                 counts[k, coded[i - k : i]][coded[i]] += 1
         seen.update([*_lower(t).split(), None])
-    got = ppm.scored(table, *ppm.trained(table.where("doc_id % 3 <> 0"), DEPTH, 0, word_share)).collect()
+    got = ppm.scored(table, *ppm.trained(table.where("doc_id % 3 <> 0"), DEPTH, context_share, word_share)).collect()
     assert len(got) == len(rows)
     n = sum(seen.values())
     for r in got:
