@@ -26,7 +26,7 @@ TOP = 2000
 #: A phrase gives way to a longer one that has this share of its occurrences.
 COVERED_PERCENT = 80
 #: Text whose phrases are added up before they leave a task, and text whose phrases one summary counts at most.
-TASK_BLOCK = 16 << 20
+TASK_BLOCK = 6 << 20
 PART_TEXT = 1 << 30
 #: Bits of the survivors' bitmap: wanted for each survivor, and at most.
 BITS_EACH, MOST_BITS = 32, 1 << 29
