@@ -9,6 +9,7 @@ phrases that their texts have in common.
 
 import base64
 import hashlib
+from collections import namedtuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,35 +28,46 @@ STRETCH_BYTES, MOST_STRETCHES = 4 << 20, 100_000
 _U = np.uint64
 
 
-def phrase_ends(data: bytes) -> list:
-    """Where each phrase of the parse ends; a last phrase that is in the dictionary already counts as well."""
-    followed, ends, size, node = {}, [], 0, 0
-    known = followed.get
-    for at, byte in enumerate(data):
+#: How far a parse has come: the dictionary, where phrases ended, the place in the dictionary, and the bytes read.
+Parse = namedtuple("Parse", ["followed", "ends", "node", "size"], defaults=({}, [], 0, 0))
+
+
+def parsed(data: bytes, before: Parse = Parse()) -> Parse:
+    """The parse of ``data``, carried on from that of the text before it."""
+    followed, ends, node = before.followed.copy(), before.ends.copy(), before.node
+    known, size = followed.get, 256 * len(followed)
+    for at, byte in enumerate(data, before.size + 1):
         step = node | byte
         node = known(step, 0)
         if not node:
             size += 256
             followed[step] = size
-            ends.append(at + 1)
-    if node:
-        ends.append(len(data))
-    return ends
+            ends.append(at)
+    return Parse(followed, ends, node, before.size + len(data))
+
+
+def minima(data: bytes, parse: Parse) -> np.ndarray:
+    """The smallest hashes of the phrase set of a parsed text, sorted; a last phrase that is in the dictionary already counts as well."""
+    if not data:
+        return np.zeros(0, _U)
+    ends = np.array(parse.ends + [len(data)] * (parse.node > 0), np.int64)
+    hashed = np.sort(span_hashes(np.frombuffer(data, np.uint8), np.r_[0, ends[:-1]], ends) >> _U(16))
+    return hashed[np.r_[True, hashed[1:] != hashed[:-1]]][:MINIMA]
 
 
 def fingerprint(data: bytes) -> np.ndarray:
-    """The smallest hashes of the phrase set, sorted; empty for an empty text."""
-    ends = np.array(phrase_ends(data), np.int64)
-    hashed = span_hashes(np.frombuffer(data, np.uint8), np.r_[0, ends[:-1]], ends) if len(ends) else np.zeros(0, _U)
-    return np.unique(hashed >> _U(16))[:MINIMA]
+    """The fingerprint of a text; empty for an empty one."""
+    return minima(data, parsed(data))
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of common phrases among all phrases of two texts, from 0 to 1; exact for short texts."""
     if np.array_equal(a, b):
         return 1.0
-    both = np.union1d(a, b)[:MINIMA]
-    return float(np.isin(both, a).dot(np.isin(both, b).astype(float)) / len(both))
+    both = np.sort(np.concatenate([a, b]))
+    again = np.r_[False, both[1:] == both[:-1]]
+    some = np.cumsum(~again) <= MINIMA
+    return float((again & some).sum() / (~again & some).sum())
 
 
 def as_text(minima: np.ndarray) -> str:
@@ -124,12 +136,6 @@ def _dealt(starts):
     return run
 
 
-def edited(text: str, following: str) -> str:
-    """The text with its last third replaced by as much of the start of the following text."""
-    cut = len(text) // 3
-    return text[: len(text) - cut] + following[:cut]
-
-
 def _compared(batches):
     """Each document with the one after it; rows arrive by stretch, in falling order of ids."""
 
@@ -142,17 +148,21 @@ def _compared(batches):
     for batch in batches:
         for i in range(0, batch.num_rows, 64):
             for row in batch.slice(i, 64).to_pylist():
-                text = row["text"] or ""
-                if before and before[0] != row["stretch"]:
-                    before = None
-                if before is None or not before[1]:
-                    own = fingerprint(text.encode())
-                    if before:
-                        _, _, doc_id, last, minima = before
-                        changed = edited(last, text).encode()
-                        new = fingerprint(changed)
-                        out.append((doc_id, len(last), hashlib.sha256(changed).hexdigest(), as_text(minima), as_text(new), likeness(minima, new), likeness(minima, own)))
-                    before = (row["stretch"], row["follows"], row["doc_id"], text, own)
+                text, same = row["text"] or "", before is not None and before["stretch"] == row["stretch"]
+                if same and before["follows"]:
+                    continue
+                # The edited text starts like the text itself, so both parses share that start.
+                cut = len(text) // 3
+                start, end = text[: len(text) - cut].encode(), text[len(text) - cut :].encode()
+                shared = parsed(start)
+                own = minima(start + end, parsed(end, shared))
+                if same:
+                    added = text[: before["cut"]].encode()
+                    changed = before["start"] + added
+                    new = minima(changed, parsed(added, before["parse"]))
+                    near = likeness(before["own"], new), likeness(before["own"], own)
+                    out.append((before["doc_id"], before["size"], hashlib.sha256(changed).hexdigest(), as_text(before["own"]), as_text(new), *near))
+                before = row | {"cut": cut, "start": start, "parse": shared, "own": own, "size": len(text)}
             if out:
                 yield result(out)
                 out = []

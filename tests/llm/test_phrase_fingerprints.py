@@ -21,8 +21,11 @@ def test_phrases_and_likeness():
     draw = np.random.default_rng(2)
     texts = [b"", b"a", b"aa", b"abababababab", "é à é à".encode(), *(bytes(draw.integers(97, 100, n).astype(np.uint8)) for n in (5, 90, 4000))]
     for data in texts:
-        ends = pf.phrase_ends(data)
-        assert {data[a:b] for a, b in zip([0, *ends], ends)} == _phrases(data) and sum(np.diff([0, *ends])) == len(data)
+        parse = pf.parsed(data)
+        ends = sorted({*parse.ends, len(data)})
+        assert {data[a:b] for a, b in zip([0, *ends], ends)} - {b""} == _phrases(data)
+        for cut in (1, len(data) // 2):
+            assert pf.parsed(data[cut:], pf.parsed(data[:cut])) == parse
         assert np.array_equal(pf.from_text(pf.as_text(pf.fingerprint(data))), pf.fingerprint(data))
     small = [t for t in texts if len(_phrases(t)) <= pf.MINIMA // 2]
     for a in small:
