@@ -87,6 +87,13 @@ def clean_ledger(
     return clean_columns(kept, token, extra, mask)
 
 
+def ledger_lines(rows: DataFrame, names: DataFrame, blocked: DataFrame, token: str = WITHHELD_TOKEN, mask: str = "final") -> DataFrame:
+    """Every line that is not blank in clean ledger columns, with ``status``: 'kept', or the denylist
+    that removes it, 'xml' or 'inline'.  The lines kept are the clean ledger."""
+    flagged = flag_exclusions(drop_blank_rows(rows), names, blocked)
+    return clean_columns(flagged.withColumn("status", F.coalesce("removed_by", F.lit("kept"))), token, ["status"], mask)
+
+
 def denylist_matches(rows: DataFrame, blocked: DataFrame) -> DataFrame:
     """Pairs of a payment line and a blocked name with equal squashed keys.
 

@@ -7,7 +7,7 @@ from ledgerhouse.config import new_run_id, output_root
 from ledgerhouse.functions.keys import label
 from ledgerhouse.functions.parsing import WITHHELD_TOKEN
 from ledgerhouse.operators import cleaning, denylist
-from ledgerhouse.operators.star import Star, build_star
+from ledgerhouse.operators.star import Star, build_star, text_is_key
 from ledgerhouse.schemas import CLEAN_LEDGER_COLUMNS, PAYMENT_ROW_COLUMNS
 from ledgerhouse.sources import sinks, tables
 from ledgerhouse.sources.scratch import stored
@@ -46,6 +46,11 @@ def ledger_frame(
     return cleaning.clean_ledger(rows, names, blocked, token, list(extra), mask)
 
 
+def lines_frame(spark: SparkSession, data_dir: str, mask: str = "final") -> DataFrame:
+    """All lines that are not blank, cleaned, with the denylist that removes them if one does."""
+    return cleaning.ledger_lines(tables.payment_rows(spark, data_dir, LEDGER_INPUT_COLUMNS), *denylist_inputs(spark, data_dir), mask=mask)
+
+
 def kept_rows(spark: SparkSession, data_dir: str, columns=PAYMENT_ROW_COLUMNS) -> DataFrame:
     """Payment rows surviving the blank-line filter and both denylist passes, unchanged."""
     rows = tables.payment_rows(spark, data_dir, columns)
@@ -68,7 +73,7 @@ def spend_star(spark: SparkSession, data_dir: str, source_col: str, by_day: bool
     lines = ledger_frame(spark, data_dir).select(date.alias("clean_date"), label(source_col).alias(source_col), "clean_amount")
     totals = stored(lines.groupBy("clean_date", source_col).agg(F.sum("clean_amount").alias("clean_amount")))
     rest = [c for c in CLEAN_LEDGER_COLUMNS if c not in totals.columns]
-    return build_star(totals.select("*", *[F.lit(None).cast("string").alias(c) for c in rest]))
+    return build_star(totals.select("*", *[F.lit(None).cast("string").alias(c) for c in rest]), text_is_key)
 
 
 def clean_ledger(spark: SparkSession, data_dir: str, token: str = WITHHELD_TOKEN) -> DataFrame:

@@ -7,7 +7,7 @@ from ledgerhouse.config import new_run_id
 from ledgerhouse.functions.keys import text_key
 from ledgerhouse.operators import cleaning, denylist
 from ledgerhouse.plans.ledger import denylist_inputs
-from ledgerhouse.plans.warehouse import build_root, read_star, write_warehouse
+from ledgerhouse.plans.warehouse import build_root, read_ledger, read_star, write_warehouse
 from ledgerhouse.schemas import STAGING_COLUMNS
 from ledgerhouse.sources import sinks, tables
 
@@ -81,9 +81,9 @@ def load_published_files(spark: SparkSession, data_dir: str, root: str = None) -
         "staging": sinks.write_snapshot(read.where("problem IS NULL").drop("problem"), root, "staging", run_id),
         "denylist_quarantine": sinks.write_snapshot(invalid, root, "denylist_quarantine", run_id),
     }
-    clean = cleaning.clean_ledger(spark.read.parquet(extra["staging"]), *denylist_inputs(spark, data_dir))
-    paths = write_warehouse(spark, clean, root, run_id, extra)
-    star, ledger = read_star(spark, paths), spark.read.parquet(paths["clean_ledger"])
+    lines = cleaning.ledger_lines(spark.read.parquet(extra["staging"]), *denylist_inputs(spark, data_dir))
+    paths = write_warehouse(spark, lines, root, run_id, extra)
+    star, ledger = read_star(spark, paths), read_ledger(spark, paths["ledger_lines"])
     for source, dim, name in (
         ("clean_supplier", star.dim_supplier, "supplier_name"),
         ("clean_expense_type", star.dim_expense_type, "expense_type"),

@@ -9,7 +9,8 @@ from ledgerhouse.config import new_run_id, output_root
 from ledgerhouse.operators import denylist, star
 from ledgerhouse.operators.star import Star
 from ledgerhouse.plans import reports
-from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, ledger_frame
+from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, ledger_frame, lines_frame
+from ledgerhouse.schemas import CLEAN_LEDGER_COLUMNS
 from ledgerhouse.sources import sinks, tables
 
 FACT_SCHEMA = (
@@ -17,7 +18,12 @@ FACT_SCHEMA = (
     "expense_type_key bigint, expense_area_key bigint, amount decimal(18,2), month_key int"
 )
 
-WAREHOUSE_TABLES = ["clean_ledger", "dim_date", "dim_supplier", "dim_expense_type", "dim_expense_area", "fact_invoice"]
+LINES_SCHEMA = (
+    ", ".join(f"{c} " + {"clean_date": "date", "clean_amount": "decimal(18,2)"}.get(c, "string") for c in CLEAN_LEDGER_COLUMNS) + ", status string, month_key int"
+)
+NUMBERS_SCHEMA = "kind string, text_key string, number bigint"
+
+WAREHOUSE_TABLES = ["ledger_lines", "dim_date", "dim_supplier", "dim_expense_type", "dim_expense_area", "fact_invoice"]
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,47 +46,84 @@ def dim_expense_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_expense_area(ledger_frame(spark, data_dir))
 
 
-def write_warehouse(
-    spark: SparkSession, clean: DataFrame, root: str, run_id: str, extra: dict = None, commit: bool = True
-) -> dict:
-    """Write the clean ledger, four dimensions and the fact (by payment month).
+def read_lines(spark: SparkSession, folders) -> DataFrame:
+    """Stored payment lines, removed ones included; see ``cleaning.ledger_lines``."""
+    return sinks.read_folders(spark, folders, LINES_SCHEMA, "month_key")
+
+
+def read_ledger(spark: SparkSession, folders) -> DataFrame:
+    """The stored clean ledger."""
+    return read_lines(spark, folders).where("status = 'kept'").select(*CLEAN_LEDGER_COLUMNS)
+
+
+def _by_month(df: DataFrame) -> DataFrame:
+    """Rows gathered by month, so that a month gets few files; Spark splits months too large for one."""
+    return df.hint("rebalance", "month_key")
+
+
+def _exclusion_counts(lines: DataFrame) -> DataFrame:
+    by = lambda status: F.count_if(F.col("status") == status)
+    return lines.agg(F.count("*").alias("input_rows"), by("xml").alias("removed_trimmed"), by("inline").alias("removed_squashed"), by("kept").alias("kept_rows"))
 
-    The clean ledger is written first and everything else reads it back, so
-    the landed tables are scanned once.  The five tables built from it are
-    independent, so they are written as concurrent Spark jobs.  Dimensions
-    are checked for surrogate-key collisions before the run is committed.
+
+def write_warehouse(spark: SparkSession, lines: DataFrame, root: str, run_id: str, extra: dict = None, months: list = None) -> dict:
+    """Write the ledger's lines, four dimensions and the fact, and commit them with the ``extra`` snapshots.
+
+    ``lines`` are those of ``cleaning.ledger_lines``.  They are written first, removed ones included, and everything else
+    is made from what was written, so the landed tables are scanned once.  Lines, fact and partial sums are partitioned by
+    payment month; the dimensions come from the partial sums.
+
+    With ``months``, ``lines`` replace those months of the latest build and no other month is read or written.
+    Members that are still in use keep their keys.
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    def placed(table, df, schema, partition_by, run=run_id):
+        """The table's folders after the run, those of months that stay and those written now, and the folder written."""
+        path = sinks.write_snapshot(df, root, table, run, partition_by)
+        if months is None:
+            return [path], path
+        stay = sinks.partition_folders(spark, sinks.latest_folders(spark, root, table), schema, "month_key")
+        new = sinks.partition_folders(spark, [path], schema, "month_key")
+        return sorted([f for m, f in stay.items() if m not in months] + list(new.values())) or [path], path
+
+    def write_fact(numbered, run):
+        return placed("fact_invoice", star.fact_invoice(ledger, numbered=numbered), FACT_SCHEMA, ["month_key"], run)[0]
+
     paths = dict(extra or {})
-    paths["clean_ledger"] = sinks.write_snapshot(clean, root, "clean_ledger", run_id)
-    ledger = spark.read.parquet(paths["clean_ledger"])
-    built = star.build_star(ledger)
-    writes = {table: (getattr(built, table), None) for table, _, _ in star.DIMENSIONS}
-    writes["fact_invoice"] = (built.fact, ["month_key"])
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        futures = {t: pool.submit(sinks.write_snapshot, df, root, t, run_id, part) for t, (df, part) in writes.items()}
-        for table, future in futures.items():
-            paths[table] = future.result()
-    keyed = [
-        spark.read.parquet(paths[table]).select(F.lit(table).alias("t"), F.col(key_col).alias("k"))
-        for table, key_col, _ in star.DIMENSIONS
-    ]
-    all_keys = keyed[0]
-    for k in keyed[1:]:
-        all_keys = all_keys.unionByName(k)
-    # At most one row per dimension comes back.
-    repeated = all_keys.where(F.col("k").isNotNull()).groupBy("t", "k").count().where(F.col("count") > 1)
-    collisions = [r["t"] for r in repeated.select("t").distinct().collect()]
-    if collisions:
-        raise RuntimeError(f"{collisions}: two members share a surrogate key; refusing to publish run {run_id}")
-    if commit:
-        sinks.commit_snapshots(spark, root, run_id, paths)
+    with_month = lines.withColumn("month_key", star.month_key(F.col("clean_date")))
+    paths["ledger_lines"], new_lines = placed("ledger_lines", _by_month(with_month), LINES_SCHEMA, ["month_key"])
+    ledger, known = read_ledger(spark, new_lines), member_numbers(spark, root) if months is not None else {}
+    counts = _exclusion_counts(read_lines(spark, paths["ledger_lines"]))
+    # Jobs that don't need each other's results run side by side.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        fact = pool.submit(write_fact, known, run_id)
+        writes = {"exclusion_counts": pool.submit(sinks.write_snapshot, counts, root, "exclusion_counts", run_id)}
+        paths["ledger_totals"], _ = placed("ledger_totals", _by_month(star.monthly_totals(ledger)), star.TOTALS_SCHEMA, ["month_key"])
+        totals = sinks.read_folders(spark, paths["ledger_totals"], star.TOTALS_SCHEMA, "month_key")
+        numbered = star.numbered_members(totals, known)
+        rows = [(t, k, n) for t, some in numbered.items() for k, n in some.items()]
+        small = star.dimensions_of_totals(totals, numbered=numbered) | {"member_numbers": spark.createDataFrame(rows, NUMBERS_SCHEMA).coalesce(1)}
+        writes |= {t: pool.submit(sinks.write_snapshot, df, root, t, run_id) for t, df in small.items()}
+        paths |= {t: write.result() for t, write in writes.items()} | {"fact_invoice": fact.result()}
+    if numbered != known:
+        # New members share a hash, which happens once in many builds: the fact needs their numbers.
+        paths["fact_invoice"] = write_fact(numbered, f"{run_id}-numbered")
+    sinks.commit_snapshots(spark, root, run_id, paths)
     return paths
 
 
+def member_numbers(spark: SparkSession, root: str) -> dict:
+    """The numbers of members whose hashes collide, as ``star.numbered_members`` gave them to the latest build."""
+    known = {}
+    for folder in sinks.latest_folders(spark, root, "member_numbers"):
+        for row in spark.read.schema(NUMBERS_SCHEMA).parquet(folder).collect():
+            known.setdefault(row["kind"], {})[row["text_key"]] = row["number"]
+    return known
+
+
 def read_star(spark: SparkSession, paths: dict) -> Star:
-    fact = spark.read.schema(FACT_SCHEMA).parquet(paths["fact_invoice"])
+    fact = sinks.read_folders(spark, paths["fact_invoice"], FACT_SCHEMA, "month_key")
     dims = [spark.read.parquet(paths[t]) for t, _, _ in star.DIMENSIONS]
     return Star(fact, *dims)
 
@@ -92,11 +135,11 @@ def build_root(spark: SparkSession, data_dir: str) -> str:
 
 def latest_star(spark: SparkSession, root: str) -> Star:
     """The star schema of the latest committed build under ``root``."""
-    paths = {t: sinks.latest_snapshot(spark, root, t) for t in WAREHOUSE_TABLES}
-    missing = [t for t, p in paths.items() if p is None]
+    paths = {t: sinks.latest_folders(spark, root, t) for t in WAREHOUSE_TABLES}
+    missing = [t for t, p in paths.items() if not p]
     if missing:
         raise FileNotFoundError(f"no committed build of {missing} under {root}")
-    return read_star(spark, paths)
+    return read_star(spark, {t: p[0] if t.startswith("dim_") else p for t, p in paths.items()})
 
 
 def stored_star(spark: SparkSession, data_dir: str, root: str = None) -> Star:
@@ -126,15 +169,14 @@ def build_warehouse(
     Steps: quarantine unusable denylist documents (written beside the
     build), drop blank lines, apply both denylist passes, clean, mask, then
     write the clean ledger, four dimensions and the fact partitioned by
-    payment month.  Each run is a new committed snapshot, replacing earlier
+    payment month.  Removed lines are stored beside the ledger with the pass
+    that removed them, and their counts recorded.  Each run is a new committed snapshot, replacing earlier
     output for every reader.  Returns the fact joined back to its dimensions.
 
     ``on_bad_xml='raise'`` stops the build when a document is unusable;
     the default reports it and carries on without its names.  ``mask``
     picks the withheld-name pass ('final' or 'trimmed').
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     root = root or build_root(spark, data_dir)
     run_id = new_run_id()
     classified = denylist.classify_docs(tables.denylist_docs(spark, data_dir))
@@ -142,27 +184,14 @@ def build_warehouse(
     q_path = sinks.write_snapshot(quarantine, root, "denylist_quarantine", run_id)
     if on_bad_xml == "raise" and spark.read.parquet(q_path).limit(1).count():
         raise ValueError(f"unusable denylist documents, see {q_path}")
-    # The per-pass removal counts and the warehouse tables are independent
-    # jobs; they run side by side and the run is committed once both are done.
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        counts = pool.submit(sinks.write_snapshot, excluded_counts_frame(spark, data_dir), root, "exclusion_counts", run_id)
-        paths = write_warehouse(spark, ledger_frame(spark, data_dir, mask=mask), root, run_id, commit=False)
-        paths["exclusion_counts"] = counts.result()
-    paths["denylist_quarantine"] = q_path
-    sinks.commit_snapshots(spark, root, run_id, paths)
+    paths = write_warehouse(spark, lines_frame(spark, data_dir, mask), root, run_id, {"denylist_quarantine": q_path})
     return joined_star(read_star(spark, paths))
 
 
-def excluded_counts_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ledgerhouse.plans.audits import excluded_row_counts
-
-    return excluded_row_counts(spark, data_dir)
-
-
 def fact_invoice(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:
     """Load the payment fact together with its dimensions; returns the written fact."""
     root = root or build_root(spark, data_dir)
-    paths = write_warehouse(spark, ledger_frame(spark, data_dir), root, new_run_id())
+    paths = write_warehouse(spark, lines_frame(spark, data_dir), root, new_run_id())
     return read_star(spark, paths).fact
 
 
@@ -180,7 +209,7 @@ def run_monthly_reports(spark: SparkSession, data_dir: str, root: str = None) ->
     """
     root = root or build_root(spark, data_dir)
     run_id = new_run_id()
-    paths = write_warehouse(spark, ledger_frame(spark, data_dir), root, run_id)
+    paths = write_warehouse(spark, lines_frame(spark, data_dir), root, run_id)
     s = read_star(spark, paths)
     outputs = {
         "top_suppliers_overall": reports.top_suppliers(s),
@@ -209,8 +238,16 @@ def reports_for_period(spark: SparkSession, data_dir: str, start: str = "2015-07
     it.  Earlier months play no part: previous ranks and cumulative spend begin with the period.
     """
     root = root or build_root(spark, data_dir)
-    s, period, run_id = stored_star(spark, data_dir, root), {"start": start, "end": end}, new_run_id()
-    results = {
+    s, run_id = stored_star(spark, data_dir, root), new_run_id()
+    results = spend_reports(s, start=start, end=end)
+    paths = {name: sinks.write_snapshot(df, f"{root}/period_reports", name, run_id) for name, df in results.items()}
+    sinks.commit_snapshots(spark, f"{root}/period_reports", run_id, paths)
+    return reports_together({name: spark.read.schema(results[name].schema).parquet(path) for name, path in paths.items()})
+
+
+def spend_reports(s: Star, **period) -> dict:
+    """The five spend reports by name, with ``name`` and ``spend`` for their own column names."""
+    return {
         "top_suppliers_overall": reports.top_suppliers(s, **period).withColumnsRenamed({"supplier_name": "name", "total_spend": "spend"}),
         "top_suppliers_monthly": reports.top_suppliers_by_month(s, **period).withColumnsRenamed({"supplier_name": "name", "monthly_spend": "spend"}),
         "expense_types_above_average": reports.types_above_average(s, **period).withColumnsRenamed({"expense_type": "name", "two_month_spend": "spend"}),
@@ -219,17 +256,18 @@ def reports_for_period(spark: SparkSession, data_dir: str, start: str = "2015-07
             {"supplier_name": "name", "monthly_spend": "spend", "supplier_rank": "rank_position"}
         ),
     }
-    paths = {name: sinks.write_snapshot(df, f"{root}/period_reports", name, run_id) for name, df in results.items()}
-    sinks.commit_snapshots(spark, f"{root}/period_reports", run_id, paths)
+
+
+def reports_together(results: dict) -> DataFrame:
+    """The rows of all reports with the columns of ``REPORT_COLUMNS``, NULL where a report lacks one."""
     whole = None
-    for name, path in paths.items():
-        part = spark.read.schema(results[name].schema).parquet(path)
-        part = part.select(F.lit(name).alias("report"), *[F.col(c) if c in part.columns else F.lit(None).cast(t).alias(c) for c, t in _PERIOD_COLUMNS.items()])
+    for name, df in results.items():
+        part = df.select(F.lit(name).alias("report"), *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in REPORT_COLUMNS.items()])
         whole = part if whole is None else whole.unionByName(part)
     return whole
 
 
-_PERIOD_COLUMNS = {
+REPORT_COLUMNS = {
     "year": "int",
     "month_name": "string",
     "name": "string",

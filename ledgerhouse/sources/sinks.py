@@ -5,8 +5,13 @@ named by its run id and then records it in an append-only ``_runs`` log
 beside the snapshots.  Readers take the latest recorded snapshot, so a
 rebuild replaces earlier output for every reader without deleting anything,
 and a run that stops half-way is simply never recorded.
+
+The snapshot of a partitioned table may be made of partition folders of
+several runs, so that a run that changes a few months writes only those.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,8 +43,8 @@ def write_snapshot(df: DataFrame, root: str, table: str, run_id: str, partition_
 
 
 def commit_snapshots(spark: SparkSession, root: str, run_id: str, paths: dict) -> None:
-    """Record the snapshots of one run; from now on they are the current tables."""
-    rows = [(run_id, table, path) for table, path in sorted(paths.items())]
+    """Record the snapshots of one run, a path or a list of partition folders each; from now on they are the current tables."""
+    rows = [(run_id, table, p) for table, path in sorted(paths.items()) for p in ([path] if isinstance(path, str) else path)]
     spark.createDataFrame(rows, _RUN_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/{_RUNS}")
 
 
@@ -49,6 +54,33 @@ def latest_snapshot(spark: SparkSession, root: str, table: str):
     return row["p"] if row else None
 
 
+def latest_folders(spark: SparkSession, root: str, table: str) -> list:
+    """All folders of the latest committed snapshot of ``table``; empty if there is none."""
+    runs = read_log(spark, f"{root}/{_RUNS}", _RUN_SCHEMA).where(F.col("table") == table).groupBy("run_id").agg(F.collect_list("path").alias("paths"))
+    row = runs.orderBy(F.desc("run_id")).limit(1).first()
+    return sorted(row["paths"]) if row else []
+
+
+def read_folders(spark: SparkSession, folders, schema: str, partition: str) -> DataFrame:
+    """The rows of a snapshot's folders, whole runs or folders of single ``partition`` values."""
+    runs = {}
+    for folder in [folders] if isinstance(folders, str) else folders:
+        runs.setdefault(folder.split(f"/{partition}=")[0], []).append(folder)
+    frames = [spark.read.schema(schema).option("basePath", run).parquet(*some) for run, some in sorted(runs.items())]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def partition_folders(spark: SparkSession, folders, schema: str, partition: str) -> dict:
+    """{partition value: folder} of a snapshot, a folder for each value."""
+    found = {}
+    for folder in folders:
+        values = read_folders(spark, folder, schema, partition).select(partition).distinct().collect()
+        for value in (row[0] for row in values):
+            name = f"/{partition}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+            found[value] = folder if folder.endswith(name) else folder + name
+    return found
+
+
 def export_json_document(df: DataFrame, path: str) -> None:
     """Write a one-row, one-column DataFrame of JSON text as a text file."""
     df.coalesce(1).write.mode("errorifexists").text(path)

@@ -187,9 +187,33 @@ def test_overlapping_runs_load_no_file_twice(spark, scratch, monkeypatch):
         whole(*args)
 
     monkeypatch.setattr(incremental, "load_files", overtaken)
-    with pytest.raises(RuntimeError, match="another run"):
-        incremental.incremental_month_load(spark, d, root)
-    assert incremental.read_table(spark, incremental.warehouse_path(spark, d, root), "fact_invoice").count() == 1
+    record = incremental.incremental_month_load(spark, d, root)
+    wh = incremental.warehouse_path(spark, d, root)
+    assert record.count() == incremental.read_table(spark, wh, "fact_invoice").count() == 1
+    assert len(incremental.valid_commits(spark, wh)) == 1 and commit_log.commits(spark, wh).count() == 2
+
+
+def test_reports_follow_every_load(spark, scratch, monkeypatch):
+    from ledgerhouse.plans.ledger import star_frame
+
+    # The landed files of four months, as if no others had been published.
+    d, folder, root = data_dir("sf0.001"), _fresh(scratch, "landing"), _fresh(scratch, "reported")
+    files = tables.feed_files(spark, d)
+    months = [r.m for r in files.select(F.trunc("received_at", "month").alias("m")).distinct().orderBy("m").limit(4).collect()]
+    files = files.where(F.trunc("received_at", "month").isin(months))
+    rows = tables.payment_rows(spark, d).join(files.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
+    for name in ("denylist_docs", "blocked_names"):
+        tables.read_table(spark, d, name).write.parquet(f"{folder}/{name}.parquet")
+    files.write.parquet(f"{folder}/feed_files.parquet")
+    rows.write.parquet(f"{folder}/payment_rows.parquet")
+
+    written, refresh = [], incremental.refresh_reports
+    monkeypatch.setattr(incremental, "refresh_reports", lambda *a: written.append((len(a[2]), refresh(*a))) or written[-1][1])
+    got = incremental.reports_after_loads(spark, folder, root)
+    text = lambda df: sorted(map(str, df.collect()))
+    assert text(got) == text(warehouse.reports_together(warehouse.spend_reports(star_frame(spark, folder)))) and got.count() > 50
+    assert [n for n, _ in written] == [1, 2, 3, 4]
+    assert text(incremental.reports_after_loads(spark, folder, root)) == text(got)
 
 
 def test_constraint_check_reports_planted_keys(spark, scratch):
