@@ -25,17 +25,20 @@ _INLINE = frozenset(
 )
 _MAIN = frozenset(["article", "main"])
 _NEVER = frozenset("head script style noscript template iframe object svg canvas nav footer aside form button select textarea dialog menu".split())
-#: Words in an element's class, id or role that mark it as no part of the article.
+#: Whole class names, ids and roles, apart from a number at their end, that mark an element as no part of the article.
 _MARKED = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies footer masthead menu nav navbar"
-    " navigation newsletter notice popup promo related search share sharing sidebar social sponsor sponsored toolbar".split()
+    " navigation newsletter notice popup promo related search share sharing sidebar social sponsor sponsored toolbar"
+    " site-header site-footer site-nav main-menu comment-list comments-area cookie-banner cookie-notice share-buttons related-posts ad-container".split()
 )
+#: Standings of a line: in an article, in one that a class calls something else, open, in a part marked by its class, and in one marked by its element.
+_ARTICLE, _DOUBTFUL, _OPEN, _MARKED_PART, _NO_TEXT = 2, 1, 0, -1, -2
 #: Elements that a new one of the same kind closes, inside the nearest of the given elements.
 _ITEMS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 
 
 class _Lines(HTMLParser):
-    """Blocks of text with their standing: 1 in an article, -1 in a part that is none, 0 elsewhere."""
+    """Blocks of text with their standing."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -70,11 +73,15 @@ class _Lines(HTMLParser):
             if tag in _ITEMS:
                 self._close(tag, _ITEMS[tag])
         around = self._standing()
-        marks = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z0-9]+", v.lower())}
-        if around < 0 or tag in _NEVER or marks & _MARKED or any(k == "hidden" for k, _ in attrs) or (tag == "header" and not around):
-            around = -1 if tag not in ("html", "body") else around
-        elif tag in _MAIN:
-            around = 1
+        names = (re.sub(r"[-_]?\d+$", "", name) for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split())
+        marked = not _MARKED.isdisjoint(names)
+        if tag in _NEVER or any(k == "hidden" for k, _ in attrs) or (tag == "header" and around == _OPEN):
+            around = _NO_TEXT
+        elif tag in _MAIN and around != _NO_TEXT:
+            # Reader comments may be articles too, so one that a class calls something else only counts if there is no other.
+            around = _DOUBTFUL if marked or around in (_MARKED_PART, _DOUBTFUL) else _ARTICLE
+        elif marked and around != _NO_TEXT and tag not in ("html", "body"):
+            around = _MARKED_PART
         if tag in _INLINE and around != self._standing():
             self._end_line()
         self.open.append((tag, around))
@@ -134,9 +141,8 @@ def common_lines(a, b):
 
 def main_text(lines, shared):
     """The page's own blocks, joined by blank lines."""
-    marked = any(standing > 0 for _, standing in lines)
-    shared = set(shared or ())
-    return "\n\n".join(t for i, (t, standing) in enumerate(lines) if standing > 0 or not (marked or standing < 0 or i in shared))
+    best, shared = max((standing for _, standing in lines), default=_OPEN), set(shared or ())
+    return "\n\n".join(t for i, (t, standing) in enumerate(lines) if standing == best and (best > _OPEN or (best == _OPEN and i not in shared)))
 
 
 def _hashed(batches):

@@ -23,6 +23,20 @@ def test_article_blocks():
     assert page_text.main_text(page_text.page_lines("a < b &amp; c"), []) == "a < b & c"
 
 
+def test_class_names_never_empty_an_article():
+    read = lambda html: page_text.main_text(page_text.page_lines(html), [])
+    for html in (
+        '<article class="post has-sidebar">own</article>',
+        '<div class="comments-open"><article>own</article></div>',
+        '<div class="sidebar"><article>own</article></div>',
+        '<main class="search">own<div class="share">x</div></main><div class="ad">x</div>',
+        '<body class="menu"><div id="ad-free">own</div><nav>x</nav>',
+        '<article>own</article><div class="comments"><article class="comment">x</article></div>',
+    ):
+        assert read(html) == "own", html
+    assert read('<div class="ad">x</div><footer>y</footer><nav><article>z</article></nav>') == ""
+
+
 def test_common_lines_are_as_many_as_possible():
     a, b = "abcabba", "cbabac"
     found = page_text.common_lines(a, b)
