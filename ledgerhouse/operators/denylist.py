@@ -1,6 +1,6 @@
 """Supplier denylists: XML documents and the inline blocked-name list."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.keys import squashed_key, trimmed_key
@@ -44,6 +44,11 @@ def denylist_names(docs: DataFrame) -> DataFrame:
     )
 
 
+def from_names(spark: SparkSession, names) -> DataFrame:
+    """A denylist (``supplier_name``) of names given directly; None entries stay and match nothing."""
+    return spark.createDataFrame([(name,) for name in names], "supplier_name string")
+
+
 def trimmed_keys(names: DataFrame, col: str = "supplier_name") -> DataFrame:
     """Distinct trimmed keys (``_k``) of the non-NULL names of a list."""
     return names.select(trimmed_key(col).alias("_k")).where(F.col("_k").isNotNull()).distinct()

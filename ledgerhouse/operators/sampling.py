@@ -11,13 +11,17 @@ def stratified_sample(df: DataFrame, stratum_col: str, fraction: float, seed: in
     out empty keeps its row with the smallest draw.
 
     A row's draw is a hash of the seed and its own values, so a seed gives the same
-    sample however the rows were joined or dealt over tasks; equal rows share
-    a draw.  The per-stratum summary (rows drawn, smallest draw) is a partial aggregate,
+    sample however the rows were joined or dealt over tasks.  Equal rows are counted and
+    then numbered, and the number enters the hash, so each has a draw of its own.  The per-stratum summary (rows drawn, smallest draw) is a partial aggregate,
     one row per stratum, so no stratum is gathered into one task however
     large it is.
     """
-    whole = F.xxhash64(F.lit(seed), F.to_json(F.struct(*df.columns)))
-    drawn = stored(df.withColumn("_u", (F.shiftrightunsigned(whole, 11) / F.lit(2.0**53))))
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    # In steps of a thousand, so that no array grows with the number of equal rows.
+    blocks = counted.withColumn("_from", F.explode(F.expr("sequence(1L, _n, 1000L)")))
+    each = blocks.withColumn("_i", F.explode(F.expr("sequence(_from, least(_n, _from + 999))")))
+    whole = F.xxhash64(F.lit(seed), F.to_json(F.struct(*df.columns)), F.col("_i"))
+    drawn = stored(each.select(*df.columns, (F.shiftrightunsigned(whole, 11) / F.lit(2.0**53)).alias("_u")))
     summary = drawn.groupBy(F.col(stratum_col).alias("_stratum")).agg(
         F.count_if(F.col("_u") < fraction).alias("_kept"), F.min("_u").alias("_least")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.config import new_run_id, output_root
 from ledgerhouse.functions.keys import squashed_key
-from ledgerhouse.functions.parsing import WITHHELD_TOKEN, mask_withheld, mask_withheld_trimmed
+from ledgerhouse.functions.parsing import WITHHELD_TOKEN, mask_withheld, mask_withheld_trimmed, parse_amount
 from ledgerhouse.operators import cleaning, denylist
 from ledgerhouse.operators.similar import within_two_edits
 from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, denylist_inputs, ledger_frame
@@ -105,6 +105,31 @@ def mask_withheld_suppliers_trimmed(spark: SparkSession, data_dir: str, token: s
     )
 
 
+#: Suppliers that ``exclude_named_suppliers`` removes unless told otherwise.
+NAMED_SUPPLIERS = ["MERIDIAN SHARED SERVICES LTD", "Sulhalros PrintLimited", "PARKORVAL CLEANING LTD", "parkorval cleaning ltd", "NO SUCH SUPPLIER LTD"]
+
+
+def exclude_named_suppliers(spark: SparkSession, data_dir: str, names=tuple(NAMED_SUPPLIERS), root: str = None) -> DataFrame:
+    """Remove payments to the named suppliers from the lines that the XML denylists leave; returns what each name removed.
+
+    Names match as those of the inline list do, so case, spaces and repeats don't matter.  The lines are written once, those left as
+    ``named=false`` and those removed as ``named=true``.
+    """
+    root, run_id = root or f"{output_root(spark)}/without_named", new_run_id()
+    listed = denylist.from_names(spark, names)
+    rows = cleaning.drop_blank_rows(tables.payment_rows(spark, data_dir, PAYMENT_ROW_COLUMNS))
+    flagged = cleaning.flag_exclusions(rows, denylist_inputs(spark, data_dir)[0], listed).where("removed_by IS NULL OR removed_by = 'inline'")
+    marked = flagged.withColumn("named", F.col("removed_by").isNotNull()).drop("removed_by")
+    path = sinks.write_snapshot(marked, root, "payment_lines", run_id, ["named"])
+    sinks.commit_snapshots(spark, root, run_id, {"payment_lines": path})
+    removed = spark.read.schema(marked.schema).parquet(path).where("named").groupBy(squashed_key("supplier").alias("squashed_key"))
+    counted = removed.agg(F.count("*").alias("n"), F.sum(parse_amount("amount")).cast("decimal(38,2)").alias("removed_spend"))
+    asked = listed.where("supplier_name IS NOT NULL").groupBy(squashed_key("supplier_name").alias("squashed_key")).agg(F.min("supplier_name").alias("supplier_name"))
+    return asked.join(counted, "squashed_key", "left").select(
+        "squashed_key", "supplier_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("removed_rows"), "removed_spend"
+    )
+
+
 def denylist_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers still in the ledger whose squashed keys are within two edits of a denylisted name's."""
     names, blocked = denylist_inputs(spark, data_dir)

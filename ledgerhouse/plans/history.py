@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.keys import label, squashed_key, text_key, trimmed_key
+from ledgerhouse.functions.parsing import parse_amount, parse_payment_date
 from ledgerhouse.operators import cleaning, denylist
 from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, ledger_frame
 from ledgerhouse.sources import tables
@@ -11,6 +12,11 @@ from ledgerhouse.sources import tables
 MONEY_SUM = "decimal(38,2)"
 
 
+def utc(column: str):
+    """A timestamp that shows the UTC clock in the session's time zone, for dates and months."""
+    return F.to_utc_timestamp(column, F.current_timezone())
+
+
 def denylist_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first listing of each removed supplier, and how many payment lines its removal took.
 
@@ -18,6 +24,24 @@ def denylist_history(spark: SparkSession, data_dir: str) -> DataFrame:
     in the exclusion passes.  Each supplier spelling is counted once before it
     meets the lists, which are reduced to their earliest entry per match key.
     """
+    rows = cleaning.drop_blank_rows(tables.payment_rows(spark, data_dir))
+    suppliers = rows.where(F.col("supplier").isNotNull()).groupBy(text_key("supplier").alias("text_key")).agg(F.count(F.lit(1)).alias("removed_rows"))
+
+    met = with_first_listings(spark, data_dir, suppliers)
+    listing = F.coalesce("xml", "inline")
+    return met.where(listing.isNotNull()).select(
+        "text_key",
+        F.when(F.col("xml").isNotNull(), "xml").otherwise("inline").alias("denylist"),
+        listing["id"].alias("listing_id"),
+        listing["list_name"].alias("list_name"),
+        listing["at"].alias("listed_at"),
+        "removed_rows",
+    )
+
+
+def with_first_listings(spark: SparkSession, data_dir: str, suppliers: DataFrame) -> DataFrame:
+    """``suppliers`` (by ``text_key``) with the earliest listing (at, id, list_name) on the XML documents, reissues
+    included, as ``xml`` and on the inline list as ``inline``; NULL where a supplier is not listed."""
     docs = tables.denylist_docs(spark, data_dir).unionByName(tables.read_table(spark, data_dir, "denylist_reissues"))
     issued = docs.select("doc_id", "list_name", "issued_at")
     names = denylist.denylist_names(docs).join(issued, "doc_id").select(
@@ -27,21 +51,24 @@ def denylist_history(spark: SparkSession, data_dir: str) -> DataFrame:
         squashed_key("supplier_name").alias("_k"),
         F.struct(F.col("listed_at").alias("at"), F.col("entry_id").alias("id"), F.lit(None).cast("string").alias("list_name")).alias("listing"),
     )
-    rows = cleaning.drop_blank_rows(tables.payment_rows(spark, data_dir))
-    suppliers = rows.where(F.col("supplier").isNotNull()).groupBy(text_key("supplier").alias("text_key")).agg(F.count(F.lit(1)).alias("removed_rows"))
-
     first_xml = names.groupBy("_k").agg(F.min("listing").alias("xml"))
     first_inline = blocked.groupBy("_k").agg(F.min("listing").alias("inline"))
     met = suppliers.withColumn("_k", trimmed_key("text_key")).join(first_xml, "_k", "left").drop("_k")
-    met = met.withColumn("_k", squashed_key("text_key")).join(first_inline, "_k", "left")
-    listing = F.coalesce("xml", "inline")
-    return met.where(listing.isNotNull()).select(
-        "text_key",
-        F.when(F.col("xml").isNotNull(), "xml").otherwise("inline").alias("denylist"),
-        listing["id"].alias("listing_id"),
-        listing["list_name"].alias("list_name"),
-        listing["at"].alias("listed_at"),
-        "removed_rows",
+    return met.withColumn("_k", squashed_key("text_key")).join(first_inline, "_k", "left").drop("_k")
+
+
+def payments_after_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each publishing body went on paying to suppliers after the day (UTC) they were first denylisted.
+
+    Payments are added up by body, supplier and day before they meet the lists, so a large supplier's lines are not shuffled.
+    """
+    rows = tables.payment_rows(spark, data_dir, ["entity", "supplier", "date_of_payment", "amount"]).where("supplier IS NOT NULL")
+    paid = rows.select(F.trim("entity").alias("entity"), text_key("supplier").alias("text_key"), parse_payment_date("date_of_payment").alias("day"), parse_amount("amount").alias("amount"))
+    daily = paid.where("day IS NOT NULL").groupBy("entity", "text_key", "day").agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
+    listed = with_first_listings(spark, data_dir, daily).withColumn("listed_at", F.least("xml.at", "inline.at"))
+    late = listed.where(F.col("day") > F.to_date(utc("listed_at")))
+    return late.groupBy("entity", "text_key", "listed_at").agg(
+        F.sum("n").alias("payments"), F.sum("amount").cast(MONEY_SUM).alias("spend"), F.min("day").alias("first_payment"), F.max("day").alias("last_payment")
     )
 
 
@@ -69,7 +96,7 @@ def spend_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     Files are added up by payment month first; they then enter and leave running totals,
     so a file is never repeated for the snapshots it lasts.
     """
-    received = F.trunc("received_at", "month")
+    received = F.trunc(utc("received_at"), "month")
     newer = Window.partitionBy("entity", "period_start").orderBy(F.col("version").desc()).rangeBetween(Window.unboundedPreceding, -1)
     files = tables.feed_files(spark, data_dir).select("file_name", received.alias("comes"), F.min(received).over(newer).alias("goes"))
     files = files.where("goes IS NULL OR goes > comes")

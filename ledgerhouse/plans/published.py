@@ -32,6 +32,7 @@ def _records(columns):
             except (UnicodeDecodeError, LookupError):
                 yield [name, "cannot be decoded", *[None] * len(columns)]
                 return
+            csv.field_size_limit(2**31 - 1)  # descriptions may be long; the default ends a file at 131,072 characters
             lines = csv.reader(io.StringIO(text, newline=""))
             header = [h.strip().lower().replace(" ", "_") for h in next(lines, [])]
             places = [header.index(c) if c in header else None for c in columns]

@@ -99,16 +99,10 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
 def supersede_resent_files(spark: SparkSession, data_dir: str, target: str = None) -> DataFrame:
     """Keep only the latest version of each publisher's monthly file.
 
-    Files are merged into a current-ledger table in landing order, one merge
-    per landing year; the result is the current lines.
+    All files are merged into a current-ledger table in one pass; the result is the current lines.
     """
     target = target or f"{output_root(spark)}/current_ledger/run={new_run_id()}"
-    files = tables.feed_files(spark, data_dir, FILE_COLUMNS).withColumn("_b", F.year("received_at"))
-    rows = tables.payment_rows(spark, data_dir, PAYMENT_ROW_COLUMNS)
-    # One value per landing year: a bounded list.
-    landing_years = sorted(r["_b"] for r in files.select("_b").distinct().collect())
-    for year in landing_years:
-        merge_files(spark, target, rows, files.where(F.col("_b") == year).drop("_b"))
+    merge_files(spark, target, tables.payment_rows(spark, data_dir, PAYMENT_ROW_COLUMNS), tables.feed_files(spark, data_dir, FILE_COLUMNS))
     return read_current(spark, target)
 
 

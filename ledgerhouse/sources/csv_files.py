@@ -18,7 +18,7 @@ from ledgerhouse.sources.sinks import read_csv
 
 def normalise_header_name(name: str) -> str:
     """Header name to staging name: trimmed, lower-cased, spaces read as underscores."""
-    return name.strip().lower().replace(" ", "_")
+    return name.removeprefix("\ufeff").strip().lower().replace(" ", "_")
 
 
 def header_layout(names) -> str:
@@ -53,7 +53,14 @@ def read_layout_group(spark: SparkSession, paths, encoding: str = "UTF-8") -> Da
     partition folder when the files are laid out that way, else the file's
     own name.
     """
-    return conform_to_staging(read_csv(spark, list(paths), encoding=encoding, file_name_col="source_file"))
+    spark_name = {"utf-8-sig": "UTF-8", "windows-1252": "ISO-8859-1"}.get(encoding.lower(), encoding)
+    lines = conform_to_staging(read_csv(spark, list(paths), encoding=spark_name, file_name_col="source_file"))
+    if encoding.lower() != "windows-1252":
+        return lines
+    # Spark has no reader for windows-1252, which differs from ISO-8859-1 in these characters only.
+    codes = {chr(i): bytes([i]).decode("cp1252", "ignore") for i in range(0x80, 0xA0)}
+    codes = {a: b for a, b in codes.items() if b}
+    return lines.select(*[F.translate(c, "".join(codes), "".join(codes.values())).alias(c) if c in STAGING_COLUMNS else c for c in lines.columns])
 
 
 def read_monthly_files(spark: SparkSession, groups) -> DataFrame:

@@ -150,3 +150,15 @@ def test_a_long_chain_is_one_component(spark):
 
     edges = spark.range(300).selectExpr("id AS node", "id AS group").union(spark.range(299).selectExpr("id + 1", "id"))
     assert {r.component for r in connected_components(edges).collect()} == {0}
+
+
+def test_equal_rows_are_drawn_apart(spark):
+    from ledgerhouse.operators.sampling import stratified_sample
+
+    # A hundred rows that each occur 2,500 times.
+    rows = spark.range(250_000).selectExpr("id % 100 AS id", "'all' AS stratum")
+    for seed in range(4):
+        drawn = stratified_sample(rows, "stratum", 0.01, seed).groupBy("id").count().collect()
+        assert abs(sum(r["count"] for r in drawn) - 2500) <= 4 * 50 + 1 and max(r["count"] for r in drawn) < 60
+    rare = stratified_sample(rows.where("id = 7").limit(3), "stratum", 1e-9, 1)
+    assert rare.count() == 1

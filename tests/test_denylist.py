@@ -4,7 +4,9 @@ import xml.etree.ElementTree as ET
 
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators import denylist
+from ledgerhouse.operators import cleaning, denylist
+from ledgerhouse.sources import tables
+from tests.conftest import data_dir
 
 # Denylist documents made up for the test: valid ones, broken ones and edge cases.
 DOCS = [
@@ -122,3 +124,48 @@ def test_names_within_two_edits_equal_comparing_every_pair(spark):
     want = {(a, b, distance(a, b)) for a in names for b in names[::2] + ["zzzz"] if a and b and distance(a, b) <= 2}
     got = [tuple(r) for r in within_two_edits(left, right, "a", "b").collect()]
     assert set(got) == want and len(got) == len(want)
+
+
+def test_named_suppliers_are_removed_whatever_their_spelling(spark, scratch):
+    import tempfile
+
+    from ledgerhouse.plans import denylists, ledger
+    from ledgerhouse.sources import sinks
+
+    d, root = data_dir("odd"), tempfile.mkdtemp(prefix="named-", dir=scratch)
+    before = {}
+    for r in cleaning.exclude_trimmed(cleaning.drop_blank_rows(tables.payment_rows(spark, d)), ledger.denylist_inputs(spark, d)[0]).select("supplier").collect():
+        key = None if r.supplier is None else r.supplier.lower().translate(dict.fromkeys(map(ord, " \t\u00a0")))
+        before[key] = before.get(key, 0) + 1
+    large = max((k for k in before if k), key=before.get)
+    names = [large.upper(), " ".join(large), None, "No Such Supplier", "NOSUCH SUPPLIER"]
+    got = {r.squashed_key: (r.supplier_name, r.removed_rows) for r in denylists.exclude_named_suppliers(spark, d, names, root).collect()}
+    assert got == {large: (min(names[:2]), before[large]), "nosuchsupplier": ("NOSUCH SUPPLIER", 0)}
+    left = spark.read.parquet(*sinks.latest_folders(spark, root, "payment_lines")).where("NOT named")
+    assert left.count() == sum(before.values()) - before[large]
+    assert denylists.exclude_named_suppliers(spark, d, [], root).collect() == []
+
+
+def test_payments_after_the_day_of_listing(spark, scratch):
+    import datetime
+    import tempfile
+
+    from ledgerhouse.plans import history
+
+    # Payments and listings made up for the test.
+    folder, day = tempfile.mkdtemp(prefix="late-", dir=scratch), lambda n: datetime.datetime(2017, 1, n, 23, 30)
+    rows = [("Body ", " ACME", "05-01-2017", "1"), ("Body", " acme ", "06-01-2017", "2"), ("Body", " ACME", "07-01-2017", "x"), (None, " ACME", "09-01-2017", None)]
+    rows += [("Body", " ACME", None, "9"), ("Body", "B & C", "31-12-2017", "4"), ("Body", "FREE", "31-12-2017", "5"), ("Body", None, "31-12-2017", "5")]
+    spark.createDataFrame(rows, "entity string, supplier string, date_of_payment string, amount string").write.parquet(f"{folder}/payment_rows.parquet")
+    xml = '<Suppliers><Supplier SupplierName="{}"/></Suppliers>'
+    docs = lambda rows: spark.createDataFrame(rows, "doc_id long, list_name string, issued_at timestamp, xml_text string").write
+    docs([(1, "l", day(8), xml.format("Acme")), (2, "bad", day(1), "<Suppliers>")]).parquet(f"{folder}/denylist_docs.parquet")
+    docs([(3, "l", day(5), xml.format("ACME "))]).parquet(f"{folder}/denylist_reissues.parquet")
+    spark.createDataFrame([(7, "b&c", day(9))], "entry_id long, supplier_name string, listed_at timestamp").write.parquet(f"{folder}/blocked_names.parquet")
+    got = {(r.entity, r.text_key): tuple(r)[2:] for r in history.payments_after_listing(spark, folder).collect()}
+    date = lambda *a: datetime.date(2017, *a)
+    assert got == {
+        ("Body", " acme"): (day(5), 2, 2, date(1, 6), date(1, 7)),
+        (None, " acme"): (day(5), 1, None, date(1, 9), date(1, 9)),
+        ("Body", "b & c"): (day(9), 1, 4, date(12, 31), date(12, 31)),
+    }

@@ -235,7 +235,7 @@ def _published(spark, scratch):
                 "Supplier Post Code", "Supplier Type", "Contract Number", "Project Code", "Expenditure Type"]
     layouts = [standard, standard[:12], standard[::-1], [h.lower().replace(" ", "_") for h in standard]]
     row = {"Entity": "Body", "Date of Payment": "01-02-2017", "Expense Type": "Café", "Expense Area": "North", "Supplier": 'Ann "A", Ltd', "Transaction Number": "TX1", "Amount": "£1,234.50"}
-    low = {k.lower().replace(" ", "_"): v for k, v in row.items()}
+    low = {k.lower().replace(" ", "_"): v for k, v in row.items()} | {"description": "x" * 200_000}
 
     def text(header, *more):
         quoted = lambda v: '"' + v.replace('"', '""') + '"' if any(c in v for c in ',"\n') else v

@@ -48,3 +48,18 @@ def test_files_of_three_layouts_align_by_name(spark, scratch):
     assert (c.department, c.entity, c.supplier, c.amount, c.supplier_post_code, c.description) == ("D3", "E3", "OAK", "-4.50", "ZZ9", "")
     blank = rows[("spend-A-2015-07.csv", None)]
     assert all(getattr(blank, col) is None for col in STAGING_COLUMNS if col not in ("department", "entity"))
+
+
+def test_every_declared_encoding_is_read(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="csv-", dir=scratch)
+    groups, supplier = [], "Café “Ž” – €5"
+    for encoding in ("utf-8", "utf-8-sig", "windows-1252", "iso-8859-1"):
+        name = supplier if encoding != "iso-8859-1" else "Café £5"
+        path = os.path.join(folder, f"{encoding}.csv")
+        with open(path, "w", encoding=encoding) as f:
+            f.write(f"Supplier,Description\n{name},{'x' * 200_000}\n")
+        groups.append(([path], encoding))
+    staged = staging.stage_files(spark, groups, root=os.path.join(folder, "warehouse"))
+    got = {r.source_file: (r.supplier, len(r.description)) for r in staged.collect()}
+    assert got.pop("iso-8859-1.csv") == ("Café £5", 200_000)
+    assert len(got) == 3 and set(got.values()) == {(supplier, 200_000)}
