@@ -7,6 +7,7 @@ from ledgerhouse.config import new_run_id, output_root
 from ledgerhouse.functions.keys import squashed_key
 from ledgerhouse.functions.parsing import WITHHELD_TOKEN, mask_withheld, mask_withheld_trimmed, parse_amount
 from ledgerhouse.operators import cleaning, denylist
+from ledgerhouse.operators.ranking import rank_desc_in_large_groups
 from ledgerhouse.operators.similar import within_two_edits
 from ledgerhouse.plans.ledger import CLEAN_LEDGER_CTES, denylist_inputs, ledger_frame
 from ledgerhouse.schemas import PAYMENT_ROW_COLUMNS
@@ -143,6 +144,34 @@ def denylist_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return near.join(suppliers, "supplier_key").select("supplier_key", "listed_key", "distance", "payments", "spend")
 
 
+def denylist_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near misses for finance staff to confirm or dismiss, largest spend first, with the spellings that they read.
+
+    Equal spend shares a position.  Spellings are looked up only for suppliers in the queue.
+    """
+    near = stored(denylist_near_misses(spark, data_dir))
+    spelled = lambda df, key: df.where("supplier_name IS NOT NULL").groupBy(squashed_key("supplier_name").alias(key))
+    ledger = ledger_frame(spark, data_dir).select(F.col("supplier").alias("supplier_name"))
+    queued = near.select("supplier_key").distinct()
+    suppliers = spelled(ledger.join(queued, squashed_key("supplier_name") == queued["supplier_key"], "left_semi"), "supplier_key")
+    names, blocked = denylist_inputs(spark, data_dir)
+    both = names.select("supplier_name", F.lit("xml").alias("list")).union(blocked.select("supplier_name", F.lit("inline")))
+    listed = spelled(both, "listed_key").agg(F.min(F.trim("supplier_name")).alias("listed_name"), F.min("list").alias("_a"), F.max("list").alias("_b"))
+    ranked = rank_desc_in_large_groups(near.withColumn("queue", F.lit(1)), "queue", "spend", "queue_position")
+    named = ranked.join(suppliers.agg(F.min(F.trim("supplier_name")).alias("supplier")), "supplier_key").join(listed, "listed_key")
+    return named.select(
+        "queue_position",
+        "supplier_key",
+        "supplier",
+        "listed_key",
+        "listed_name",
+        F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise("both").alias("denylist"),
+        "distance",
+        "payments",
+        "spend",
+    ).orderBy("queue_position", "supplier_key", "listed_key")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _PAYMENT_COLUMNS = ", ".join(PAYMENT_ROW_COLUMNS)

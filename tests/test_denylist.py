@@ -169,3 +169,28 @@ def test_payments_after_the_day_of_listing(spark, scratch):
         (None, " acme"): (day(5), 1, None, date(1, 9), date(1, 9)),
         ("Body", "b & c"): (day(9), 1, 4, date(12, 31), date(12, 31)),
     }
+
+
+def test_review_queue_ranks_near_misses_by_spend(spark, scratch):
+    import tempfile
+
+    from ledgerhouse.plans import denylists
+    from ledgerhouse.schemas import PAYMENT_ROW_COLUMNS
+
+    # Payments and lists made up for the test.
+    folder = tempfile.mkdtemp(prefix="queue-", dir=scratch)
+    paid = [(" Oak Paper Lt", "5"), ("OAK PAPER LT", "4"), ("ELM & CO", "9"), ("Elmm & co", "9"), ("ASH LIMITED", "x"), ("Far Away", "99")]
+    rows = spark.createDataFrame(paid, "supplier string, amount string")
+    rows.select("*", *[F.lit(None).cast("string").alias(c) for c in PAYMENT_ROW_COLUMNS if c not in rows.columns]).write.parquet(f"{folder}/payment_rows.parquet")
+    names = "".join(f'<Supplier SupplierName="{n}"/>' for n in ("OAK PAPER LTD", " oak paper ltd", "ELMO & CO", "ASH LIMITEDS"))
+    docs = [(1, "l", None, f"<Suppliers>{names}</Suppliers>")]
+    spark.createDataFrame(docs, "doc_id long, list_name string, issued_at timestamp, xml_text string").write.parquet(f"{folder}/denylist_docs.parquet")
+    spark.createDataFrame([("Oak PaperLtd",), ("ASH L1MITED",), (None,)], "supplier_name string").write.parquet(f"{folder}/blocked_names.parquet")
+    got = [(r.queue_position, r.supplier, r.listed_name, r.denylist, r.distance, r.payments, r.spend) for r in denylists.denylist_review_queue(spark, folder).collect()]
+    assert got == [
+        (1, "ELM & CO", "ELMO & CO", "xml", 1, 1, 9),
+        (1, "Elmm & co", "ELMO & CO", "xml", 1, 1, 9),
+        (1, "OAK PAPER LT", "OAK PAPER LTD", "both", 1, 2, 9),
+        (4, "ASH LIMITED", "ASH L1MITED", "inline", 1, 1, None),
+        (4, "ASH LIMITED", "ASH LIMITEDS", "xml", 1, 1, None),
+    ]
