@@ -7,8 +7,9 @@ whose fingerprint lies within the radius: if two fingerprints differ in at
 most 23 bits, some block differs in at most two.  An exact comparison of
 shingle counts then decides.
 
-Only windows that hold at least one shingle of some item are fingerprinted;
-a window without any has similarity 0.
+Only windows that hold at least one shingle of some item are fingerprinted,
+and only items that share a shingle with the text are looked up; all others
+have similarity 0.
 """
 
 import numpy as np
@@ -20,6 +21,8 @@ from ledgerhouse.llm.textbytes import SHINGLE_WORDS, shingles, span_hashes, text
 from ledgerhouse.sources.tables import read_table
 
 RADIUS = 23
+#: Pairs of window and item that are compared at a time.
+COMPARED = 1 << 23
 THRESHOLD_PERCENT = 75
 #: Characters of benchmark text that one pass over the documents looks for; a larger benchmark takes more passes.
 PASS_CHARS = 20_000_000
@@ -53,9 +56,6 @@ class ItemIndex:
         self.seen[every & _U(len(self.seen) - 1)] = True
         self.prints = _fingerprints(np.array([_signs(s).sum(axis=0) for s in item_shingles]))
         self.counts = [dict(zip(*(x.tolist() for x in np.unique(s, return_counts=True)))) for s in item_shingles]
-        values = np.arange(256, dtype=np.uint8)
-        #: by block: which items lie within two bits of each value
-        self.near = [_ONES[values[:, None] ^ self.prints[None, :, k]] <= RADIUS // 8 for k in range(8)]
 
     def hits(self, hashes):
         """Positions of item shingles."""
@@ -66,10 +66,10 @@ class ItemIndex:
     def matches(self, hashes, hits):
         """{item: highest similarity} over all windows of one text that reach the threshold."""
         low, high = np.searchsorted(self.every, hashes[hits], "left"), np.searchsorted(self.every, hashes[hits], "right")
-        owners = {int(o) for a, b in set(zip(low.tolist(), high.tolist())) for o in self.owners[a:b]}
+        owners = np.unique(np.concatenate([self.owners[a:b] for a, b in set(zip(low.tolist(), high.tolist()))]))
         found, n = {}, len(hashes)
         first, last = hits[0], hits[-1] + 1
-        for length in {int(self.lengths[o]) for o in owners}:
+        for length in np.unique(self.lengths[owners]).tolist():
             begin = max(0, first - length + 1)
             piece = hashes[begin : min(n, last + length - 1)]
             width = min(length, len(piece))
@@ -77,10 +77,11 @@ class ItemIndex:
             near[hits - begin + 1] = 1
             near = near.cumsum()
             starts = np.flatnonzero(near[width:] > near[: len(near) - width])
-            items = np.flatnonzero(self.lengths == length)
+            items = owners[self.lengths[owners] == length]
+            run = min(4096, COMPARED // len(items) + 1)
             # Runs of neighbouring windows, cut where the next is far off or a run grows long.
             far = np.flatnonzero(np.diff(starts) > width) + 1
-            for some in np.split(starts, np.union1d(far, np.arange(4096, len(starts), 4096))):
+            for some in np.split(starts, np.union1d(far, np.arange(run, len(starts), run))):
                 self._compare(piece, some, width, items, found)
         return found
 
@@ -93,7 +94,7 @@ class ItemIndex:
         prints = _fingerprints(sums[starts + width] - sums[starts])
         close = np.zeros((len(starts), len(items)), bool)
         for k in range(8):
-            close |= self.near[k][prints[:, k]][:, items]
+            close |= _ONES[prints[:, k, None] ^ self.prints[items, k]] <= RADIUS // 8
         window, item = np.nonzero(close)
         bits = _ONES[prints[window] ^ self.prints[items[item]]].sum(axis=1)
         for w, i in zip(starts[window[bits <= RADIUS]].tolist(), items[item[bits <= RADIUS]].tolist()):
