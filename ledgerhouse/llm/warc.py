@@ -22,12 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.config import new_run_id, output_root
+from ledgerhouse.sources.scratch import stored
 from ledgerhouse.sources.tables import read_table
 
 #: Ids per shard, compressed bytes per file, and the smallest payload that a revisit record may stand for.
 SHARD_IDS = 4096
 ROLL_BYTES = 256 << 20
 REVISIT_BYTES = 100
+#: Bytes that one task writes or reads, about.
+TASK_BYTES = 256 << 20
 #: The tables hold no crawl time; records are dated with this unless told otherwise.
 RECORD_DATE = "1970-01-01T00:00:00Z"
 
@@ -35,6 +38,12 @@ _MANIFEST = "shard long, part int, temporary string, name string, records long,
 _RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
+def _tasks(sizes: DataFrame, column: str) -> int:
+    """How many tasks share the given bytes: more for more data, and at least the session's number."""
+    total = sizes.agg(F.sum(column)).first()[0] or 0
+    return max(int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(total // TASK_BYTES) + 1)
+
+
 def _opened(path):
     """(file system, path on it) of a path or URI."""
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
@@ -127,14 +136,14 @@ def write_archives(
     spark = pages.sparkSession
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     shard = F.floor(F.col("page_id") / shard_ids).alias("shard")
-    digests = pages.select("page_id", shard, F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size"))
+    digests = stored(pages.select("page_id", shard, F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size")))
     first = digests.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     revisits = digests.join(first.where("n > 1"), "digest").where("page_id <> first").select("page_id", "shard", F.col("first").alias("refers_to"))
 
     # A revisit's mark travels as a row of its own and sorts right before its page, so the pages are shuffled once.
     whole = pages.select("page_id", "url", "html", shard, F.lit(None).cast("long").alias("refers_to"))
     marks = revisits.select("page_id", F.lit(None).cast("string"), F.lit(None).cast("string"), "shard", "refers_to")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _tasks(digests, "size")
     rows = whole.union(marks).repartition(tasks, "shard").sortWithinPartitions("shard", "page_id", F.col("refers_to").desc())
     rows.mapInArrow(_written(root, roll_bytes, date), _MANIFEST).write.parquet(f"{root}/_written")
 
@@ -213,7 +222,7 @@ def read_archives(manifest: DataFrame, with_html: bool = False) -> DataFrame:
 
     ``with_html`` adds the payload, empty for revisits.  Every digest is checked; damage raises an error.
     """
-    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _tasks(manifest, "bytes")
     schema = _RECORD + (", html string" if with_html else "")
     return manifest.select("name").repartition(tasks, "name").mapInArrow(_read(with_html), schema)
 
