@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ledgerhouse.llm import decontamination, near_dedup
 from ledgerhouse.sources.scratch import stored
@@ -26,3 +28,23 @@ def test_every_stage_works_on_what_the_one_before_kept(spark):
             assert decontamination.drop_leaked(spark, docs, read_table(spark, d, "benchmark", ["item_id", "text"])).count() == len(before)
     assert names == ["toxicity", "line_dedup", "near_dedup", "decontamination", "piece_encoding"]
     assert docs.count() == len(before) > 100
+
+
+def test_report_adds_up(spark, tmp_path, monkeypatch):
+    # Texts made up for the test; U+00A0 and U+2003 are white space.
+    rows = [(1, "one two\u00a0three", "a", "en"), (2, "  ", "a", "en"), (3, None, None, "de"), (4, "\u00e9t\u00e9\u2003x", None, "de"), (5, "", "b", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    stages = [
+        ("shorten", lambda s, docs, d: docs.withColumn("text", F.regexp_replace("text", "^one ", ""))),
+        ("drop", lambda s, docs, d: docs.where("doc_id NOT IN (4, 5)")),
+        ("encode", lambda s, docs, d: docs.select("doc_id", F.length("text").alias("n_pieces"))),
+    ]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    df = corpus_pipeline.report(spark, str(tmp_path))
+    got = {(r.stage, r.source, r.lang): tuple(r)[4:] for r in df.collect()}
+    assert df.columns[:7] == ["step", "stage", "source", "lang", "docs_in", "docs_kept", "docs_removed"] and len(got) == 9
+    assert got["shorten", "a", "en"] == (2, 2, 0, 3, 2, 1, 16, 12, 4)
+    assert got["drop", None, "de"] == (2, 1, 1, 2, 0, 2, 9, 0, 9)
+    assert got["drop", "b", None] == (1, 0, 1, 0, 0, 0, 0, 0, 0)
+    assert got["encode", "a", "en"] == (2, 2, 0, 2, 2, 0, 12, 12, 0)
+    assert got["encode", "b", None] == (0,) * 9
