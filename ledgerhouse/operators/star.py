@@ -184,19 +184,22 @@ def star_of_totals(totals: DataFrame) -> Star:
     return Star(fact, **dimensions_of_totals(totals, text_is_key))
 
 
-def numbered_members(totals: DataFrame, before: dict = None) -> dict:
+def numbered_members(totals: DataFrame, before: dict = None, held: DataFrame = None) -> dict:
     """For each dimension, the text keys that need a number because another member has their hash.
 
-    ``before`` has the numbers given so far, which stay.  Of the members that share a hash, the one without a number
-    yet that comes first keeps the hash.  Two in a billion members collide once in some twenty builds, so the result is tiny.
+    ``before`` has the numbers given so far, which stay, and ``held`` the totals of lines that were keyed earlier.  Of the
+    members that share a hash, one of those lines keeps it, else the first by text key, so no stored key changes its meaning.
+    Two in a billion members collide once in some twenty builds, so the result is tiny.
     """
     numbered = {table: dict(known) for table, known in (before or {}).items()}
-    members = totals.where("kind <> 'dim_date'").select("kind", text_key("name").alias("tk")).distinct()
+    of = lambda lines, new: lines.where("kind <> 'dim_date'").select("kind", text_key("name").alias("tk"), F.lit(new).alias("new"))
+    each = of(totals, 1) if held is None else of(totals, 1).union(of(held, 0))
+    members = each.groupBy("kind", "tk").agg(F.min("new").alias("new"))
     hashed = members.withColumn("h", surrogate_key(F.col("tk")))
-    shared = hashed.groupBy("kind", "h").agg(F.count("*").alias("n"), F.sort_array(F.collect_list("tk")).alias("keys")).where("n > 1")
+    shared = hashed.groupBy("kind", "h").agg(F.count("*").alias("n"), F.sort_array(F.collect_list(F.struct("new", "tk"))).alias("keys")).where("n > 1")
     for row in shared.orderBy("kind", "h").collect():
         known = numbered.get(row["kind"], {})
-        for tk in [k for k in row["keys"] if k not in known][1:]:
+        for tk in [k["tk"] for k in row["keys"] if k["tk"] not in known][1:]:
             numbered.setdefault(row["kind"], known)[tk] = max(known.values(), default=0) + 1
     return numbered
 

@@ -46,9 +46,9 @@ def ledger_frame(
     return cleaning.clean_ledger(rows, names, blocked, token, list(extra), mask)
 
 
-def lines_frame(spark: SparkSession, data_dir: str, mask: str = "final") -> DataFrame:
-    """All lines that are not blank, cleaned, with the denylist that removes them if one does."""
-    return cleaning.ledger_lines(tables.payment_rows(spark, data_dir, LEDGER_INPUT_COLUMNS), *denylist_inputs(spark, data_dir), mask=mask)
+def lines_frame(spark: SparkSession, data_dir: str, mask: str = "final", table: str = tables.PAYMENT_ROWS) -> DataFrame:
+    """All lines of ``table`` that are not blank, cleaned, with the denylist that removes them if one does."""
+    return cleaning.ledger_lines(tables.read_table(spark, data_dir, table, LEDGER_INPUT_COLUMNS), *denylist_inputs(spark, data_dir), mask=mask)
 
 
 def kept_rows(spark: SparkSession, data_dir: str, columns=PAYMENT_ROW_COLUMNS) -> DataFrame:

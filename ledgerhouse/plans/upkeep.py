@@ -37,7 +37,8 @@ def _classified(docs: DataFrame) -> DataFrame:
     return stored(denylist.classify_docs(docs).join(docs.select("doc_id", "issued_at"), "doc_id"))
 
 
-def _of_months(lines: DataFrame, months: list) -> DataFrame:
+def of_months(lines: DataFrame, months: list) -> DataFrame:
+    """The lines paid in ``months``; None stands for lines without a date."""
     known = F.col("month_key").isin([m for m in months if m is not None])
     return lines.where(known | F.col("month_key").isNull() if None in months else known)
 
@@ -45,7 +46,7 @@ def _of_months(lines: DataFrame, months: list) -> DataFrame:
 def _restated(spark: SparkSession, root: str, lines: DataFrame, months: list, status, extra: dict, run_id: str) -> None:
     """Write the months anew with another ``status`` of their lines; commit only the records if there are none."""
     if months:
-        write_warehouse(spark, _of_months(lines, months).withColumn("status", status).drop("month_key", "_k", "first"), root, run_id, extra, months)
+        write_warehouse(spark, of_months(lines, months).withColumn("status", status).drop("month_key", "_k", "first"), root, run_id, extra, months)
     else:
         sinks.commit_snapshots(spark, root, run_id, extra)
 
@@ -108,7 +109,7 @@ def withdraw_denylists(spark: SparkSession, root: str, docs: DataFrame, blocked:
     return back.agg(F.sum("n").alias("restored_rows"), F.sum("spend").cast("decimal(38,2)").alias("restored_spend"))
 
 
-def _new_build(spark: SparkSession, data_dir: str, purpose: str) -> str:
+def new_build(spark: SparkSession, data_dir: str, purpose: str) -> str:
     """A warehouse of its own to change, so that the one that reports read stays as it was built."""
     root = f"{build_root(spark, data_dir)}/{purpose}/run={new_run_id()}"
     build_warehouse(spark, data_dir, root)
@@ -120,7 +121,7 @@ def apply_denylist_updates(spark: SparkSession, data_dir: str, root: str = None)
 
     ``root`` names an existing warehouse; by default a new one is built first.
     """
-    root = root or _new_build(spark, data_dir, "denylists_applied")
+    root = root or new_build(spark, data_dir, "denylists_applied")
     return apply_denylists(spark, root, tables.read_table(spark, data_dir, "denylist_reissues"))
 
 
@@ -129,5 +130,5 @@ def withdraw_denylist_document(spark: SparkSession, data_dir: str, root: str = N
 
     ``root`` names an existing warehouse; by default a new one is built first.
     """
-    root = root or _new_build(spark, data_dir, "denylists_withdrawn")
+    root = root or new_build(spark, data_dir, "denylists_withdrawn")
     return withdraw_denylists(spark, root, tables.denylist_docs(spark, data_dir), tables.blocked_names(spark, data_dir), doc_ids)

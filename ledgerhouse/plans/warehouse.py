@@ -93,7 +93,10 @@ def write_warehouse(spark: SparkSession, lines: DataFrame, root: str, run_id: st
     paths = dict(extra or {})
     with_month = lines.withColumn("month_key", star.month_key(F.col("clean_date")))
     paths["ledger_lines"], new_lines = placed("ledger_lines", _by_month(with_month), LINES_SCHEMA, ["month_key"])
-    ledger, known = read_ledger(spark, new_lines), member_numbers(spark, root) if months is not None else {}
+    ledger, known, held = read_ledger(spark, new_lines), {}, None
+    if months is not None:
+        known = member_numbers(spark, root)
+        held = sinks.read_folders(spark, sinks.latest_folders(spark, root, "ledger_totals"), star.TOTALS_SCHEMA, "month_key")
     counts = _exclusion_counts(read_lines(spark, paths["ledger_lines"]))
     # Jobs that don't need each other's results run side by side.
     with ThreadPoolExecutor(max_workers=8) as pool:
@@ -101,7 +104,7 @@ def write_warehouse(spark: SparkSession, lines: DataFrame, root: str, run_id: st
         writes = {"exclusion_counts": pool.submit(sinks.write_snapshot, counts, root, "exclusion_counts", run_id)}
         paths["ledger_totals"], _ = placed("ledger_totals", _by_month(star.monthly_totals(ledger)), star.TOTALS_SCHEMA, ["month_key"])
         totals = sinks.read_folders(spark, paths["ledger_totals"], star.TOTALS_SCHEMA, "month_key")
-        numbered = star.numbered_members(totals, known)
+        numbered = star.numbered_members(totals, known, held)
         rows = [(t, k, n) for t, some in numbered.items() for k, n in some.items()]
         small = star.dimensions_of_totals(totals, numbered=numbered) | {"member_numbers": spark.createDataFrame(rows, NUMBERS_SCHEMA).coalesce(1)}
         writes |= {t: pool.submit(sinks.write_snapshot, df, root, t, run_id) for t, df in small.items()}
