@@ -21,21 +21,25 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
-def append_rows(df: DataFrame, table_path: str, commit_id: str, partition_by=None) -> None:
+def append_rows(df: DataFrame, table_path: str, commit_id: str, partition_by=None, folder: str = "data") -> None:
     """Append rows tagged with ``commit_id``; invisible until ``commit``."""
     writer = df.withColumn("commit_id", F.lit(commit_id)).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table_path}/data")
+    writer.parquet(f"{table_path}/{folder}")
 
 
 def commit(spark: SparkSession, table_path: str, commit_id: str, note: str = "") -> None:
+    log_notes(spark, table_path, {commit_id: note})
+
+
+def log_notes(spark: SparkSession, table_path: str, notes: dict) -> None:
+    """Log a note for each commit id, all in one file, so that they take effect together."""
     import datetime
 
     now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(commit_id, now, note)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-        f"{table_path}/_commits"
-    )
+    rows = [(commit_id, now, note) for commit_id, note in sorted(notes.items())]
+    spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{table_path}/_commits")
 
 
 def read_log(spark: SparkSession, path: str, schema) -> DataFrame:

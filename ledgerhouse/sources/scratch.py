@@ -11,9 +11,11 @@ def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the cluster's checkpoint folder and read back.
 
     Later plans start from the files: nothing is computed twice, and a lost
-    executor costs only its running tasks.
+    executor costs only its running tasks.  The files go when the application ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)

@@ -193,6 +193,44 @@ def test_overlapping_runs_load_no_file_twice(spark, scratch, monkeypatch):
     assert len(incremental.valid_commits(spark, wh)) == 1 and commit_log.commits(spark, wh).count() == 2
 
 
+def test_compaction_changes_files_and_no_rows(spark, scratch, monkeypatch):
+    d, root = data_dir("sf0.001"), _fresh(scratch, "compacted")
+    wh = incremental.warehouse_path(spark, d, root)
+    seen = lambda: {t: sorted(map(str, incremental.read_table(spark, wh, t).collect())) for t in ("clean_ledger", "fact_invoice", "ledger_totals", "load_record")}
+    assert {r.rows for r in incremental.compact(spark, wh).collect()} == {0}
+    for _ in range(3):
+        incremental.incremental_month_load(spark, d, root, max_files=8)
+    before = seen()
+    got = {r.table: r for r in incremental.compact_loaded_warehouse(spark, d, root).collect()}
+    assert seen() == before and got["load_record"].rows == 24 and got["fact_invoice"].rows == len(before["fact_invoice"])
+    assert got["fact_invoice"].files_after < got["fact_invoice"].files_before and got["clean_ledger"].files_after < got["clean_ledger"].files_before
+
+    # Two runs load the same files while another compaction is under way: one of them counts, and its rows stay visible.
+    whole, log = incremental.load_files, commit_log.commit
+
+    def overtaken(*args):
+        monkeypatch.setattr(incremental, "load_files", whole)
+        incremental.incremental_month_load(spark, d, root, max_files=8)
+        whole(*args)
+
+    def compacted_first(*args):
+        monkeypatch.setattr(commit_log, "commit", log)
+        incremental.compact(spark, wh)
+        log(*args)
+
+    monkeypatch.setattr(incremental, "load_files", overtaken)
+    monkeypatch.setattr(commit_log, "commit", compacted_first)
+    assert incremental.incremental_month_load(spark, d, root, max_files=8).count() == 32
+    before = seen()
+    incremental.compact(spark, wh)
+    incremental.compact(spark, wh)
+    assert seen() == before and len(incremental.valid_commits(spark, wh)) == 4
+
+    record = incremental.incremental_month_load(spark, d, root)
+    assert record.count() == tables.feed_files(spark, d).count()
+    assert incremental.read_table(spark, wh, "fact_invoice").count() == ledger_frame(spark, d).count()
+
+
 def test_reports_follow_every_load(spark, scratch, monkeypatch):
     from ledgerhouse.plans.ledger import star_frame
 
