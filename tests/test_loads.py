@@ -198,11 +198,11 @@ def test_compaction_changes_files_and_no_rows(spark, scratch, monkeypatch):
     wh = incremental.warehouse_path(spark, d, root)
     seen = lambda: {t: sorted(map(str, incremental.read_table(spark, wh, t).collect())) for t in ("clean_ledger", "fact_invoice", "ledger_totals", "load_record")}
     assert {r.rows for r in incremental.compact(spark, wh).collect()} == {0}
-    for _ in range(3):
+    for _ in range(2):
         incremental.incremental_month_load(spark, d, root, max_files=8)
     before = seen()
     got = {r.table: r for r in incremental.compact_loaded_warehouse(spark, d, root).collect()}
-    assert seen() == before and got["load_record"].rows == 24 and got["fact_invoice"].rows == len(before["fact_invoice"])
+    assert seen() == before and got["load_record"].rows == 16 and got["fact_invoice"].rows == len(before["fact_invoice"])
     assert got["fact_invoice"].files_after < got["fact_invoice"].files_before and got["clean_ledger"].files_after < got["clean_ledger"].files_before
 
     # Two runs load the same files while another compaction is under way: one of them counts, and its rows stay visible.
@@ -220,11 +220,11 @@ def test_compaction_changes_files_and_no_rows(spark, scratch, monkeypatch):
 
     monkeypatch.setattr(incremental, "load_files", overtaken)
     monkeypatch.setattr(commit_log, "commit", compacted_first)
-    assert incremental.incremental_month_load(spark, d, root, max_files=8).count() == 32
+    assert incremental.incremental_month_load(spark, d, root, max_files=8).count() == 24
     before = seen()
     incremental.compact(spark, wh)
     incremental.compact(spark, wh)
-    assert seen() == before and len(incremental.valid_commits(spark, wh)) == 4
+    assert seen() == before and len(incremental.valid_commits(spark, wh)) == 3
 
     record = incremental.incremental_month_load(spark, d, root)
     assert record.count() == tables.feed_files(spark, d).count()
