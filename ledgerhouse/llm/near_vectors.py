@@ -6,10 +6,13 @@ only counts and spanning links leave the task, never the pairs.  A pair
 that meets in several tables counts in the first.  Large buckets are dealt in
 pairs of blocks over many tasks.
 
-Two vectors at cosine 0.95 miss each other in all 36 tables of 14 bits once
-in about 10,000 pairs.
+The number of bits grows with the logarithm of the number of vectors, so that
+buckets stay small, and the number of tables follows from it: two vectors right at the
+threshold miss each other in all tables once in about 10,000 pairs, at every size.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +23,24 @@ from ledgerhouse.sources.scratch import stored
 from ledgerhouse.sources.tables import read_table
 
 THRESHOLD = 0.95
-TABLES = 36
-BITS = 14
+#: Chance that a pair right at the threshold meets in no table.
+MISSED = 1e-4
+#: Unrelated vectors that share a bucket by chance, at most, and the bits of small tables.
+BY_CHANCE = 64
+LEAST_BITS = 14
 #: Vectors of one bucket that are compared at once, and rows of many buckets that one task call takes.
 BUCKET_BLOCK = 1024
 ROWS_PER_CALL = 20_000
 
 
+def tables_and_bits(rows, threshold=THRESHOLD, missed=MISSED):
+    """How many tables of how many bits find pairs at ``threshold`` among ``rows`` vectors, all but a part ``missed``."""
+    bits = max(LEAST_BITS, math.ceil(math.log2(max(rows, 1) / BY_CHANCE)))
+    # Each plane parts two vectors with a chance of their angle over pi.
+    met = (1 - math.acos(threshold) / math.pi) ** bits
+    return (max(1, round(math.log(missed) / math.log1p(-met))) if met < 1 else 1), bits
+
+
 def bucket_keys(vectors, tables, bits, seed=11):
     """(rows, tables) bucket numbers: the signs of ``bits`` projections per table."""
     planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], tables * bits))
@@ -99,7 +113,7 @@ def _compared(tables, bits, threshold):
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = THRESHOLD, tables: int = TABLES, bits: int = BITS, block: int = BUCKET_BLOCK
+    vectors: DataFrame, threshold: float = THRESHOLD, missed: float = MISSED, block: int = BUCKET_BLOCK
 ) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row.
 
@@ -107,7 +121,7 @@ def near_duplicate_vectors(
     ignored.  Vectors with cosine ``threshold`` or more in double precision
     are linked; equal vectors are.  Vectors that are NULL, empty or zero, or hold
     NULL or non-finite components, link with nothing, and so do vectors of different
-    lengths.  ``bits`` should grow with the logarithm of the number of rows.
+    lengths.  A pair right at the threshold is missed with a chance of ``missed``, closer ones less often.
     """
     spark = vectors.sparkSession
     vector = F.col("embedding").cast("array<double>")
@@ -119,7 +133,8 @@ def near_duplicate_vectors(
     classes = stored(whole.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
     member = whole.join(classes.select("vector", F.col("vec_id").alias("class"), "copies"), "vector").drop("vector")
 
-    signed = classes.select("vec_id", "vector").mapInPandas(_buckets(tables, bits), "vec_id long, dim int, buckets array<int>")
+    tables, bits = tables_and_bits(classes.count(), threshold, missed)
+    signed = classes.select("vec_id", "vector").mapInPandas(_buckets(tables, bits), "vec_id long, dim int, buckets array<long>")
     placed = stored(signed.select("vec_id", "dim", F.posexplode("buckets").alias("table", "bucket")))
     place = ["dim", "table", "bucket"]
     shared = placed.groupBy(*place).agg(F.count("*").alias("n")).where("n > 1")

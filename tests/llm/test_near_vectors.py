@@ -48,3 +48,17 @@ def test_links_equal_comparing_every_pair(spark):
 
 def test_empty_table(spark):
     assert near_vectors.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_buckets_stay_small_and_pairs_found_at_every_size():
+    assert near_vectors.tables_and_bits(0) == near_vectors.tables_and_bits(1_000_000) == (36, 14)
+    rng = np.random.default_rng(3)
+    for rows in (10**7, 10**9):
+        tables, bits = near_vectors.tables_and_bits(rows)
+        assert rows / 2**bits <= near_vectors.BY_CHANCE
+        a, b = rng.standard_normal((2, 300, 16))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(axis=1, keepdims=True) * a
+        b = 0.95 * a + math.sqrt(1 - 0.95**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+        keys = [near_vectors.bucket_keys(x, tables, bits) for x in (a, b)]
+        assert (keys[0] == keys[1]).any(axis=1).mean() > 0.99
