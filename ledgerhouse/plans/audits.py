@@ -118,8 +118,9 @@ def late_payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, lines dated before or after the month the file reports."""
     rows = tables.payment_rows(spark, data_dir, ["source_file", "date_of_payment"])
     files = tables.feed_files(spark, data_dir, ["file_name", "period_start"])
-    d = parse_payment_date("date_of_payment")
-    dated = rows.select("source_file", d.alias("d")).where(F.col("d").isNotNull())
+    # A file holds few dates, so lines are counted before any date is parsed or matched with the manifest.
+    counted = rows.groupBy("source_file", "date_of_payment").agg(F.count("*").alias("n"))
+    dated = counted.select("source_file", "n", parse_payment_date("date_of_payment").alias("d")).where(F.col("d").isNotNull())
     # The manifest holds one small row per file; Spark broadcasts it when its size allows.
     joined = dated.join(files, dated["source_file"] == files["file_name"])
     start = F.col("period_start")
@@ -127,8 +128,8 @@ def late_payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     later = F.col("d") >= F.add_months(start, 1)
     months_early = (F.year(start) * 12 + F.month(start)) - (F.year("d") * 12 + F.month("d"))
     per = joined.groupBy("source_file").agg(
-        F.count_if(early).alias("earlier_rows"),
-        F.count_if(later).alias("later_rows"),
+        F.sum(F.when(early, F.col("n")).otherwise(0)).alias("earlier_rows"),
+        F.sum(F.when(later, F.col("n")).otherwise(0)).alias("later_rows"),
         F.max(F.when(early, months_early)).cast("int").alias("max_months_early"),
     )
     return per.where((F.col("earlier_rows") > 0) | (F.col("later_rows") > 0))
