@@ -2,7 +2,9 @@
 
 Inputs are landing folders that receive Parquet files of payment lines (or
 of feed-file manifest rows) as they arrive; files are taken oldest first,
-``files_per_batch`` at a time.  Denylists are read once from the landed
+``BATCH_BYTES`` at a time or, where the caller says so, ``files_per_batch``.
+A micro-batch costs seconds whatever it holds, so their number follows the
+volume that landed and not the number of files.  Denylists are read once from the landed
 tables as fixed inputs.  Each job runs until every landed file is processed
 (``availableNow``), so a scheduler can start it as often as it likes; a
 long-running deployment would use a processing-time trigger instead.
@@ -22,6 +24,9 @@ from ledgerhouse.schemas import PAYMENT_ROWS_SCHEMA
 from ledgerhouse.sources import sinks, tables
 from ledgerhouse.streaming import changelog
 
+#: Bytes of landed files in a micro-batch: enough to keep a cluster busy for longer than it takes to start one.
+BATCH_BYTES = 128 << 20
+
 FEED_FILES_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -45,13 +50,14 @@ def fixed_denylists(spark: SparkSession, data_dir: str):
     return names.checkpoint(), blocked.checkpoint()
 
 
-def landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = 4) -> DataFrame:
-    return (
-        spark.readStream.schema(PAYMENT_ROWS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
+def _landed(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = None) -> DataFrame:
+    """The files of a landing folder as a stream, taken by volume unless a number of files is given."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).option("recursiveFileLookup", "true").parquet(landing_dir)
+
+
+def landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = None) -> DataFrame:
+    return _landed(spark, landing_dir, PAYMENT_ROWS_SCHEMA, files_per_batch)
 
 
 def _run(query) -> None:
@@ -87,7 +93,7 @@ def quarantine_denylists(spark: SparkSession, data_dir: str, out_dir: str, run_i
 
 
 def ingest_ledger(
-    spark: SparkSession, landing_dir: str, data_dir: str, out_dir: str, files_per_batch: int = 4, token: str = WITHHELD_TOKEN
+    spark: SparkSession, landing_dir: str, data_dir: str, out_dir: str, files_per_batch: int = None, token: str = WITHHELD_TOKEN
 ) -> DataFrame:
     """Clean and filter landed lines as in the batch clean ledger; append them to ``out_dir/ledger``."""
     from ledgerhouse.config import new_run_id
@@ -184,12 +190,6 @@ def spend_overview(spark: SparkSession, landing_dir: str, data_dir: str, out_dir
 
 def late_file_alerts(spark: SparkSession, landing_dir: str, out_dir: str, days: int = 60, files_per_batch: int = 4) -> DataFrame:
     """An alert as each monthly file lands more than ``days`` days after its month ended."""
-    files = (
-        spark.readStream.schema(FEED_FILES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
-    alerts = late_file_rows(files, days)
+    alerts = late_file_rows(_landed(spark, landing_dir, FEED_FILES_SCHEMA, files_per_batch), days)
     _run(_file_sink(alerts, f"{out_dir}/late_file_alerts", f"{out_dir}/_checkpoints/late_file_alerts"))
     return spark.read.parquet(f"{out_dir}/late_file_alerts")
