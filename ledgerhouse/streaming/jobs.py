@@ -148,7 +148,7 @@ def denylist_alerts(spark: SparkSession, landing_dir: str, data_dir: str, out_di
     return spark.read.parquet(f"{out_dir}/denylist_alerts")
 
 
-def file_quality(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 4) -> DataFrame:
+def file_quality(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = None) -> DataFrame:
     """Per file as its lines land: lines, blank lines, unparsed dates and amounts."""
     lines = landed_lines(spark, landing_dir, files_per_batch)
     blank = is_blank_line()

@@ -14,6 +14,7 @@ from tests.conftest import data_dir
 FILES = 3
 JOBS = {
     "ledger": lambda spark, landing, out: jobs.ingest_ledger(spark, landing, data_dir("sf0.001"), out),
+    "file_quality": lambda spark, landing, out: jobs.file_quality(spark, landing, out),
 }
 
 
