@@ -105,7 +105,7 @@ def ingest_ledger(
     return spark.read.parquet(f"{out_dir}/ledger")
 
 
-def monthly_supplier_spend(spark: SparkSession, landing_dir: str, data_dir: str, out_dir: str, files_per_batch: int = 4) -> DataFrame:
+def monthly_supplier_spend(spark: SparkSession, landing_dir: str, data_dir: str, out_dir: str, files_per_batch: int = None) -> DataFrame:
     """Monthly spend per supplier, revised whenever a late line arrives.
 
     State is kept per (year, month, supplier text key), undated lines
