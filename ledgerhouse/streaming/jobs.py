@@ -166,7 +166,7 @@ def file_quality(spark: SparkSession, landing_dir: str, out_dir: str, files_per_
     )
 
 
-def spend_overview(spark: SparkSession, landing_dir: str, data_dir: str, out_dir: str, files_per_batch: int = 4) -> DataFrame:
+def spend_overview(spark: SparkSession, landing_dir: str, data_dir: str, out_dir: str, files_per_batch: int = None) -> DataFrame:
     """Headline totals kept current: spend, payments and an exact supplier count.
 
     State is one row per supplier text key (NULL for lines without a

@@ -16,6 +16,7 @@ JOBS = {
     "ledger": lambda spark, landing, out: jobs.ingest_ledger(spark, landing, data_dir("sf0.001"), out),
     "file_quality": lambda spark, landing, out: jobs.file_quality(spark, landing, out),
     "monthly_supplier_spend": lambda spark, landing, out: jobs.monthly_supplier_spend(spark, landing, data_dir("sf0.001"), out),
+    "spend_overview": lambda spark, landing, out: jobs.spend_overview(spark, landing, data_dir("sf0.001"), out),
 }
 
 
