@@ -138,7 +138,7 @@ def monthly_supplier_spend(spark: SparkSession, landing_dir: str, data_dir: str,
     )
 
 
-def denylist_alerts(spark: SparkSession, landing_dir: str, data_dir: str, out_dir: str, files_per_batch: int = 4) -> DataFrame:
+def denylist_alerts(spark: SparkSession, landing_dir: str, data_dir: str, out_dir: str, files_per_batch: int = None) -> DataFrame:
     """One alert per landed line to a denylisted supplier: 'xml' pass first, else 'inline'."""
     names, blocked = fixed_denylists(spark, data_dir)
     lines = cleaning.drop_blank_rows(landed_lines(spark, landing_dir, files_per_batch))
