@@ -188,7 +188,7 @@ def spend_overview(spark: SparkSession, landing_dir: str, data_dir: str, out_dir
     )
 
 
-def late_file_alerts(spark: SparkSession, landing_dir: str, out_dir: str, days: int = 60, files_per_batch: int = 4) -> DataFrame:
+def late_file_alerts(spark: SparkSession, landing_dir: str, out_dir: str, days: int = 60, files_per_batch: int = None) -> DataFrame:
     """An alert as each monthly file lands more than ``days`` days after its month ended."""
     alerts = late_file_rows(_landed(spark, landing_dir, FEED_FILES_SCHEMA, files_per_batch), days)
     _run(_file_sink(alerts, f"{out_dir}/late_file_alerts", f"{out_dir}/_checkpoints/late_file_alerts"))

@@ -18,6 +18,7 @@ JOBS = {
     "monthly_supplier_spend": lambda spark, landing, out: jobs.monthly_supplier_spend(spark, landing, data_dir("sf0.001"), out),
     "spend_overview": lambda spark, landing, out: jobs.spend_overview(spark, landing, data_dir("sf0.001"), out),
     "denylist_alerts": lambda spark, landing, out: jobs.denylist_alerts(spark, landing, data_dir("sf0.001"), out),
+    "late_file_alerts": lambda spark, landing, out: jobs.late_file_alerts(spark, landing, out),
 }
 
 
