@@ -49,7 +49,8 @@ def audit_sample_by_area(spark: SparkSession, data_dir: str, fraction: float = 0
     The draw is repeatable for a seed.
     """
     ledger = stored(ledger_frame(spark, data_dir))
-    labels = member_labels(ledger, "clean_expense_area", "stratum")
+    # Stored, the labels are known to be few, and the lines stay where they are when joined to them.
+    labels = stored(member_labels(ledger, "clean_expense_area", "stratum"))
     keyed = ledger.withColumn("_tk", text_key("clean_expense_area"))
     with_stratum = keyed.join(labels, "_tk", "left").drop("_tk")
     sample = stratified_sample(with_stratum, "stratum", fraction, seed)

@@ -162,3 +162,13 @@ def test_equal_rows_are_drawn_apart(spark):
         assert abs(sum(r["count"] for r in drawn) - 2500) <= 4 * 50 + 1 and max(r["count"] for r in drawn) < 60
     rare = stratified_sample(rows.where("id = 7").limit(3), "stratum", 1e-9, 1)
     assert rare.count() == 1
+
+
+def test_a_draw_gathers_only_rows_that_it_can_keep(spark):
+    from ledgerhouse.operators import sampling
+
+    # Most rows occur once, one five times.
+    rows = spark.range(20_000).selectExpr("IF(id < 5, 0, id) AS id", "'all' AS stratum")
+    promising = [r.id for r in sampling._promising(rows, 0.01, 3).collect()]
+    drawn = {r.id for r in sampling._drawn(rows, 3).where("_u < 0.01").collect()}
+    assert promising.count(0) == 5 and drawn <= set(promising) and len(promising) < 1000
