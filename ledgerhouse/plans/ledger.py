@@ -27,8 +27,12 @@ LEDGER_INPUT_COLUMNS = [
 
 
 def denylist_inputs(spark: SparkSession, data_dir: str):
-    """(names from the valid XML documents, inline blocked names)."""
-    names = denylist.denylist_names(tables.denylist_docs(spark, data_dir))
+    """(names from the valid XML documents, inline blocked names).
+
+    The names are stored, so documents are parsed once and joins know how small the list is.  Spark cannot tell
+    that from the documents, and would shuffle all payment lines to join them.
+    """
+    names = stored(denylist.denylist_names(tables.denylist_docs(spark, data_dir)))
     blocked = tables.blocked_names(spark, data_dir, ["supplier_name"])
     return names, blocked
 

@@ -194,3 +194,11 @@ def test_review_queue_ranks_near_misses_by_spend(spark, scratch):
         (4, "ASH LIMITED", "ASH L1MITED", "inline", 1, 1, None),
         (4, "ASH LIMITED", "ASH LIMITEDS", "xml", 1, 1, None),
     ]
+
+
+def test_listed_names_are_read_from_a_table_of_their_own(spark):
+    """Spark then knows how few they are, and shuffles no payment lines to join them."""
+    from ledgerhouse.plans.ledger import denylist_inputs
+
+    names, _ = denylist_inputs(spark, data_dir("sf0.001"))
+    assert names.count() and not [f for f in names.inputFiles() if "denylist_docs" in f]
