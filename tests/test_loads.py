@@ -254,6 +254,14 @@ def test_reports_follow_every_load(spark, scratch, monkeypatch):
     assert text(incremental.reports_after_loads(spark, folder, root)) == text(got)
 
 
+def test_a_large_backlog_is_loaded_in_few_loads_before_compaction(spark, scratch, monkeypatch):
+    files = [f"f{i:02d}" for i in range(13)]
+    d, asked, load = _landing(spark, scratch, files, [(f, 1) for f in files]), [], incremental.incremental_month_load
+    monkeypatch.setattr(incremental, "incremental_month_load", lambda *a: asked.append(a[3]) or load(*a))
+    got = {r.table: r for r in incremental.compact_loaded_warehouse(spark, d, files_per_load=1).collect()}
+    assert asked == [3] * 5 and got["load_record"].rows == got["fact_invoice"].rows == 13
+
+
 def test_constraint_check_reports_planted_keys(spark, scratch):
     d, root = data_dir("sf0.001"), _fresh(scratch, "constraints")
     assert warehouse.warehouse_constraint_check(spark, d, root).where("violations <> 0").count() == 0
