@@ -262,6 +262,13 @@ def test_a_large_backlog_is_loaded_in_few_loads_before_compaction(spark, scratch
     assert asked == [3] * 5 and got["load_record"].rows == got["fact_invoice"].rows == 13
 
 
+def test_lines_load_with_their_file(spark, scratch):
+    """A file's month decides when its lines load; they need no landing time of their own."""
+    d = _landing(spark, scratch, ["a", "b"], [("a", 5), ("b", 7)])
+    got = incremental.reports_after_loads(spark, d, _fresh(scratch, "reported")).where("report = 'top_suppliers_overall'").collect()
+    assert [(r.name, r.spend) for r in got] == [("ACME", 12)]
+
+
 def test_constraint_check_reports_planted_keys(spark, scratch):
     d, root = data_dir("sf0.001"), _fresh(scratch, "constraints")
     assert warehouse.warehouse_constraint_check(spark, d, root).where("violations <> 0").count() == 0
