@@ -38,7 +38,7 @@ def stage_files(spark: SparkSession, groups, root: str = None) -> DataFrame:
     staged = read_monthly_files(spark, groups).select(*STAGING_COLUMNS, "source_file")
     root = root or output_root(spark)
     run_id = new_run_id()
-    path = sinks.write_snapshot(staged, root, "staging", run_id)
+    path = sinks.write_snapshot(staged, root, "staging", run_id, compression="zstd")
     sinks.commit_snapshots(spark, root, run_id, {"staging": path})
     return spark.read.parquet(path)
 

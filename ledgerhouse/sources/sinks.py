@@ -32,12 +32,14 @@ def snapshot_path(root: str, table: str, run_id: str) -> str:
     return f"{root}/{table}/run={run_id}"
 
 
-def write_snapshot(df: DataFrame, root: str, table: str, run_id: str, partition_by=None, fmt="parquet") -> str:
-    """Write ``df`` as a new snapshot of ``table``; returns its path."""
+def write_snapshot(df: DataFrame, root: str, table: str, run_id: str, partition_by=None, fmt="parquet", compression=None) -> str:
+    """Write ``df`` as a new snapshot of ``table``, compressed as the session says or by the named codec; returns its path."""
     path = snapshot_path(root, table, run_id)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if compression:
+        writer = writer.option("compression", compression)
     writer.save(path)
     return path
 
