@@ -56,6 +56,15 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def _corpus(spark: SparkSession, docs: DataFrame, stage, data_dir: str) -> DataFrame:
+    """The documents that the last stage keeps, with what it makes of them."""
+    if stage is encode_pieces:
+        # In one pass: a join would move every text and all its pieces between tasks.
+        return piece_encoding.encoded(docs, keep=[c for c in docs.columns if c != "doc_id"])
+    made = stage(spark, docs, data_dir)
+    return docs.drop(*[c for c in made.columns if c != "doc_id"]).join(made, "doc_id")
+
+
 def _sizes(docs: DataFrame, place: int) -> DataFrame:
     """Documents, words and bytes by source and language after ``place`` stages."""
     text = F.coalesce("text", F.lit(""))
@@ -74,14 +83,13 @@ def report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     sizes = _sizes(docs, 0)
     for place, (_, stage) in enumerate(STAGES, 1):
-        kept = stored(stage(spark, docs, data_dir))
-        if place == len(STAGES):
+        if place < len(STAGES):
+            docs = stored(stage(spark, docs, data_dir), compression="zstd")
+        else:
             root, run_id = f"{output_root(spark)}/corpus", new_run_id()
-            texts = docs.drop(*[c for c in kept.columns if c != "doc_id"])
-            path = sinks.write_snapshot(texts.join(kept, "doc_id"), root, "corpus", run_id)
+            path = sinks.write_snapshot(_corpus(spark, docs, stage, data_dir), root, "corpus", run_id, compression="zstd")
             sinks.commit_snapshots(spark, root, run_id, {"corpus": path})
-            kept = spark.read.parquet(path)
-        docs = kept
+            docs = spark.read.parquet(path)
         sizes = sizes.union(_sizes(docs, place))
 
     units = ["docs", "words", "bytes"]

@@ -118,25 +118,31 @@ def item_indexes(item_ids, texts):
     return [ItemIndex(*zip(*items), size) for size, items in sizes.items()]
 
 
+def _searched(indexes, batches):
+    """(rows, {item_id: highest similarity} of each) of some rows with a ``text`` at a time."""
+    for batch, data, offsets in text_slices(batches):
+        lower, starts, ends, first = words(data, offsets)
+        hashed = span_hashes(lower, starts, ends)
+        found = [{} for _ in range(batch.num_rows)]
+        for index in indexes:
+            if len(hashed) < index.size:
+                continue
+            # Shingles over the whole slice; those that cross into the next text are passed over.
+            every = shingles(hashed, index.size)
+            hits = index.hits(every)
+            text = np.searchsorted(first, hits, "right") - 1
+            inside = hits + index.size <= first[text + 1]
+            hits, text = hits[inside], text[inside]
+            for t in np.unique(text):
+                own = every[first[t] : first[t + 1] - index.size + 1]
+                best = index.matches(own, hits[text == t] - first[t])
+                found[t].update({int(index.ids[i]): s for i, s in best.items()})
+        yield batch, found
+
+
 def _found(indexes):
     def run(batches):
-        for batch, data, offsets in text_slices(batches):
-            lower, starts, ends, first = words(data, offsets)
-            hashed = span_hashes(lower, starts, ends)
-            found = [{} for _ in range(batch.num_rows)]
-            for index in indexes.value:
-                if len(hashed) < index.size:
-                    continue
-                # Shingles over the whole slice; those that cross into the next text are passed over.
-                every = shingles(hashed, index.size)
-                hits = index.hits(every)
-                text = np.searchsorted(first, hits, "right") - 1
-                inside = hits + index.size <= first[text + 1]
-                hits, text = hits[inside], text[inside]
-                for t in np.unique(text):
-                    own = every[first[t] : first[t + 1] - index.size + 1]
-                    best = index.matches(own, hits[text == t] - first[t])
-                    found[t].update({int(index.ids[i]): s for i, s in best.items()})
+        for batch, found in _searched(indexes.value, batches):
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
@@ -148,6 +154,25 @@ def _found(indexes):
     return run
 
 
+def _without_items(indexes):
+    def run(batches):
+        for batch, found in _searched(indexes.value, batches):
+            yield batch.filter(pa.array([not f for f in found], pa.bool_()))
+
+    return run
+
+
+def shared_indexes(benchmark: DataFrame, pass_chars: int = PASS_CHARS):
+    """The benchmark's items as indexes that every task can read, for one pass over the documents after another."""
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    passes = int(chars // pass_chars) + 1
+    for k in range(passes):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
+        yield spark.sparkContext.broadcast(item_indexes([r.item_id for r in part], [r.text for r in part]))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, pass_chars: int = PASS_CHARS) -> DataFrame:
     """(doc_id, leaked, item_ids, similarity) for every document.
 
@@ -157,17 +182,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, pass_chars: int = PAS
     than five words is one shingle.  Items without words, and rows without an
     ``item_id``, match nothing; NULL and empty texts hold nothing.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    passes = int(chars // pass_chars) + 1
-    texts, parts = docs.select("doc_id", "text"), []
-    for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        indexes = spark.sparkContext.broadcast(item_indexes([r.item_id for r in part], [r.text for r in part]))
-        parts.append(texts.mapInArrow(_found(indexes), "doc_id long, item_ids array<long>, similarity double"))
+    texts, schema = docs.select("doc_id", "text"), "doc_id long, item_ids array<long>, similarity double"
+    parts = [texts.mapInArrow(_found(indexes), schema) for indexes in shared_indexes(benchmark, pass_chars)]
     found = parts[0]
-    if passes > 1:
+    if len(parts) > 1:
         for part in parts[1:]:
             found = found.union(part)
         found = found.groupBy("doc_id").agg(
@@ -182,6 +200,8 @@ def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_leaks(docs, read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
 
 
-def drop_leaked(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without benchmark passages."""
-    return docs.join(benchmark_leaks(docs, benchmark).where("leaked").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def drop_leaked(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, pass_chars: int = PASS_CHARS) -> DataFrame:
+    """The documents without benchmark passages; no text moves between tasks."""
+    for indexes in shared_indexes(benchmark, pass_chars):
+        docs = docs.mapInArrow(_without_items(indexes), docs.schema)
+    return docs

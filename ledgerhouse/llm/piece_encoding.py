@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ledgerhouse.llm.textbytes import mix, span_hashes, text_slices
 from ledgerhouse.sources.tables import read_table
@@ -275,12 +276,12 @@ def decode(model, pieces, offsets):
 
 
 def _plain(batches):
-    """Batches with the space mark itself turned into a space, which is how the model reads it."""
+    """Batches with a column ``_plain``: the text with the space mark itself turned into a space, which is how the model reads it."""
     for batch in batches:
         texts = batch.column("text")
         if pc.any(pc.match_substring(texts, SPACE)).as_py():
             texts = pc.replace_substring(texts, SPACE, " ")
-        yield pa.record_batch({"doc_id": batch.column("doc_id"), "text": texts})
+        yield batch.append_column("_plain", texts)
 
 
 def model_path(folder=None):
@@ -298,8 +299,8 @@ def _encoder(model):
     return _latest[0]
 
 
-def encoded(docs: DataFrame, path: str = None) -> DataFrame:
-    """(doc_id, n_pieces, pieces, round_trip) for every document.
+def encoded(docs: DataFrame, path: str = None, keep=()) -> DataFrame:
+    """(doc_id, n_pieces, pieces, round_trip) for every document, after ``doc_id`` its columns to ``keep``.
 
     ``pieces`` are the ids of the whole text; NULL and empty texts have none.
     ``round_trip`` says whether decoding them gives the text back, with the
@@ -310,22 +311,24 @@ def encoded(docs: DataFrame, path: str = None) -> DataFrame:
     def run(batches):
         model = shared.value
         encoder = _encoder(model)
-        for batch, data, offsets in text_slices(_plain(batches)):
+        for batch, data, offsets in text_slices(_plain(batches), "_plain"):
             pieces, before = encoder.encode(data, offsets)
             again, ends = decode(model, pieces, before)
             same = np.diff(ends) == np.diff(offsets)
             if not (same.all() and (again == data).all()):
                 same &= [again[a:b].tobytes() == data[c:d].tobytes() for a, b, c, d in zip(ends, ends[1:], offsets, offsets[1:])]
             yield pa.record_batch(
-                {
-                    "doc_id": batch.column("doc_id"),
+                {c: batch.column(c) for c in ("doc_id", *keep)}
+                | {
                     "n_pieces": pa.array(np.diff(before), pa.int64()),
                     "pieces": pa.ListArray.from_arrays(before.astype(np.int32), pa.array(pieces, pa.int32())),
                     "round_trip": pa.array(same),
                 }
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_pieces long, pieces array<int>, round_trip boolean")
+    made = T.StructType.fromDDL("doc_id long, n_pieces long, pieces array<int>, round_trip boolean").fields
+    schema = T.StructType([made[0], *(docs.schema[c] for c in keep), *made[1:]])
+    return docs.select("doc_id", "text", *(c for c in keep if c != "text")).mapInArrow(run, schema)
 
 
 def decoded(rows: DataFrame, path: str = None) -> DataFrame:

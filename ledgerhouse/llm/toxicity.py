@@ -227,13 +227,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, toxic: int = TOXIC_SAMPL
     return [r.text for r in rows], [r.toxic for r in rows]
 
 
+def _scored(network, batches):
+    """(rows, their scores) of some rows with a ``text`` at a time."""
+    for batch, data, offsets in text_slices(batches):
+        yield batch, _sigmoid(score_texts(network, data, offsets).astype(np.float64))
+
+
 def toxicity(docs: DataFrame, network: Network) -> DataFrame:
     """(doc_id, score) for every document; a NULL text scores as an empty one."""
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def run(batches):
-        for batch, data, offsets in text_slices(batches):
-            score = _sigmoid(score_texts(shared.value, data, offsets).astype(np.float64))
+        for batch, score in _scored(shared.value, batches):
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array(score)})
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
@@ -257,6 +262,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score under 0.5."""
-    toxic = toxicity(docs, trained_network(docs, labels)).where("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that score under 0.5, told apart in one pass that moves no text between tasks."""
+    shared = spark.sparkContext.broadcast(trained_network(docs, labels))
+
+    def run(batches):
+        for batch, score in _scored(shared.value, batches):
+            yield batch.filter(pa.array(score < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)

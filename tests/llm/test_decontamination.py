@@ -58,6 +58,8 @@ def test_finds_the_windows_that_comparing_everything_finds(spark):
         got = decontamination.benchmark_leaks(table, benchmark, pass_chars).collect()
         assert {r.doc_id: r.item_ids for r in got} == {d: sorted(x) for d, x in want.items()}
         assert all(r.leaked == bool(want[r.doc_id]) and abs(r.similarity - max(want[r.doc_id].values(), default=0)) < 1e-12 for r in got)
+        kept = decontamination.drop_leaked(spark, table, benchmark, pass_chars)
+        assert sorted(map(tuple, kept.collect())) == sorted((d, t, "x") for d, t in docs if not want[d])
 
 
 def test_drop_and_empty_tables(spark):

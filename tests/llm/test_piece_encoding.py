@@ -43,4 +43,5 @@ def test_tables(spark, library):
         assert got[i].pieces == library.encode(text or "") and got[i].n_pieces == len(got[i].pieces) and got[i].round_trip
     back = {r.doc_id: r.text for r in piece_encoding.decoded(rows).collect()}
     assert back == {i: (t or "").replace("▁", " ") for i, t in enumerate(texts)}
+    assert {r.doc_id: r.text for r in piece_encoding.encoded(docs, keep=["text"]).collect()} == dict(enumerate(texts))
     assert piece_encoding.encoded(docs.limit(0)).collect() == []
